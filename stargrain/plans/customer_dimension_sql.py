@@ -194,3 +194,5 @@ FROM t LEFT JOIN pairs ON pairs.cmp = t.idx
 WHERE t.idx >= 2
 GROUP BY t.extracted_at
 """
+
+PERIODIC_LOAD_SQL = PERIODIC_LOAD_DIMENSION_SQL

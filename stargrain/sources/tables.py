@@ -28,16 +28,20 @@ def create_layer(
     tables: dict[str, tuple[StructType, dict]],
     replace: bool = True,
 ) -> list[str]:
-    """Drop (if ``replace``) and create a database with typed, commented tables.
+    """Create a database with typed, commented tables; with ``replace`` every table already
+    in the database is dropped first, so the layer starts empty.
 
     ``tables`` maps a table name to (schema, options) where options may hold ``format``
     (default parquet), ``bucket_by`` (column), ``buckets`` (int), ``comment`` and
-    ``delimiter`` (for text tables). Column comments come from the schema metadata.
-    Returns the qualified table names.
+    ``delimiter`` (for text tables). Column comments come from the schema metadata. Tables
+    are external, stored under ``location``: dropping one removes its catalogue entry and
+    leaves earlier files in place. Returns the qualified table names.
     """
-    if replace:
-        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    if replace:
+        for t in spark.catalog.listTables(database):
+            if not t.isTemporary:
+                spark.sql(f"DROP TABLE IF EXISTS {database}.{t.name}")
     names = []
     for name, (schema, opts) in tables.items():
         qualified = f"{database}.{name}"
