@@ -180,6 +180,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.control = f"{self.root}/_published"
+        self._last: dict | None = None
 
     def versions(self) -> DataFrame | None:
         try:
@@ -189,11 +190,14 @@ class VersionedTable:
 
     def latest(self) -> dict | None:
         """The latest published version as a dict (seq, label, run_date, path), or None."""
+        if self._last is not None:
+            return self._last
         v = self.versions()
         if v is None:
             return None
         row = v.orderBy(F.col("seq").desc()).limit(1).collect()
-        return row[0].asDict() if row else None
+        self._last = row[0].asDict() if row else None
+        return self._last
 
     def read(self, version: dict | None = None) -> DataFrame | None:
         version = version or self.latest()
@@ -209,7 +213,7 @@ class VersionedTable:
         repartition_by: str | None = None,
     ) -> DataFrame:
         """Write ``df`` as the next version, record it, and return it as read back."""
-        last = self.latest()
+        last = self._last if self._last is not None else self.latest()
         seq = 1 if last is None else int(last["seq"]) + 1
         path = f"{self.root}/v{seq:06d}"
         out = df.repartition(repartition_by) if repartition_by else df
@@ -219,4 +223,6 @@ class VersionedTable:
             "seq long, label string, run_date date, path string",
         )
         marker.coalesce(1).write.mode("append").parquet(self.control)
+        # This object is the only writer it assumes; remember the version just published.
+        self._last = {"seq": seq, "label": label, "run_date": run_date, "path": path}
         return self.spark.read.format(self.fmt).load(path)

@@ -40,7 +40,11 @@ def spark():
         "stargrain-tests",
         master="local[8]",
         shuffle_partitions=8,
-        extra_conf={"spark.ui.enabled": "false", "spark.driver.memory": "4g"},
+        extra_conf={
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "4g",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     if not (
