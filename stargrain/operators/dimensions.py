@@ -127,21 +127,34 @@ def valid_on(dim: DataFrame, spec: DimensionSpec, day: dt.date | Column) -> Data
     return dim.where((F.col(spec.effective) <= d) & (d < F.col(spec.expiry)))
 
 
-def apply_snapshot(
-    dim: DataFrame,
-    snapshot: DataFrame,
-    spec: DimensionSpec,
-    run_date: dt.date,
-    start_key: int | None = None,
-) -> RunResult:
-    """One daily run: the rules in the module docstring, as one plan per output.
+GROUP = "__group"
+REASON = "__reason"
+PART = "__part"
+KEPT = "dimension"
+CANDIDATE = "candidate"
+
 
-    ``start_key`` is the current maximum surrogate key; it is computed when not given.
+@dataclass
+class RunPlan:
+    """One run before new keys are assigned.
+
+    ``rows`` holds every output row of the run in one frame, tagged by ``__part``: the
+    dimension's own rows after expiry and type 1 changes (``'dimension'``, with ``__reason``
+    set on rows the run expired) and one unkeyed new version per member that needs one
+    (``'candidate'``, with ``__group`` 0 for successors and 1 for new or returning members).
+    Writing ``rows`` once evaluates the member window (one shuffle of the dimension) once.
     """
+
+    rows: DataFrame
+    expire_on: dt.date
+
+
+def plan_run(
+    dim: DataFrame, snapshot: DataFrame, spec: DimensionSpec, run_date: dt.date
+) -> RunPlan:
+    """The rules of one daily run (see the module docstring), as a single frame."""
     nk, sk = spec.natural_key, spec.surrogate_key
     expire_on = previous_day(run_date)
-    if start_key is None:
-        start_key = max_key(dim, sk)
 
     state = snapshot_state(snapshot, nk, spec.attributes)
     both = _typed(spec, dim).withColumn("__from_dim", F.lit(True)).unionByName(
@@ -166,53 +179,157 @@ def apply_snapshot(
     moved = is_current & clean & changed
     deleted = is_current & F.col("__m_seen").isNull()
     reason = F.when(deleted, F.lit("deleted")).when(moved, F.lit("moved"))
-    dim_rows = rows.where(F.col("__from_dim")).withColumn("__reason", reason)
 
     def type1_value(a: str) -> Column:
         new = F.col(f"__m_new.{a}")
         return F.when(clean & differs(F.col(a), new, spec.null_safe), new).otherwise(F.col(a))
 
-    old_rows = dim_rows.select(
-        sk,
+    # Snapshot rows (one per present member): does the member get a new version?
+    cur = F.col("__m_cur")
+    member_moved = cur.isNotNull() & any_differs(
+        [(F.col(f"__m_cur.{a}"), F.col(f"{NEW}.{a}")) for a in spec.type2], spec.null_safe
+    )
+    needs_version = ~F.col("__from_dim") & F.col(NEW).isNotNull() & (member_moved | cur.isNull())
+
+    out = rows.where(F.col("__from_dim") | needs_version).select(
+        F.when(F.col("__from_dim"), F.col(sk)).cast("bigint").alias(sk),
         nk,
-        *[type1_value(a).alias(a) if a in spec.type1 else F.col(a) for a in spec.attributes],
-        spec.version,
-        spec.effective,
-        F.when(F.col("__reason").isNotNull(), F.lit(expire_on))
-        .otherwise(F.col(spec.expiry))
+        *[
+            F.when(
+                F.col("__from_dim"),
+                type1_value(a) if a in spec.type1 else F.col(a),
+            ).otherwise(F.col(f"{NEW}.{a}")).alias(a)
+            for a in spec.attributes
+        ],
+        F.when(F.col("__from_dim"), F.col(spec.version))
+        .otherwise(F.coalesce(F.col("__m_ver"), F.lit(0)) + 1)
+        .cast("int")
+        .alias(spec.version),
+        F.when(F.col("__from_dim"), F.col(spec.effective))
+        .otherwise(F.lit(expire_on))
+        .cast("date")
+        .alias(spec.effective),
+        F.when(F.col("__from_dim") & reason.isNotNull(), F.lit(expire_on))
+        .when(F.col("__from_dim"), F.col(spec.expiry))
+        .otherwise(F.lit(spec.max_date))
+        .cast("date")
         .alias(spec.expiry),
+        F.when(~F.col("__from_dim"), F.when(member_moved, F.lit(SUCCESSOR)).otherwise(
+            F.lit(INSERT))).alias(GROUP),
+        F.when(F.col("__from_dim"), reason).alias(REASON),
+        F.when(F.col("__from_dim"), F.lit(KEPT)).otherwise(F.lit(CANDIDATE)).alias(PART),
     )
-    expired = dim_rows.where(F.col("__reason").isNotNull()).select(
-        sk, nk, F.col("__reason").alias("reason"), F.lit(expire_on).alias(spec.expiry)
+    return RunPlan(out, expire_on)
+
+
+def number_new_rows(candidates: DataFrame, spec: DimensionSpec, start_key: int) -> DataFrame:
+    """Surrogate keys for new versions: start_key + 1.. over successors, then new or returning
+    members, each in natural-key order. Keeps ``__group``."""
+    keyed = assign_dense_keys(
+        candidates.drop(spec.surrogate_key), [GROUP, spec.natural_key], spec.surrogate_key,
+        start=start_key,
     )
+    return keyed.select(*spec.columns, GROUP)
 
-    # Snapshot rows (one per present member): decide whether the member gets a new version.
-    cur = F.col("__m_cur")
-    member_moved = cur.isNotNull() & any_differs(
-        [(F.col(f"__m_cur.{a}"), F.col(f"{NEW}.{a}")) for a in spec.type2], spec.null_safe
+
+def _expired(kept: DataFrame, spec: DimensionSpec) -> DataFrame:
+    return kept.where(F.col(REASON).isNotNull()).select(
+        spec.surrogate_key, spec.natural_key, F.col(REASON).alias("reason"), spec.expiry
     )
-    candidates = rows.where(
-        ~F.col("__from_dim") & F.col(NEW).isNotNull() & (member_moved | cur.isNull())
-    ).select(
-        nk,
-        F.when(member_moved, F.lit(SUCCESSOR)).otherwise(F.lit(INSERT)).alias("__group"),
-        (F.coalesce(F.col("__m_ver"), F.lit(0)) + 1).alias(spec.version),
-        *[F.col(f"{NEW}.{a}").alias(a) for a in spec.attributes],
+
+
+def apply_snapshot(
+    dim: DataFrame,
+    snapshot: DataFrame,
+    spec: DimensionSpec,
+    run_date: dt.date,
+    start_key: int | None = None,
+) -> RunResult:
+    """One daily run as lazy frames (nothing is written).
+
+    Each output re-evaluates the run's plan; jobs that publish the next dimension should use
+    ``publish_run``, which evaluates it once. ``start_key`` is the current maximum surrogate
+    key; it is computed when not given.
+    """
+    if start_key is None:
+        start_key = max_key(dim, spec.surrogate_key)
+    plan = plan_run(dim, snapshot, spec, run_date)
+    kept = plan.rows.where(F.col(PART) == KEPT)
+    new_rows = number_new_rows(plan.rows.where(F.col(PART) == CANDIDATE), spec, start_key)
+    return RunResult(
+        expired=_expired(kept, spec),
+        successors=_typed(spec, new_rows.where(F.col(GROUP) == SUCCESSOR)),
+        inserts=_typed(spec, new_rows.where(F.col(GROUP) == INSERT)),
+        next_dimension=_typed(spec, kept).unionByName(_typed(spec, new_rows)),
     )
-    keyed = assign_dense_keys(candidates, ["__group", nk], sk, start=start_key)
-    new_rows = keyed.select(
-        "__group",
-        sk,
-        nk,
+
+
+def _publish_split(table, rows: DataFrame, spec: DimensionSpec, start_key: int, label: str,
+                   run_date: dt.date | None) -> RunResult:
+    """Write ``rows`` once (partitioned by kind), number the small candidate part from the
+    written files, write it, and publish both parts as the next version."""
+    spark = rows.sparkSession
+    seq, folder = table.next_location()
+    base, new = f"{folder}/base", f"{folder}/new"
+    rows.write.mode("overwrite").partitionBy(PART).parquet(base)
+    written = spark.read.parquet(base)
+    candidates = written.where(F.col(PART) == CANDIDATE).drop(PART)
+    keyed = number_new_rows(candidates, spec, start_key)
+    keyed.write.mode("overwrite").parquet(new)
+    new_rows = spark.read.parquet(new)
+    added = new_rows.count()
+    dimension = table.record(
+        seq, [base, new], label, run_date, split=True, max_key=start_key + added
+    )
+    kept = written.where(F.col(PART) == KEPT)
+    return RunResult(
+        expired=_expired(kept, spec),
+        successors=_typed(spec, new_rows.where(F.col(GROUP) == SUCCESSOR)),
+        inserts=_typed(spec, new_rows.where(F.col(GROUP) == INSERT)),
+        next_dimension=_typed(spec, dimension),
+    )
+
+
+def _start_key(table, dim: DataFrame, spec: DimensionSpec) -> int:
+    last = table.latest()
+    if last is not None and last.get("max_key") is not None:
+        return int(last["max_key"])
+    return max_key(dim, spec.surrogate_key)
+
+
+def publish_run(
+    table, dim: DataFrame, snapshot: DataFrame, spec: DimensionSpec, run_date: dt.date,
+    label: str,
+) -> RunResult:
+    """Apply one copy to the table's latest version ``dim`` and publish the next version.
+
+    The dimension is shuffled once on the natural key and written once; new keys are then
+    assigned to the new versions alone, read from the written files.
+    """
+    start = _start_key(table, dim, spec)
+    plan = plan_run(dim, snapshot, spec, run_date)
+    return _publish_split(table, plan.rows, spec, start, label, run_date)
+
+
+def publish_initial(
+    table, snapshot: DataFrame, spec: DimensionSpec, effective_date: dt.date, label: str,
+    run_date: dt.date | None = None,
+) -> DataFrame:
+    """Publish version 1 of every unambiguous member of a copy as the table's first version
+    (keys 1..n in natural-key order); the cleaned copy is written once, then numbered."""
+    clean = clean_snapshot(snapshot, spec.natural_key, spec.attributes)
+    rows = clean.select(
+        F.lit(None).cast("bigint").alias(spec.surrogate_key),
+        spec.natural_key,
         *spec.attributes,
-        spec.version,
-        F.lit(expire_on).alias(spec.effective),
+        F.lit(1).alias(spec.version),
+        F.lit(effective_date).alias(spec.effective),
         F.lit(spec.max_date).alias(spec.expiry),
+        F.lit(INSERT).alias(GROUP),
+        F.lit(None).cast("string").alias(REASON),
+        F.lit(CANDIDATE).alias(PART),
     )
-    successors = _typed(spec, new_rows.where(F.col("__group") == SUCCESSOR))
-    inserts = _typed(spec, new_rows.where(F.col("__group") == INSERT))
-    next_dimension = _typed(spec, old_rows).unionByName(_typed(spec, new_rows.drop("__group")))
-    return RunResult(expired, successors, inserts, next_dimension)
+    return _publish_split(table, rows, spec, 0, label, run_date).next_dimension
 
 
 def type1_changes(dim: DataFrame, snapshot: DataFrame, spec: DimensionSpec) -> DataFrame:

@@ -45,17 +45,21 @@ def assign_dense_keys(
     """Add ``key`` = start + 1-based position of the row in ``order_by`` order (dense, no gaps).
 
     The ordering must be unique, otherwise tied rows are numbered in an arbitrary order. The
-    input is read twice (for counts and for numbering), so it should be deterministic: a
-    table, a file or a deterministic transformation of them.
+    range-partitioned rows are checkpointed (eagerly: this function runs a job), so counts
+    and numbering always agree, even if executors are lost and tasks rerun.
     """
     spark = df.sparkSession
     n = num_ranges or shuffle_partitions(spark)
     cols = _sort_columns(order_by)
+    # Range boundaries come from a sample, so two evaluations of the range exchange could cut
+    # the rows differently. The ranged rows are therefore checkpointed once (to the shared
+    # checkpoint folder) and both the per-range counts and the numbering read that copy.
     ranged = (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn(_RANGE, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     # One row per range: its size and the id of its first row; offsets by a running sum.
     sizes = ranged.groupBy(_RANGE).agg(

@@ -17,9 +17,9 @@ from stargrain.operators.audit import integrity_violations
 from stargrain.operators.dimensions import (
     DimensionSpec,
     RunResult,
-    apply_snapshot,
     current_rows,
-    initial_dimension,
+    publish_initial,
+    publish_run,
     type1_apply,
     type1_changes,
     valid_on,
@@ -72,13 +72,14 @@ def load_initial(
 ) -> DataFrame:
     """Version 1 of every member of the first copy, published as the dimension's first
     version; members with differing rows in that copy are written to a quarantine table."""
-    first = copy_at(extracts, first_copy_time(extracts))
+    first_time = first_copy_time(extracts)
+    first = copy_at(extracts, first_time)
     spark = extracts.sparkSession
     ambiguous_keys(first, spec.natural_key, spec.attributes).write.mode("overwrite").parquet(
         f"{work}/quarantine"
     )
-    dim = initial_dimension(first, spec, effective_date)
-    return VersionedTable(spark, f"{work}/dimension").publish(dim, label="initial")
+    table = VersionedTable(spark, f"{work}/dimension")
+    return publish_initial(table, first, spec, effective_date, "initial", first_time.date())
 
 
 def initial_customer_dim(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,12 +98,13 @@ def initial_product_dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_run(spark: SparkSession, folder: str, label: str) -> tuple[RunResult, str]:
-    """The first load followed by the run of FIRST_RUN_DATE, unpublished."""
+    """The first load followed by the published run of FIRST_RUN_DATE."""
     work = new_work_dir(spark, label)
     extracts = customer_extracts(spark, folder)
     dim = load_initial(extracts, CUSTOMER, work)
     snapshot = copy_at(extracts, copy_on(extracts, FIRST_RUN_DATE))
-    return apply_snapshot(dim, snapshot, CUSTOMER, FIRST_RUN_DATE), work
+    table = VersionedTable(spark, f"{work}/dimension")
+    return publish_run(table, dim, snapshot, CUSTOMER, FIRST_RUN_DATE, "run"), work
 
 
 def scd2_expire(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,8 +128,7 @@ def insert_new_members(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_after_first_run(spark: SparkSession, folder: str, label: str):
     """The customer dimension after the first daily run, published; with its work folder."""
     result, work = first_run(spark, folder, label)
-    table = VersionedTable(spark, f"{work}/dimension")
-    return table.publish(result.next_dimension, label="run", run_date=FIRST_RUN_DATE), work
+    return result.next_dimension, work
 
 
 def scd1_changes(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from stargrain.operators.dimensions import DimensionSpec, apply_snapshot, initial_dimension
+from stargrain.operators.dimensions import DimensionSpec, publish_initial, publish_run
 from stargrain.operators.snapshots import copy_at, copy_times
 from stargrain.sources.tables import VersionedTable
 
@@ -37,10 +37,9 @@ def replay_dimension(
     last = table.latest()
     if last is None:
         first = times[0]
-        dim = table.publish(
-            initial_dimension(copy_at(extracts, first, copy_col), spec, effective_date),
-            label=first.isoformat(),
-            run_date=first.date(),
+        dim = publish_initial(
+            table, copy_at(extracts, first, copy_col), spec, effective_date,
+            label=first.isoformat(), run_date=first.date(),
         )
         done = first
     else:
@@ -53,7 +52,9 @@ def replay_dimension(
         run_date = t.date()
         if run_date < last_run:
             raise ValueError(f"run date {run_date} is earlier than the last run {last_run}")
-        result = apply_snapshot(dim, copy_at(extracts, t, copy_col), spec, run_date)
-        dim = table.publish(result.next_dimension, label=t.isoformat(), run_date=run_date)
+        result = publish_run(
+            table, dim, copy_at(extracts, t, copy_col), spec, run_date, label=t.isoformat()
+        )
+        dim = result.next_dimension
         last_run = run_date
     return dim

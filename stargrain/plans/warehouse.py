@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from stargrain.operators.calendar import date_dimension
-from stargrain.operators.dimensions import apply_snapshot, current_rows, initial_dimension
+from stargrain.operators.dimensions import current_rows, publish_initial, publish_run
 from stargrain.operators.facts import REJECT, latest_row_per_key, resolve_keys
 from stargrain.operators.keys import assign_dense_keys, max_key
 from stargrain.operators.snapshots import copy_at, copy_times
@@ -71,6 +71,12 @@ class Warehouse:
         except AnalysisException:
             return None
 
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate result under the warehouse folder and read it back, so later
+        steps read it from files instead of recomputing it (and its lineage is cut)."""
+        df.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.parquet(self.path(name))
+
     def date_dim(self) -> DataFrame:
         return read_delimited(self.spark, self.path("dw/date_dim"), DATE_DIM)
 
@@ -154,21 +160,19 @@ def initial_load(
     delimited_table(
         date_dimension(spark, CALENDAR_START, CALENDAR_END), wh.path("dw/date_dim"), DATE_DIM
     )
-    cdim = wh.customer_dim.publish(
-        initial_dimension(staged_c, CUSTOMER, effective_date), "initial", load_time.date()
-    )
-    pdim = wh.product_dim.publish(
-        initial_dimension(staged_p, PRODUCT, effective_date), "initial", load_time.date()
+    cdim = publish_initial(wh.customer_dim, staged_c, CUSTOMER, effective_date, "initial",
+                           load_time.date())
+    pdim = publish_initial(wh.product_dim, staged_p, PRODUCT, effective_date, "initial",
+                           load_time.date())
+    # Latest row per order, written once, then numbered from the file: the order table is the
+    # largest input and the numbering reads its input twice.
+    latest = wh.stage(_latest_orders(wh.read("staging/sales_order")), "work/orders_latest")
+    keyed_orders = wh.stage(
+        assign_dense_keys(latest, ["order_number"], "order_sk"), "work/orders_keyed"
     )
-    staged_orders = wh.read("staging/sales_order")
-    keyed = assign_dense_keys(_latest_orders(staged_orders), ["order_number"], "order_sk")
-    _order_dim_rows(keyed, effective_date).write.mode("overwrite").parquet(
+    _order_dim_rows(keyed_orders, effective_date).write.mode("overwrite").parquet(
         wh.path("dw/order_dim")
     )
-    order_dim = wh.order_dim()
-    keyed_orders = staged_orders.transform(_latest_orders).join(
-        order_dim.select("order_sk", "order_number"), "order_number"
-    )
     _write_facts(wh, keyed_orders, cdim, pdim, as_of=False, mode="overwrite")
     wh.window.init(load_time.date())
 
@@ -199,19 +203,29 @@ def daily_load(
     )
     last_load, current_load = wh.window.open(run_date)
 
-    cres = apply_snapshot(wh.customer_dim.read(), staged_c, CUSTOMER, run_date)
-    cdim = wh.customer_dim.publish(cres.next_dimension, run_time.isoformat(), run_date)
-    pres = apply_snapshot(wh.product_dim.read(), staged_p, PRODUCT, run_date)
-    pdim = wh.product_dim.publish(pres.next_dimension, run_time.isoformat(), run_date)
+    cdim = publish_run(wh.customer_dim, wh.customer_dim.read(), staged_c, CUSTOMER, run_date,
+                       run_time.isoformat()).next_dimension
+    pdim = publish_run(wh.product_dim, wh.product_dim.read(), staged_p, PRODUCT, run_date,
+                       run_time.isoformat()).next_dimension
 
     # Orders entered in [last_load, current_load) that are not yet in the order dimension.
     entry = F.col("entry_date")
     in_window = (entry >= F.lit(dt.datetime.combine(last_load, dt.time()))) & (
         entry < F.lit(dt.datetime.combine(current_load, dt.time()))
     )
-    batch = _latest_orders(wh.read("staging/sales_order").where(in_window))
+    run = f"{run_time:%Y%m%dT%H%M%S}"
+    batch = wh.stage(
+        _latest_orders(wh.read("staging/sales_order").where(in_window)), f"work/batch/{run}"
+    )
+    # A batch order can only match dimension rows and facts at or above the batch's smallest
+    # order number and key; these exact lower bounds let the scans skip older row groups.
+    low_number = batch.agg(F.min("order_number")).first()[0]
     order_dim = wh.order_dim()
-    new_orders = batch.join(order_dim.select("order_number"), "order_number", "left_anti")
+    recent_dim = order_dim.where(F.col("order_number") >= F.lit(low_number))
+    new_orders = wh.stage(
+        batch.join(recent_dim.select("order_number"), "order_number", "left_anti"),
+        f"work/new_orders/{run}",
+    )
     keyed = assign_dense_keys(
         new_orders, ["order_number"], "order_sk", start=max_key(order_dim, "order_sk")
     )
@@ -219,8 +233,16 @@ def daily_load(
         wh.path("dw/order_dim")
     )
     # Facts for the window's orders that have none yet (a rerun finds them loaded).
-    keyed_batch = batch.join(wh.order_dim().select("order_sk", "order_number"), "order_number")
-    loaded = wh.order_facts().select("order_sk")
+    keyed_batch = wh.stage(
+        batch.join(
+            wh.order_dim().where(F.col("order_number") >= F.lit(low_number))
+            .select("order_sk", "order_number"),
+            "order_number",
+        ),
+        f"work/keyed_batch/{run}",
+    )
+    low_key = keyed_batch.agg(F.min("order_sk")).first()[0]
+    loaded = wh.order_facts().where(F.col("order_sk") >= F.lit(low_key)).select("order_sk")
     pending = keyed_batch.join(loaded, "order_sk", "left_anti")
     _write_facts(wh, pending, cdim, pdim, as_of=True, mode="append")
     wh.window.close()

@@ -74,12 +74,12 @@ def append_extract(
     initial_value,
     fmt: str = "parquet",
 ):
-    """Append the rows above the staged mark; returns (new mark, rows appended is lazy)."""
+    """Append the rows above the staged mark; returns the mark that was used."""
     spark = source.sparkSession
     mark = staged_mark(spark, staging_path, check_col, initial_value, fmt)
     batch = incremental_by_key(source, columns, check_col, mark)
     batch.write.mode("append").format(fmt).save(staging_path)
-    return staged_mark(spark, staging_path, check_col, initial_value, fmt)
+    return mark
 
 
 def replay_extract(
@@ -91,8 +91,7 @@ def replay_extract(
     fmt: str = "parquet",
 ):
     """Reset the mark, replace staging and extract again, so a rerun adds no duplicates."""
-    spark = source.sparkSession
     incremental_by_key(source, columns, check_col, initial_value).write.mode("overwrite").format(
         fmt
     ).save(staging_path)
-    return staged_mark(spark, staging_path, check_col, initial_value, fmt)
+    return initial_value

@@ -21,17 +21,22 @@ class LoadWindow:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.table = VersionedTable(spark, root)
+        self._current: tuple[dt.date, dt.date] | None = None
 
     def _publish(self, last_load: dt.date, current_load: dt.date, label: str) -> None:
         row = self.spark.createDataFrame([(last_load, current_load)], _SCHEMA)
         self.table.publish(row.coalesce(1), label=label, run_date=current_load)
+        self._current = (last_load, current_load)
 
     def current(self) -> tuple[dt.date, dt.date] | None:
+        if self._current is not None:
+            return self._current
         df = self.table.read()
         if df is None:
             return None
         r = df.first()
-        return r["last_load"], r["current_load"]
+        self._current = (r["last_load"], r["current_load"])
+        return self._current
 
     def init(self, run_date: dt.date) -> tuple[dt.date, dt.date]:
         """Both dates set to the day before ``run_date``."""

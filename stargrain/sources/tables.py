@@ -173,8 +173,20 @@ class VersionedTable:
     ``publish`` writes the next version into its own folder (overwriting only a leftover of a
     failed attempt at the same version) and then appends one row to the control table. A
     version without a control row was never published and is ignored.
+
+    A version can also be made of two parts (``record_split``): a ``base`` folder partitioned
+    by ``__part`` whose ``__part = 'dimension'`` rows belong to the table, and a ``new``
+    folder appended by a second, small job. This lets a job write its large output once and
+    finish a small remainder afterwards, without rewriting the large part.
     """
 
+    PART = "__part"
+    KEEP = "dimension"
+    _CONTROL = (
+        "seq long, label string, run_date date, paths array<string>, split boolean, "
+        "max_key long"
+    )
+
     def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -189,7 +201,8 @@ class VersionedTable:
             return None
 
     def latest(self) -> dict | None:
-        """The latest published version as a dict (seq, label, run_date, path), or None."""
+        """The latest published version as a dict (seq, label, run_date, paths, split,
+        max_key), or None."""
         if self._last is not None:
             return self._last
         v = self.versions()
@@ -199,30 +212,54 @@ class VersionedTable:
         self._last = row[0].asDict() if row else None
         return self._last
 
+    def next_location(self) -> tuple[int, str]:
+        """Sequence number and folder of the next version."""
+        last = self.latest()
+        seq = 1 if last is None else int(last["seq"]) + 1
+        return seq, f"{self.root}/v{seq:06d}"
+
     def read(self, version: dict | None = None) -> DataFrame | None:
         version = version or self.latest()
         if version is None:
             return None
-        return self.spark.read.format(self.fmt).load(version["path"])
+        paths = list(version["paths"])
+        if not version["split"]:
+            return self.spark.read.format(self.fmt).load(paths)
+        # Columns named "__..." are bookkeeping of the job that wrote the version.
+        new = self.spark.read.format(self.fmt).load(paths[1])
+        cols = [c for c in new.columns if not c.startswith("__")]
+        base = (
+            self.spark.read.format(self.fmt).load(paths[0])
+            .where(F.col(self.PART) == self.KEEP)
+            .select(*cols)
+        )
+        return base.unionByName(new.select(*cols))
+
+    def record(
+        self,
+        seq: int,
+        paths: list[str],
+        label: str,
+        run_date: dt.date | None = None,
+        split: bool = False,
+        max_key: int | None = None,
+    ) -> DataFrame:
+        """Append the control row that publishes version ``seq``; return the version."""
+        row = (seq, label, run_date, paths, split, max_key)
+        marker = self.spark.createDataFrame([row], self._CONTROL)
+        marker.coalesce(1).write.mode("append").parquet(self.control)
+        # This object is the only writer it assumes; remember the version just published.
+        self._last = dict(zip(["seq", "label", "run_date", "paths", "split", "max_key"], row))
+        return self.read(self._last)
 
     def publish(
         self,
         df: DataFrame,
         label: str,
         run_date: dt.date | None = None,
-        repartition_by: str | None = None,
+        max_key: int | None = None,
     ) -> DataFrame:
         """Write ``df`` as the next version, record it, and return it as read back."""
-        last = self._last if self._last is not None else self.latest()
-        seq = 1 if last is None else int(last["seq"]) + 1
-        path = f"{self.root}/v{seq:06d}"
-        out = df.repartition(repartition_by) if repartition_by else df
-        out.write.mode("overwrite").format(self.fmt).save(path)
-        marker = self.spark.createDataFrame(
-            [(seq, label, run_date, path)],
-            "seq long, label string, run_date date, path string",
-        )
-        marker.coalesce(1).write.mode("append").parquet(self.control)
-        # This object is the only writer it assumes; remember the version just published.
-        self._last = {"seq": seq, "label": label, "run_date": run_date, "path": path}
-        return self.spark.read.format(self.fmt).load(path)
+        seq, folder = self.next_location()
+        df.write.mode("overwrite").format(self.fmt).save(folder)
+        return self.record(seq, [folder], label, run_date, max_key=max_key)
