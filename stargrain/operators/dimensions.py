@@ -272,7 +272,7 @@ def _publish_split(table, rows: DataFrame, spec: DimensionSpec, start_key: int,
     seq, folder = table.next_location()
     base, new = f"{folder}/base", f"{folder}/new"
     rows.write.mode("overwrite").partitionBy(PART).parquet(base)
-    written = spark.read.parquet(base)
+    written = spark.read.schema(rows.schema).parquet(base)
     candidates = written.where(F.col(PART) == CANDIDATE).drop(PART)
     keyed = number_new_rows(candidates, spec, start_key)
     keyed.write.mode("overwrite").parquet(new)

@@ -228,12 +228,13 @@ class VersionedTable:
         # Columns named "__..." are bookkeeping of the job that wrote the version.
         new = self.spark.read.format(self.fmt).load(paths[1])
         cols = [c for c in new.columns if not c.startswith("__")]
-        base = (
-            self.spark.read.format(self.fmt).load(paths[0])
-            .where(F.col(self.PART) == self.KEEP)
-            .select(*cols)
-        )
-        return base.unionByName(new.select(*cols))
+        try:
+            base = self.spark.read.format(self.fmt).load(paths[0])
+        except AnalysisException:
+            # The large part had no rows at all, so no file was written for it.
+            return new.select(*cols)
+        kept = base.where(F.col(self.PART) == self.KEEP).select(*cols)
+        return kept.unionByName(new.select(*cols))
 
     def record(
         self,
