@@ -27,8 +27,12 @@ def max_key(df: DataFrame, key: str) -> int:
 
 
 def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach a one-row aggregate to every row; the one row is broadcast (bounded by design)."""
-    return df.crossJoin(F.broadcast(one_row.limit(1)))
+    """Attach the columns of a one-row aggregate to every row, as scalar subqueries (the
+    aggregate runs once; no join is planned)."""
+    out = df
+    for c in one_row.columns:
+        out = out.withColumn(c, one_row.select(c).limit(1).scalar())
+    return out
 
 
 def _sort_columns(order_by: Sequence[str | Column]) -> list[Column]:

@@ -6,6 +6,8 @@
   commented tables, staging loaded from the first copies.
 - ``generate_orders``: a synthetic order table as large as the staged orders, drawn from the
   members and products of the first copies.
+- ``orders_entered_between``, ``order_resequence``, ``order_key_audit``: the time-window
+  extract, entry-order renumbering and key audit of the staged orders.
 """
 
 from __future__ import annotations
@@ -15,11 +17,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargrain.operators.keys import resequence
 from stargrain.operators.orders import generate_orders as draw_orders
+from stargrain.operators.quality import key_audit
 from stargrain.operators.snapshots import copy_at, latest_copy_time
 from stargrain.plans.customer_dimension import customer_extracts, load_initial, product_extracts
 from stargrain.plans.sales import CUSTOMER, STAGING_TABLES, WAREHOUSE_TABLES
 from stargrain.session import new_work_dir
+from stargrain.sources.extracts import incremental_by_time
 from stargrain.sources.extracts import snapshot_extract as stage_copy
 from stargrain.sources.files import read_table
 from stargrain.sources.tables import append_rows, bucketed_table, create_layer
@@ -101,3 +106,50 @@ def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
         spark, n, GENERATED_START, GENERATED_END,
         copy_at(cext, first_c), copy_at(pext, first_p), GENERATED_SEED,
     )
+
+
+# --- order table jobs -------------------------------------------------------------------
+
+# The incremental extract by entry time: rows entered after the mark, before the run date.
+TIME_MARK = dt.datetime(2024, 6, 24, 0, 0, 0)
+TIME_RUN_DATE = dt.date(2024, 6, 26)
+
+ORDER_COLUMNS = [
+    "order_number", "customer_number", "product_code", "order_date", "entry_date",
+    "order_amount",
+]
+
+
+def orders_entered_between(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders entered after TIME_MARK and before TIME_RUN_DATE (rows of the run day wait)."""
+    return incremental_by_time(read_table(spark, folder, "sales_order"), ORDER_COLUMNS,
+                               "entry_date", TIME_MARK, TIME_RUN_DATE)
+
+
+def order_resequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders renumbered 1..n in entry order (ties by the source number), so that number
+    order is entry order; the source number is kept as ``source_order_number``."""
+    orders = read_table(spark, folder, "sales_order").withColumn(
+        "source_order_number", F.col("order_number")
+    )
+    return resequence(
+        orders,
+        [F.col("entry_date").asc_nulls_first(), F.col("order_number"),
+         F.col("order_date").asc_nulls_first(), F.col("order_amount").asc_nulls_first(),
+         F.col("customer_number").asc_nulls_first(), F.col("product_code").asc_nulls_first()],
+        "order_number",
+    ).select("order_number", "source_order_number", *ORDER_COLUMNS[1:])
+
+
+def order_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Key violations of the staged orders: NULL or repeated order numbers, and references to
+    customers or products that no copy of the source tables holds."""
+    orders = read_table(spark, folder, "sales_order")
+    return key_audit(
+        orders,
+        ["order_number"],
+        {
+            "customer_number": (customer_extracts(spark, folder), ["customer_number"]),
+            "product_code": (product_extracts(spark, folder), ["product_code"]),
+        },
+    )

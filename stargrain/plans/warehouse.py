@@ -315,6 +315,26 @@ def warehouse_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
     return sales_report(wh.sales_order_fact(), wh.date_dim(), wh.product_dim.read())
 
 
+def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders the first load could not resolve, with the reason (unknown or missing member or
+    product, order day outside the calendar); loaded plus rejected equals staged orders."""
+    wh = build_initial_warehouse(spark, folder, "fact_rejects")
+    return wh.order_facts().where(~F.col("loaded").cast("boolean")).select(
+        "order_number", "customer_number", "product_code", "order_date", "order_amount",
+        REJECT,
+    )
+
+
+def order_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension covering every entry day of the staged orders."""
+    bounds = read_table(spark, folder, "sales_order").agg(
+        F.min(F.to_date("entry_date")), F.max(F.to_date("entry_date"))
+    ).first()
+    if bounds[0] is None:
+        return date_dimension(spark, CALENDAR_START, CALENDAR_START - dt.timedelta(days=1))
+    return date_dimension(spark, bounds[0], bounds[1])
+
+
 def current_sales_dimensions(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
     return current_rows(wh.customer_dim.read(), CUSTOMER), current_rows(
         wh.product_dim.read(), PRODUCT

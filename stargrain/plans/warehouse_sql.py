@@ -53,3 +53,63 @@ f AS (
 SELECT CAST(year(d) AS SMALLINT) AS year, CAST(quarter(d) AS TINYINT) AS quarter,
        product_category, count(*) AS orders, sum(order_amount) AS amount
 FROM f GROUP BY 1, 2, 3"""
+
+# The first load's inputs (the CTEs of the report above), then every order it rejects.
+FACT_REJECTS_SQL = SALES_BY_QUARTER_SQL.split(",\nf AS (")[0] + """
+SELECT o.order_number, o.customer_number, o.product_code, o.order_date, o.order_amount,
+  CASE WHEN o.customer_number IS NULL THEN 'missing_customer'
+       WHEN c.customer_number IS NULL THEN 'unknown_customer'
+       WHEN o.product_code IS NULL THEN 'missing_product'
+       WHEN p.product_code IS NULL THEN 'unknown_product'
+       WHEN o.order_date IS NULL THEN 'missing_date'
+       WHEN CAST(o.order_date AS DATE) NOT BETWEEN DATE '2015-01-01' AND DATE '2035-12-31'
+         THEN 'date_outside_calendar'
+  END AS reject_reason
+FROM o
+LEFT JOIN c ON c.customer_number = o.customer_number
+LEFT JOIN p ON p.product_code = o.product_code
+WHERE c.customer_number IS NULL OR p.product_code IS NULL OR o.order_date IS NULL
+   OR CAST(o.order_date AS DATE) NOT BETWEEN DATE '2015-01-01' AND DATE '2035-12-31'"""
+
+ORDER_CALENDAR_SQL = """
+WITH b AS (SELECT min(CAST(entry_date AS DATE)) AS lo, max(CAST(entry_date AS DATE)) AS hi
+           FROM sales_order),
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date0 FROM b)
+SELECT CAST(date_diff('day', (SELECT lo FROM b), date0) + 1 AS INTEGER) AS date_sk, date0,
+       CAST(month(date0) AS TINYINT) AS month, strftime(date0, '%B') AS month_name,
+       CAST(quarter(date0) AS TINYINT) AS quarter, CAST(year(date0) AS SMALLINT) AS year
+FROM d"""
+
+ORDERS_ENTERED_BETWEEN_SQL = """
+SELECT order_number, customer_number, product_code, order_date, entry_date, order_amount
+FROM sales_order
+WHERE entry_date > TIMESTAMP '2024-06-24 00:00:00' AND entry_date < TIMESTAMP '2024-06-26 00:00:00'"""
+
+ORDER_RESEQUENCE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY entry_date ASC NULLS FIRST, order_number,
+       order_date ASC NULLS FIRST, order_amount ASC NULLS FIRST,
+       customer_number ASC NULLS FIRST, product_code ASC NULLS FIRST) AS BIGINT) AS order_number,
+       order_number AS source_order_number, customer_number, product_code, order_date,
+       entry_date, order_amount
+FROM sales_order"""
+
+ORDER_KEY_AUDIT_SQL = """
+SELECT 'null_key' AS "check", CAST(NULL AS VARCHAR) AS key, count(*) AS n_rows
+FROM sales_order WHERE order_number IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'duplicate_key', '{"order_number":' || order_number || '}', count(*)
+FROM sales_order WHERE order_number IS NOT NULL GROUP BY order_number HAVING count(*) > 1
+UNION ALL
+SELECT 'orphan:customer_number', '{"customer_number":' || customer_number || '}', count(*)
+FROM sales_order
+WHERE customer_number IS NOT NULL
+  AND customer_number NOT IN (SELECT customer_number FROM customer_extract
+                              WHERE customer_number IS NOT NULL)
+GROUP BY customer_number
+UNION ALL
+SELECT 'orphan:product_code', '{"product_code":' || product_code || '}', count(*)
+FROM sales_order
+WHERE product_code IS NOT NULL
+  AND product_code NOT IN (SELECT product_code FROM product_extract
+                           WHERE product_code IS NOT NULL)
+GROUP BY product_code"""

@@ -26,6 +26,11 @@ CASES = [
     (warehouse.sales_by_quarter, warehouse_sql.SALES_BY_QUARTER_SQL),
     (staging.snapshot_extract, warehouse_sql.SNAPSHOT_EXTRACT_SQL),
     (staging.bucketed_dimension_write, cd_sql.INITIAL_CUSTOMER_DIM_SQL),
+    (staging.orders_entered_between, warehouse_sql.ORDERS_ENTERED_BETWEEN_SQL),
+    (staging.order_resequence, warehouse_sql.ORDER_RESEQUENCE_SQL),
+    (staging.order_key_audit, warehouse_sql.ORDER_KEY_AUDIT_SQL),
+    (warehouse.fact_rejects, warehouse_sql.FACT_REJECTS_SQL),
+    (warehouse.order_calendar, warehouse_sql.ORDER_CALENDAR_SQL),
     (recipes.invalid_id_format, recipes_sql.INVALID_ID_FORMAT_SQL),
     (recipes.invalid_id_birth_date, recipes_sql.INVALID_ID_BIRTH_DATE_SQL),
     (recipes.invalid_id_checksum, recipes_sql.INVALID_ID_CHECKSUM_SQL),
