@@ -34,7 +34,8 @@ from pyspark.sql import functions as F
 from stargrain.functions.compare import any_differs, differs
 from stargrain.functions.dates import MAX_DATE, previous_day
 from stargrain.operators.keys import assign_dense_keys, max_key
-from stargrain.operators.snapshots import AMBIGUOUS, NEW, SEEN, clean_snapshot, snapshot_state
+from stargrain.operators.snapshots import NEW, SEEN, clean_snapshot, snapshot_state
+from stargrain.sources.tables import VersionedTable
 
 SUCCESSOR = 0
 INSERT = 1
@@ -142,7 +143,6 @@ class RunPlan:
     dimension's own rows after expiry and type 1 changes (``'dimension'``, with ``__reason``
     set on rows the run expired) and one unkeyed new version per member that needs one
     (``'candidate'``, with ``__group`` 0 for successors and 1 for new or returning members).
-    Writing ``rows`` once evaluates the member window (one shuffle of the dimension) once.
     """
 
     rows: DataFrame
@@ -150,76 +150,104 @@ class RunPlan:
 
 
 def plan_run(
-    dim: DataFrame, snapshot: DataFrame, spec: DimensionSpec, run_date: dt.date
+    dim: DataFrame,
+    snapshot: DataFrame,
+    spec: DimensionSpec,
+    run_date: dt.date,
+    partitions: int | None = None,
 ) -> RunPlan:
-    """The rules of one daily run (see the module docstring), as a single frame."""
+    """The rules of one daily run (see the module docstring), as a single frame.
+
+    The dimension is left-joined to the copy's per-member state on the natural key, and a
+    window over each member's rows (a handful) decides expiries and new versions. When the
+    dimension is stored bucketed on the natural key and ``partitions`` equals its bucket
+    count, neither the join nor the window moves the dimension: only the copy is shuffled.
+    Members of the copy without any dimension row come from an anti join that reads only
+    the dimension's key column.
+    """
     nk, sk = spec.natural_key, spec.surrogate_key
     expire_on = previous_day(run_date)
+    copy = snapshot.repartition(partitions, nk) if partitions else snapshot
+    state = snapshot_state(copy, nk, spec.attributes)
 
-    state = snapshot_state(snapshot, nk, spec.attributes)
-    both = _typed(spec, dim).withColumn("__from_dim", F.lit(True)).unionByName(
-        state.withColumn("__from_dim", F.lit(False)), allowMissingColumns=True
-    )
+    rows = _typed(spec, dim).join(state, nk, "left")
     member = Window.partitionBy(nk)
-    is_current = F.col("__from_dim") & (F.col(spec.expiry) == F.lit(spec.max_date))
-    tracked_now = F.struct(*[F.col(a).alias(a) for a in spec.type2])
-    rows = both.select(
+    is_current = F.col(spec.expiry) == F.lit(spec.max_date)
+    tracked = F.struct(*[F.col(a).alias(a) for a in spec.type2])
+    rows = rows.select(
         "*",
-        F.max(NEW).over(member).alias("__m_new"),
-        F.max(SEEN).over(member).alias("__m_seen"),
-        F.max(F.when(is_current, tracked_now)).over(member).alias("__m_cur"),
-        F.max(F.when(F.col("__from_dim"), F.col(spec.version))).over(member).alias("__m_ver"),
+        F.max(F.when(is_current, tracked)).over(member).alias("__m_cur"),
+        F.max(spec.version).over(member).alias("__m_ver"),
+        F.min(sk).over(member).alias("__m_first"),
     )
 
-    # Dimension rows: expire, and overwrite type 1 attributes.
-    clean = F.col("__m_new").isNotNull()
-    changed = any_differs(
-        [(F.col(a), F.col(f"__m_new.{a}")) for a in spec.type2], spec.null_safe
+    clean = F.col(NEW).isNotNull()
+    changed = any_differs([(F.col(a), F.col(f"{NEW}.{a}")) for a in spec.type2], spec.null_safe)
+    reason = (
+        F.when(is_current & F.col(SEEN).isNull(), F.lit("deleted"))
+        .when(is_current & clean & changed, F.lit("moved"))
     )
-    moved = is_current & clean & changed
-    deleted = is_current & F.col("__m_seen").isNull()
-    reason = F.when(deleted, F.lit("deleted")).when(moved, F.lit("moved"))
 
     def type1_value(a: str) -> Column:
-        new = F.col(f"__m_new.{a}")
+        new = F.col(f"{NEW}.{a}")
         return F.when(clean & differs(F.col(a), new, spec.null_safe), new).otherwise(F.col(a))
 
-    # Snapshot rows (one per present member): does the member get a new version?
+    kept = rows.select(
+        sk,
+        nk,
+        *[type1_value(a).alias(a) if a in spec.type1 else F.col(a) for a in spec.attributes],
+        spec.version,
+        spec.effective,
+        F.when(reason.isNotNull(), F.lit(expire_on)).otherwise(F.col(spec.expiry))
+        .alias(spec.expiry),
+        F.lit(None).cast("int").alias(GROUP),
+        reason.alias(REASON),
+        F.lit(KEPT).alias(PART),
+    )
+
+    # Members with dimension rows: one candidate per member (taken on its first row) when it
+    # moved, or when it is present but has no current row (it returns).
     cur = F.col("__m_cur")
-    member_moved = cur.isNotNull() & any_differs(
+    moved = cur.isNotNull() & any_differs(
         [(F.col(f"__m_cur.{a}"), F.col(f"{NEW}.{a}")) for a in spec.type2], spec.null_safe
     )
-    needs_version = ~F.col("__from_dim") & F.col(NEW).isNotNull() & (member_moved | cur.isNull())
-
-    out = rows.where(F.col("__from_dim") | needs_version).select(
-        F.when(F.col("__from_dim"), F.col(sk)).cast("bigint").alias(sk),
+    known = rows.where(
+        (F.col(sk) == F.col("__m_first")) & clean & (moved | cur.isNull())
+    ).select(
         nk,
-        *[
-            F.when(
-                F.col("__from_dim"),
-                type1_value(a) if a in spec.type1 else F.col(a),
-            ).otherwise(F.col(f"{NEW}.{a}")).alias(a)
-            for a in spec.attributes
-        ],
-        F.when(F.col("__from_dim"), F.col(spec.version))
-        .otherwise(F.coalesce(F.col("__m_ver"), F.lit(0)) + 1)
-        .cast("int")
-        .alias(spec.version),
-        F.when(F.col("__from_dim"), F.col(spec.effective))
-        .otherwise(F.lit(expire_on))
-        .cast("date")
-        .alias(spec.effective),
-        F.when(F.col("__from_dim") & reason.isNotNull(), F.lit(expire_on))
-        .when(F.col("__from_dim"), F.col(spec.expiry))
-        .otherwise(F.lit(spec.max_date))
-        .cast("date")
-        .alias(spec.expiry),
-        F.when(~F.col("__from_dim"), F.when(member_moved, F.lit(SUCCESSOR)).otherwise(
-            F.lit(INSERT))).alias(GROUP),
-        F.when(F.col("__from_dim"), reason).alias(REASON),
-        F.when(F.col("__from_dim"), F.lit(KEPT)).otherwise(F.lit(CANDIDATE)).alias(PART),
+        F.when(moved, F.lit(SUCCESSOR)).otherwise(F.lit(INSERT)).alias(GROUP),
+        (F.col("__m_ver") + 1).alias(spec.version),
+        F.col(NEW).alias(NEW),
+    )
+    # Members seen for the first time.
+    first_seen = state.where(F.col(NEW).isNotNull()).join(
+        dim.select(nk), nk, "left_anti"
+    ).select(nk, F.lit(INSERT).alias(GROUP), F.lit(1).alias(spec.version), NEW)
+    candidates = known.unionByName(first_seen).select(
+        F.lit(None).cast("bigint").alias(sk),
+        nk,
+        *[F.col(f"{NEW}.{a}").alias(a) for a in spec.attributes],
+        F.col(spec.version).cast("int").alias(spec.version),
+        F.lit(expire_on).alias(spec.effective),
+        F.lit(spec.max_date).alias(spec.expiry),
+        F.col(GROUP).cast("int").alias(GROUP),
+        F.lit(None).cast("string").alias(REASON),
+        F.lit(CANDIDATE).alias(PART),
+    )
+    return RunPlan(_with_types(spec, kept).unionByName(_with_types(spec, candidates)), expire_on)
+
+
+def _with_types(spec: DimensionSpec, df: DataFrame) -> DataFrame:
+    """Key, version and date columns in their declared types; other columns unchanged."""
+    casts = {
+        spec.surrogate_key: "bigint",
+        spec.version: "int",
+        spec.effective: "date",
+        spec.expiry: "date",
+    }
+    return df.select(
+        *[F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in df.columns]
     )
-    return RunPlan(out, expire_on)
 
 
 def number_new_rows(candidates: DataFrame, spec: DimensionSpec, start_key: int) -> DataFrame:
@@ -245,11 +273,11 @@ def apply_snapshot(
     run_date: dt.date,
     start_key: int | None = None,
 ) -> RunResult:
-    """One daily run as lazy frames (nothing is written).
+    """One daily run as frames, without publishing anything.
 
-    Each output re-evaluates the run's plan; jobs that publish the next dimension should use
-    ``publish_run``, which evaluates it once. ``start_key`` is the current maximum surrogate
-    key; it is computed when not given.
+    Each output re-evaluates the run's plan; jobs that keep the dimension should use
+    ``publish_run``. ``start_key`` is the current maximum surrogate key; it is computed when
+    not given. New keys are assigned when this is called (see ``assign_dense_keys``).
     """
     if start_key is None:
         start_key = max_key(dim, spec.surrogate_key)
@@ -264,28 +292,25 @@ def apply_snapshot(
     )
 
 
-def _publish_split(table, rows: DataFrame, spec: DimensionSpec, start_key: int, label: str,
-                   run_date: dt.date | None) -> RunResult:
-    """Write ``rows`` once (partitioned by kind), number the small candidate part from the
-    written files, write it, and publish both parts as the next version."""
+def _publish(table, rows: DataFrame, spec: DimensionSpec, start_key: int, label: str,
+             run_date: dt.date | None) -> RunResult:
+    """Publish the next version from a run's rows in two passes over the (bucketed) input:
+    the candidates are written alone and numbered from that small file; then the kept rows
+    and the numbered candidates are written as the version, bucketed on the natural key."""
     spark = rows.sparkSession
     seq, folder = table.next_location()
-    base, new = f"{folder}/base", f"{folder}/new"
-    rows.write.mode("overwrite").partitionBy(PART).parquet(base)
-    written = spark.read.schema(rows.schema).parquet(base)
-    candidates = written.where(F.col(PART) == CANDIDATE).drop(PART)
-    keyed = number_new_rows(candidates, spec, start_key)
-    keyed.write.mode("overwrite").parquet(new)
-    new_rows = spark.read.parquet(new)
-    added = new_rows.count()
-    dimension = table.record(
-        seq, [base, new], label, run_date, split=True, max_key=start_key + added
-    )
-    kept = written.where(F.col(PART) == KEPT)
+    staged = f"{table.root}/work/v{seq:06d}/candidates"
+    rows.where(F.col(PART) == CANDIDATE).drop(PART).write.mode("overwrite").parquet(staged)
+    keyed = number_new_rows(spark.read.parquet(staged), spec, start_key)
+    kept = rows.where(F.col(PART) == KEPT)
+    version = _typed(spec, kept).unionByName(_typed(spec, keyed))
+    table.write_version(version, seq, folder)
+    added = keyed.count()
+    dimension = table.record(seq, folder, label, run_date, max_key=start_key + added)
     return RunResult(
         expired=_expired(kept, spec),
-        successors=_typed(spec, new_rows.where(F.col(GROUP) == SUCCESSOR)),
-        inserts=_typed(spec, new_rows.where(F.col(GROUP) == INSERT)),
+        successors=_typed(spec, keyed.where(F.col(GROUP) == SUCCESSOR)),
+        inserts=_typed(spec, keyed.where(F.col(GROUP) == INSERT)),
         next_dimension=_typed(spec, dimension),
     )
 
@@ -297,18 +322,24 @@ def _start_key(table, dim: DataFrame, spec: DimensionSpec) -> int:
     return max_key(dim, spec.surrogate_key)
 
 
+def dimension_table(spark, root: str, spec: DimensionSpec, buckets: int | None = None):
+    """The versioned store of a dimension: every version bucketed on the natural key."""
+    return VersionedTable(spark, root, bucket_by=spec.natural_key, buckets=buckets)
+
+
 def publish_run(
     table, dim: DataFrame, snapshot: DataFrame, spec: DimensionSpec, run_date: dt.date,
     label: str,
 ) -> RunResult:
     """Apply one copy to the table's latest version ``dim`` and publish the next version.
 
-    The dimension is shuffled once on the natural key and written once; new keys are then
-    assigned to the new versions alone, read from the written files.
+    With the dimension bucketed on the natural key, the dimension is read twice (candidates,
+    then all rows) and shuffled never; only the copy and the new versions move.
     """
     start = _start_key(table, dim, spec)
-    plan = plan_run(dim, snapshot, spec, run_date)
-    return _publish_split(table, plan.rows, spec, start, label, run_date)
+    buckets = table.buckets if table.bucket_by == spec.natural_key else None
+    plan = plan_run(dim, snapshot, spec, run_date, partitions=buckets)
+    return _publish(table, plan.rows, spec, start, label, run_date)
 
 
 def publish_initial(
@@ -329,7 +360,7 @@ def publish_initial(
         F.lit(None).cast("string").alias(REASON),
         F.lit(CANDIDATE).alias(PART),
     )
-    return _publish_split(table, rows, spec, 0, label, run_date).next_dimension
+    return _publish(table, rows, spec, 0, label, run_date).next_dimension
 
 
 def type1_changes(dim: DataFrame, snapshot: DataFrame, spec: DimensionSpec) -> DataFrame:

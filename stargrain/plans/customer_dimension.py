@@ -18,6 +18,7 @@ from stargrain.operators.dimensions import (
     DimensionSpec,
     RunResult,
     current_rows,
+    dimension_table,
     publish_initial,
     publish_run,
     type1_apply,
@@ -35,7 +36,6 @@ from stargrain.plans.replay import replay_dimension
 from stargrain.plans.sales import CUSTOMER, INITIAL_EFFECTIVE_DATE, PRODUCT
 from stargrain.session import new_work_dir
 from stargrain.sources.files import read_table
-from stargrain.sources.tables import VersionedTable
 
 # The daily run that follows the first load, and the day after it (type 1 example).
 FIRST_RUN_DATE = dt.date(2024, 6, 25)
@@ -78,7 +78,7 @@ def load_initial(
     ambiguous_keys(first, spec.natural_key, spec.attributes).write.mode("overwrite").parquet(
         f"{work}/quarantine"
     )
-    table = VersionedTable(spark, f"{work}/dimension")
+    table = dimension_table(spark, f"{work}/dimension", spec)
     return publish_initial(table, first, spec, effective_date, "initial", first_time.date())
 
 
@@ -103,7 +103,7 @@ def first_run(spark: SparkSession, folder: str, label: str) -> tuple[RunResult,
     extracts = customer_extracts(spark, folder)
     dim = load_initial(extracts, CUSTOMER, work)
     snapshot = copy_at(extracts, copy_on(extracts, FIRST_RUN_DATE))
-    table = VersionedTable(spark, f"{work}/dimension")
+    table = dimension_table(spark, f"{work}/dimension", CUSTOMER)
     return publish_run(table, dim, snapshot, CUSTOMER, FIRST_RUN_DATE, "run"), work
 
 
@@ -144,7 +144,7 @@ def scd1_apply(spark: SparkSession, folder: str) -> DataFrame:
     dim, work = dimension_after_first_run(spark, folder, "scd1_apply")
     extracts = customer_extracts(spark, folder)
     snapshot = copy_at(extracts, copy_on(extracts, SECOND_RUN_DATE))
-    table = VersionedTable(spark, f"{work}/dimension")
+    table = dimension_table(spark, f"{work}/dimension", CUSTOMER)
     return table.publish(type1_apply(dim, snapshot, CUSTOMER), label="type1")
 
 

@@ -12,9 +12,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from stargrain.operators.dimensions import DimensionSpec, publish_initial, publish_run
+from stargrain.operators.dimensions import (
+    DimensionSpec,
+    dimension_table,
+    publish_initial,
+    publish_run,
+)
 from stargrain.operators.snapshots import copy_at, copy_times
-from stargrain.sources.tables import VersionedTable
 
 
 def replay_dimension(
@@ -30,7 +34,7 @@ def replay_dimension(
     ``state_root`` is the folder of the versioned dimension; reusing it resumes the replay.
     """
     spark = extracts.sparkSession
-    table = VersionedTable(spark, state_root)
+    table = dimension_table(spark, state_root, spec)
     times = [t for t in copy_times(extracts, copy_col) if until is None or t <= until]
     if not times:
         raise ValueError("no source copy to load")

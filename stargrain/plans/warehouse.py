@@ -26,7 +26,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from stargrain.operators.calendar import date_dimension
-from stargrain.operators.dimensions import current_rows, publish_initial, publish_run
+from stargrain.operators.dimensions import (
+    current_rows,
+    dimension_table,
+    publish_initial,
+    publish_run,
+)
 from stargrain.operators.facts import REJECT, latest_row_per_key, resolve_keys
 from stargrain.operators.keys import assign_dense_keys, max_key
 from stargrain.operators.snapshots import copy_at, copy_times
@@ -42,7 +47,7 @@ from stargrain.session import new_work_dir
 from stargrain.sources.extracts import append_extract, entered_by, replay_extract, snapshot_extract
 from stargrain.sources.files import read_table
 from stargrain.sources.load_window import LoadWindow
-from stargrain.sources.tables import VersionedTable, delimited_table, read_delimited
+from stargrain.sources.tables import delimited_table, read_delimited
 
 # The calendar covers 21 years; order days outside it are rejected.
 CALENDAR_START = dt.date(2015, 1, 1)
@@ -58,8 +63,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.customer_dim = VersionedTable(spark, f"{self.root}/dw/customer_dim")
-        self.product_dim = VersionedTable(spark, f"{self.root}/dw/product_dim")
+        self.customer_dim = dimension_table(spark, f"{self.root}/dw/customer_dim", CUSTOMER)
+        self.product_dim = dimension_table(spark, f"{self.root}/dw/product_dim", PRODUCT)
         self.window = LoadWindow(spark, f"{self.root}/control/load_window")
 
     def path(self, name: str) -> str:

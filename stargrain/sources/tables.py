@@ -10,6 +10,7 @@ so a failed write is simply redone and a rerun converges.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -174,23 +175,31 @@ class VersionedTable:
     failed attempt at the same version) and then appends one row to the control table. A
     version without a control row was never published and is ignored.
 
-    A version can also be made of two parts (``record_split``): a ``base`` folder partitioned
-    by ``__part`` whose ``__part = 'dimension'`` rows belong to the table, and a ``new``
-    folder appended by a second, small job. This lets a job write its large output once and
-    finish a small remainder afterwards, without rewriting the large part.
+    With ``bucket_by``, every version is written as a catalogue table hashed into ``buckets``
+    buckets on that column. Jobs that join or group the table on it then read each bucket as
+    one partition, without a shuffle. The catalogue entry is recreated from the folder when a
+    new session reads the version.
     """
 
-    PART = "__part"
-    KEEP = "dimension"
     _CONTROL = (
-        "seq long, label string, run_date date, paths array<string>, split boolean, "
-        "max_key long"
+        "seq long, label string, run_date date, path string, max_key long, "
+        "bucket_by string, buckets int"
     )
+    _FIELDS = ["seq", "label", "run_date", "path", "max_key", "bucket_by", "buckets"]
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        fmt: str = "parquet",
+        bucket_by: str | None = None,
+        buckets: int | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
+        self.bucket_by = bucket_by
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         self.control = f"{self.root}/_published"
         self._last: dict | None = None
 
@@ -201,8 +210,7 @@ class VersionedTable:
             return None
 
     def latest(self) -> dict | None:
-        """The latest published version as a dict (seq, label, run_date, paths, split,
-        max_key), or None."""
+        """The latest published version as a dict (see ``_FIELDS``), or None."""
         if self._last is not None:
             return self._last
         v = self.versions()
@@ -218,39 +226,52 @@ class VersionedTable:
         seq = 1 if last is None else int(last["seq"]) + 1
         return seq, f"{self.root}/v{seq:06d}"
 
+    def table_name(self, seq: int) -> str:
+        digest = hashlib.sha1(self.root.encode()).hexdigest()[:16]
+        return f"versioned_{digest}_v{seq:06d}"
+
     def read(self, version: dict | None = None) -> DataFrame | None:
         version = version or self.latest()
         if version is None:
             return None
-        paths = list(version["paths"])
-        if not version["split"]:
-            return self.spark.read.format(self.fmt).load(paths)
-        # Columns named "__..." are bookkeeping of the job that wrote the version.
-        new = self.spark.read.format(self.fmt).load(paths[1])
-        cols = [c for c in new.columns if not c.startswith("__")]
-        try:
-            base = self.spark.read.format(self.fmt).load(paths[0])
-        except AnalysisException:
-            # The large part had no rows at all, so no file was written for it.
-            return new.select(*cols)
-        kept = base.where(F.col(self.PART) == self.KEEP).select(*cols)
-        return kept.unionByName(new.select(*cols))
+        if not version.get("bucket_by"):
+            return self.spark.read.format(self.fmt).load(version["path"])
+        name = self.table_name(int(version["seq"]))
+        if not self.spark.catalog.tableExists(name):
+            schema = self.spark.read.format(self.fmt).load(version["path"]).schema
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE {name} ({cols}) USING {self.fmt} "
+                f"CLUSTERED BY ({version['bucket_by']}) SORTED BY ({version['bucket_by']}) "
+                f"INTO {int(version['buckets'])} BUCKETS LOCATION '{version['path']}'"
+            )
+        return self.spark.table(name)
+
+    def write_version(self, df: DataFrame, seq: int, folder: str) -> None:
+        """Write one version's rows into its folder (bucketed when the table is)."""
+        writer = df.write.mode("overwrite").format(self.fmt)
+        if self.bucket_by:
+            writer.bucketBy(self.buckets, self.bucket_by).sortBy(self.bucket_by).option(
+                "path", folder
+            ).saveAsTable(self.table_name(seq))
+        else:
+            writer.save(folder)
 
     def record(
         self,
         seq: int,
-        paths: list[str],
+        folder: str,
         label: str,
         run_date: dt.date | None = None,
-        split: bool = False,
         max_key: int | None = None,
     ) -> DataFrame:
         """Append the control row that publishes version ``seq``; return the version."""
-        row = (seq, label, run_date, paths, split, max_key)
+        buckets = self.buckets if self.bucket_by else None
+        row = (seq, label, run_date, folder, max_key, self.bucket_by, buckets)
         marker = self.spark.createDataFrame([row], self._CONTROL)
         marker.coalesce(1).write.mode("append").parquet(self.control)
         # This object is the only writer it assumes; remember the version just published.
-        self._last = dict(zip(["seq", "label", "run_date", "paths", "split", "max_key"], row))
+        self._last = dict(zip(self._FIELDS, row))
         return self.read(self._last)
 
     def publish(
@@ -262,5 +283,5 @@ class VersionedTable:
     ) -> DataFrame:
         """Write ``df`` as the next version, record it, and return it as read back."""
         seq, folder = self.next_location()
-        df.write.mode("overwrite").format(self.fmt).save(folder)
-        return self.record(seq, [folder], label, run_date, max_key=max_key)
+        self.write_version(df, seq, folder)
+        return self.record(seq, folder, label, run_date, max_key=max_key)
