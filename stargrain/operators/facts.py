@@ -4,11 +4,12 @@ Each order looks up its customer and product (either the current row, or the ver
 on the order date) and its order day in the calendar. Orders that fail a lookup are not
 dropped silently: they come back with a reason, so loaded plus rejected equals the input.
 
-Joins are plain equi-joins on natural keys (with a validity-range condition for point-in-time
-lookups). Only the calendar is hinted for broadcast: its size is the number of days, fixed by
-the caller. Dimensions grow with the data and are left to the planner; adaptive execution
-broadcasts them when their measured size is small and splits the partitions of very frequent
-keys (a member holding a large share of the orders) otherwise.
+Joins are equi-joins on natural keys (with a validity-range condition for point-in-time
+lookups). The calendar is broadcast: its size is the number of days, fixed by the caller.
+Dimensions grow with the data and are joined by partition (bucketed dimensions are not
+moved). A member or product holding a large share of the orders would put all of them in one
+task, so such hot keys are found first (a provably small list) and their orders are joined to
+a broadcast of just their dimension rows.
 """
 
 from __future__ import annotations
@@ -30,17 +31,38 @@ def latest_row_per_key(df: DataFrame, key: str, order_by: list[Column]) -> DataF
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+def hot_keys(facts: DataFrame, key: str, partitions: int) -> list:
+    """Keys holding more than 1 / (4 * partitions) of the rows.
+
+    Fewer than 4 * partitions keys can pass that bar (their counts would otherwise exceed the
+    total), so the list has a proven size bound whatever the data and is returned to the
+    driver as literals. Counted with map-side partial aggregation; the total is a scalar
+    subquery of the same job.
+    """
+    total = facts.select(F.count(F.lit(1))).scalar()
+    bar = total / F.lit(4.0 * max(1, partitions))
+    counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.count(F.lit(1)).alias("__rows")
+    )
+    return [r[0] for r in counts.where(F.col("__rows") > bar).select(key).collect()]
+
+
 def _lookup(
     facts: DataFrame,
     dim: DataFrame,
     spec: DimensionSpec,
     fact_key: str,
     day: Column | None,
+    hot: list | None = None,
 ) -> DataFrame:
     """Left-join the surrogate key of the matching dimension row.
 
     With ``day`` the row valid on that day (half-open validity) is taken; without it the
     current row. A healthy dimension has at most one match either way.
+
+    With ``hot`` (a bounded list of very frequent keys, see ``hot_keys``) the facts of those
+    keys are joined to a broadcast of their few dimension rows, and only the other facts go
+    through the partitioned join, so no task receives a hot key's facts as a whole.
     """
     nk, sk = spec.natural_key, spec.surrogate_key
     if day is None:
@@ -56,8 +78,14 @@ def _lookup(
             & (F.col("__eff") <= day)
             & (day < F.col("__exp"))
         )
-    joined = facts.join(rows, cond, "left")
-    return joined.drop("__lk", "__eff", "__exp")
+    if not hot:
+        return facts.join(rows, cond, "left").drop("__lk", "__eff", "__exp")
+    is_hot = F.col(fact_key).isin(hot)
+    hot_rows = rows.where(F.col("__lk").isin(hot))
+    out = facts.where(is_hot).join(F.broadcast(hot_rows), cond, "left").unionByName(
+        facts.where(~is_hot | F.col(fact_key).isNull()).join(rows, cond, "left")
+    )
+    return out.drop("__lk", "__eff", "__exp")
 
 
 def resolve_keys(
@@ -69,14 +97,21 @@ def resolve_keys(
     date_dim: DataFrame,
     as_of: bool,
     order_date: str = "order_date",
+    split_hot_keys: bool = True,
 ) -> DataFrame:
     """Orders with customer_sk, product_sk and order_date_sk attached, plus ``reject_reason``
-    (NULL when every lookup succeeded, else the first failing one)."""
+    (NULL when every lookup succeeded, else the first failing one).
+
+    ``orders`` should be a table or staged file: with ``split_hot_keys`` it is read once more
+    to find very frequent members and products, whose orders take a broadcast path."""
     day = F.to_date(F.col(order_date))
     with_day = orders.withColumn("__day", day)
     lookup_day = F.col("__day") if as_of else None
-    out = _lookup(with_day, customer_dim, customer, customer.natural_key, lookup_day)
-    out = _lookup(out, product_dim, product, product.natural_key, lookup_day)
+    parts = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    hot_c = hot_keys(orders, customer.natural_key, parts) if split_hot_keys else None
+    hot_p = hot_keys(orders, product.natural_key, parts) if split_hot_keys else None
+    out = _lookup(with_day, customer_dim, customer, customer.natural_key, lookup_day, hot_c)
+    out = _lookup(out, product_dim, product, product.natural_key, lookup_day, hot_p)
     calendar = F.broadcast(
         date_dim.select(F.col("date0").alias("__day"), F.col("date_sk").alias("order_date_sk"))
     )

@@ -116,3 +116,32 @@ def test_scan_reads_only_needed_columns(spark, sf_small):
     plan = plan_text(recipes.dedup_group_min(spark, sf_small))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "ReadSchema: struct<id:bigint,name:string,address:string>" in scan
+
+
+def test_bucketed_daily_run_does_not_move_the_dimension(spark, sf_small):
+    from stargrain.operators.dimensions import (
+        CANDIDATE, KEPT, PART, dimension_table, publish_initial,
+    )
+    from stargrain.session import new_work_dir
+
+    ext = cd.customer_extracts(spark, sf_small)
+    times = sorted(r[0] for r in ext.select("extracted_at").distinct().collect())
+    table = dimension_table(spark, new_work_dir(spark, "test-plan"), CUSTOMER)
+    dim = publish_initial(table, copy_at(ext, times[0]), CUSTOMER, dt.date(2022, 1, 1), "i")
+    rows = plan_run(dim, copy_at(ext, times[1]), CUSTOMER, times[1].date(),
+                    partitions=table.buckets).rows
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for part in (CANDIDATE, KEPT):
+            plan = plan_text(rows.where(F.col(PART) == part))
+            lines = plan.splitlines()
+            for idx, line in enumerate(lines):
+                if "FileScan" in line and "versioned_" in line:
+                    assert "Bucketed: true" in line
+                    depth = len(line) - len(line.lstrip(" :+-"))
+                    above = [ln for ln in lines[:idx]
+                             if len(ln) - len(ln.lstrip(" :+-")) < depth]
+                    assert not any("Exchange" in ln for ln in above[-3:])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)

@@ -246,3 +246,44 @@ def test_generated_orders_are_repeatable_and_ordered(spark):
     other = sorted(map(tuple, generate_orders(spark, 500, start, end, customers, products,
                                               seed=8).collect()))
     assert other != rows_a
+
+
+# --- fact lookups with hot keys ---------------------------------------------------------
+
+
+def test_hot_key_split_gives_the_same_lookups(spark):
+    from stargrain.operators.dimensions import DimensionSpec
+    from stargrain.operators.facts import hot_keys, resolve_keys
+
+    cust = DimensionSpec("customer_number", "customer_sk", ("n",), ("n",))
+    prod = DimensionSpec("product_code", "product_sk", ("p",), ("p",))
+    # Made-up skewed orders: member 1 holds a third of them, one has no member.
+    orders = spark.range(3000).select(
+        F.col("id").alias("order_sk"),
+        F.when(F.col("id") % 3 == 0, 1).when(F.col("id") == 7, None)
+        .otherwise(F.col("id") % 50 + 2).cast("long").alias("customer_number"),
+        (F.col("id") % 4 + 1).cast("long").alias("product_code"),
+        F.expr("timestamp_ntz'2024-06-20 10:00:00' + make_interval(0,0,0,cast(id % 10 as int))")
+        .alias("order_date"),
+    )
+    cdim = spark.createDataFrame(
+        [(1, 1, "a", D(2022, 1, 1), D(2024, 6, 24)), (2, 1, "b", D(2024, 6, 24), D(2200, 1, 1))]
+        + [(k + 1, k, "x", D(2022, 1, 1), D(2200, 1, 1)) for k in range(2, 52)],
+        "customer_sk long, customer_number long, n string, effective_date date, "
+        "expiry_date date",
+    ).withColumn("version", F.lit(1))
+    pdim = spark.createDataFrame(
+        [(k, k, "p", D(2022, 1, 1), D(2200, 1, 1)) for k in range(1, 4)],
+        "product_sk long, product_code long, p string, effective_date date, expiry_date date",
+    ).withColumn("version", F.lit(1))
+    cal = date_dimension(spark, D(2024, 1, 1), D(2024, 12, 31))
+    assert 1 in hot_keys(orders, "customer_number", 8)
+    cols = ["order_sk", "customer_sk", "product_sk", "order_date_sk", "reject_reason"]
+    split = resolve_keys(orders, cdim, cust, pdim, prod, cal, as_of=True).select(*cols)
+    plain = resolve_keys(orders, cdim, cust, pdim, prod, cal, as_of=True,
+                         split_hot_keys=False).select(*cols)
+    got = sorted(map(tuple, split.collect()), key=str)
+    assert got == sorted(map(tuple, plain.collect()), key=str)
+    assert len(got) == 3000
+    by_day = {r[0]: r[1] for r in split.where("customer_sk in (1, 2)").collect()}
+    assert by_day[0] == 1 and by_day[9] == 2
