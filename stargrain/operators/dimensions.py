@@ -303,7 +303,11 @@ def _publish(table, rows: DataFrame, spec: DimensionSpec, start_key: int, label:
     rows.where(F.col(PART) == CANDIDATE).drop(PART).write.mode("overwrite").parquet(staged)
     keyed = number_new_rows(spark.read.parquet(staged), spec, start_key)
     kept = rows.where(F.col(PART) == KEPT)
-    version = _typed(spec, kept).unionByName(_typed(spec, keyed))
+    new_rows = _typed(spec, keyed)
+    if table.bucket_by:
+        # Hash the new rows into the table's buckets so each task writes one file per bucket.
+        new_rows = new_rows.repartition(table.buckets, table.bucket_by)
+    version = _typed(spec, kept).unionByName(new_rows)
     table.write_version(version, seq, folder)
     added = keyed.count()
     dimension = table.record(seq, folder, label, run_date, max_key=start_key + added)

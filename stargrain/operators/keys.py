@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargrain.session import shuffle_partitions
+from stargrain.session import new_work_dir, shuffle_partitions
 
 _RANGE = "__range"
 _POS = "__pos"
@@ -49,22 +49,24 @@ def assign_dense_keys(
     """Add ``key`` = start + 1-based position of the row in ``order_by`` order (dense, no gaps).
 
     The ordering must be unique, otherwise tied rows are numbered in an arbitrary order. The
-    range-partitioned rows are checkpointed (eagerly: this function runs a job), so counts
-    and numbering always agree, even if executors are lost and tasks rerun.
+    range-partitioned rows are written once to the shared folder (so this function runs a
+    job), and counts and numbering always agree, even if executors are lost and tasks rerun.
     """
     spark = df.sparkSession
     n = num_ranges or shuffle_partitions(spark)
     cols = _sort_columns(order_by)
     # Range boundaries come from a sample, so two evaluations of the range exchange could cut
-    # the rows differently. The ranged rows are therefore checkpointed once (to the shared
-    # checkpoint folder) and both the per-range counts and the numbering read that copy.
-    ranged = (
+    # the rows differently. The ranged rows are therefore written once (to a new folder under
+    # the shared checkpoint folder) and both the per-range counts and the numbering read them.
+    staged = new_work_dir(spark, "dense-keys")
+    (
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn(_RANGE, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .write.parquet(staged)
     )
+    ranged = spark.read.parquet(staged)
     # One row per range: its size and the id of its first row; offsets by a running sum.
     sizes = ranged.groupBy(_RANGE).agg(
         F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first")

@@ -98,8 +98,8 @@ def test_one_run(spark, dim0):
     assert sorted((r["sk"], r["reason"]) for r in res.expired.collect()) == [
         (2, "moved"), (4, "moved"), (5, "deleted"),
     ]
-    assert [r["sk"] for r in res.successors.collect()] == [8, 9]
-    assert [r["sk"] for r in res.inserts.collect()] == [10]
+    assert sorted(r["sk"] for r in res.successors.collect()) == [8, 9]
+    assert sorted(r["sk"] for r in res.inserts.collect()) == [10]
 
 
 def test_rerun_changes_nothing(spark, dim0):
