@@ -299,8 +299,8 @@ def _publish(table, rows: DataFrame, spec: DimensionSpec, start_key: int, label:
     and the numbered candidates are written as the version, bucketed on the natural key."""
     spark = rows.sparkSession
     seq, folder = table.next_location()
-    staged = f"{table.root}/work/v{seq:06d}/candidates"
-    rows.where(F.col(PART) == CANDIDATE).drop(PART).write.mode("overwrite").parquet(staged)
+    staged = f"{folder}-candidates"
+    rows.where(F.col(PART) == CANDIDATE).drop(PART).write.parquet(staged)
     keyed = number_new_rows(spark.read.parquet(staged), spec, start_key)
     kept = rows.where(F.col(PART) == KEPT)
     new_rows = _typed(spec, keyed)

@@ -75,9 +75,7 @@ def load_initial(
     first_time = first_copy_time(extracts)
     first = copy_at(extracts, first_time)
     spark = extracts.sparkSession
-    ambiguous_keys(first, spec.natural_key, spec.attributes).write.mode("overwrite").parquet(
-        f"{work}/quarantine"
-    )
+    ambiguous_keys(first, spec.natural_key, spec.attributes).write.parquet(f"{work}/quarantine")
     table = dimension_table(spark, f"{work}/dimension", spec)
     return publish_initial(table, first, spec, effective_date, "initial", first_time.date())
 

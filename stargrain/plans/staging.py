@@ -44,7 +44,7 @@ def stage_as_of(extracts: DataFrame, at: dt.datetime, staging_path: str) -> Data
     t = latest_copy_time(extracts, at)
     if t is None:
         raise ValueError(f"no copy was taken at or before {at}")
-    return stage_copy(copy_at(extracts, t), staging_path)
+    return stage_copy(copy_at(extracts, t), staging_path, label=t.isoformat())
 
 
 def snapshot_extract(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Layout under a warehouse folder (every path is derived from the folder the caller gives):
 
-- ``staging/customer``, ``staging/product``: the latest full copies (replaced each run).
+- ``staging/customer``, ``staging/product``: the latest full copies; each run stages a new
+  version and the previous one is no longer current.
 - ``staging/sales_order``: orders appended above the key mark (append-only).
 - ``dw/customer_dim``, ``dw/product_dim``: versioned dimensions, one published version per run.
 - ``dw/order_dim``: one row per order (append-only).
@@ -14,12 +15,15 @@ Layout under a warehouse folder (every path is derived from the folder the calle
 
 Restart rules: the order key mark is read from staging, orders and facts are anti-joined
 against what is already loaded before appending, dimensions are published as new versions,
-and the load window closes last. Rerunning a failed run therefore converges.
+and the load window closes last. Rerunning a failed run therefore converges. The first load
+expects a new, empty warehouse folder (repeating it means starting a new folder); nothing a
+run wrote earlier is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,10 +48,10 @@ from stargrain.plans.sales import (
     STAGED_ORDER,
 )
 from stargrain.session import new_work_dir
-from stargrain.sources.extracts import append_extract, entered_by, replay_extract, snapshot_extract
+from stargrain.sources.extracts import append_extract, entered_by, replay_extract
 from stargrain.sources.files import read_table
 from stargrain.sources.load_window import LoadWindow
-from stargrain.sources.tables import delimited_table, read_delimited
+from stargrain.sources.tables import VersionedTable, delimited_table, read_delimited
 
 # The calendar covers 21 years; order days outside it are rejected.
 CALENDAR_START = dt.date(2015, 1, 1)
@@ -66,6 +70,8 @@ class Warehouse:
         self.customer_dim = dimension_table(spark, f"{self.root}/dw/customer_dim", CUSTOMER)
         self.product_dim = dimension_table(spark, f"{self.root}/dw/product_dim", PRODUCT)
         self.window = LoadWindow(spark, f"{self.root}/control/load_window")
+        self.staged_customer = VersionedTable(spark, f"{self.root}/staging/customer")
+        self.staged_product = VersionedTable(spark, f"{self.root}/staging/product")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -77,10 +83,15 @@ class Warehouse:
             return None
 
     def stage(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate result under the warehouse folder and read it back, so later
-        steps read it from files instead of recomputing it (and its lineage is cut)."""
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        """Write an intermediate result to a new folder under the warehouse and read it back,
+        so later steps read it from files instead of recomputing it (and its lineage is cut)."""
+        path = self.path(f"{name}-{uuid.uuid4().hex[:8]}")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def stage_copy(self, table: VersionedTable, copy: DataFrame, label: str) -> DataFrame:
+        """Stage a full source copy as the new current version of its staging table."""
+        return table.publish(copy, label)
 
     def date_dim(self) -> DataFrame:
         return read_delimited(self.spark, self.path("dw/date_dim"), DATE_DIM)
@@ -156,8 +167,8 @@ def initial_load(
     """Repeatable first load: stage full copies and all orders, build the calendar, version 1
     of every dimension member, the order dimension and the facts; initialise the window."""
     spark = wh.spark
-    staged_c = snapshot_extract(customers, wh.path("staging/customer"))
-    staged_p = snapshot_extract(products, wh.path("staging/product"))
+    staged_c = wh.stage_copy(wh.staged_customer, customers, load_time.isoformat())
+    staged_p = wh.stage_copy(wh.staged_product, products, load_time.isoformat())
     replay_extract(
         entered_by(orders_source, "entry_date", load_time),
         wh.path("staging/sales_order"), ORDER_COLUMNS, "order_number", 0,
@@ -175,10 +186,8 @@ def initial_load(
     keyed_orders = wh.stage(
         assign_dense_keys(latest, ["order_number"], "order_sk"), "work/orders_keyed"
     )
-    _order_dim_rows(keyed_orders, effective_date).write.mode("overwrite").parquet(
-        wh.path("dw/order_dim")
-    )
-    _write_facts(wh, keyed_orders, cdim, pdim, as_of=False, mode="overwrite")
+    _order_dim_rows(keyed_orders, effective_date).write.parquet(wh.path("dw/order_dim"))
+    _write_facts(wh, keyed_orders, cdim, pdim, as_of=False, mode="errorifexists")
     wh.window.init(load_time.date())
 
 
@@ -200,8 +209,8 @@ def daily_load(
     if run_date < window[1]:
         raise ValueError(f"run date {run_date} is earlier than the last run {window[1]}")
 
-    staged_c = snapshot_extract(customers, wh.path("staging/customer"))
-    staged_p = snapshot_extract(products, wh.path("staging/product"))
+    staged_c = wh.stage_copy(wh.staged_customer, customers, run_time.isoformat())
+    staged_p = wh.stage_copy(wh.staged_product, products, run_time.isoformat())
     append_extract(
         entered_by(orders_source, "entry_date", run_time),
         wh.path("staging/sales_order"), ORDER_COLUMNS, "order_number", 0,

@@ -1,6 +1,6 @@
 """Extracting source tables into staging.
 
-- Full extract: the whole source table replaces its staged copy.
+- Full extract: the whole source table becomes the current staged copy.
 - Incremental extract by key: rows whose check column is above the mark are appended; the
   mark is the largest check value already staged, so it advances with the data and a failed
   append is simply redone (rows above the mark are never staged twice).
@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from stargrain.sources.tables import VersionedTable
 
-def snapshot_extract(source: DataFrame, staging_path: str, fmt: str = "parquet") -> DataFrame:
-    """Copy a whole source table over its staging copy (replacing it) and read it back."""
-    source.write.mode("overwrite").format(fmt).save(staging_path)
-    return source.sparkSession.read.format(fmt).load(staging_path)
+
+def snapshot_extract(source: DataFrame, staging_root: str, label: str = "snapshot") -> DataFrame:
+    """Stage a whole source table as the new current copy of its staging table and read it
+    back. The earlier copy stops being current (it is not deleted); readers of the staging
+    table always see exactly one copy, never the two added together."""
+    return VersionedTable(source.sparkSession, staging_root).publish(source, label)
 
 
 def entered_by(source: DataFrame, entry_col: str, at: dt.datetime) -> DataFrame:
@@ -90,8 +93,9 @@ def replay_extract(
     initial_value,
     fmt: str = "parquet",
 ):
-    """Reset the mark, replace staging and extract again, so a rerun adds no duplicates."""
-    incremental_by_key(source, columns, check_col, initial_value).write.mode("overwrite").format(
-        fmt
-    ).save(staging_path)
+    """Extract everything above the initial mark into a staging table that does not exist
+    yet, so a repeated first load (into a new staging folder) adds no duplicates."""
+    incremental_by_key(source, columns, check_col, initial_value).write.format(fmt).save(
+        staging_path
+    )
     return initial_value

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +85,8 @@ def bucketed_table(
 
     Rows are shuffled once on the key so each task writes one file per bucket. Later joins
     and aggregations on ``key`` read the buckets without a shuffle, and an equality filter on
-    ``key`` reads one bucket.
+    ``key`` reads one bucket. Each write goes to a new folder below ``path``; the catalogue
+    entry is replaced and earlier files stay where they are.
     """
     (
         df.repartition(buckets, key)
@@ -92,15 +94,15 @@ def bucketed_table(
         .mode("overwrite")
         .bucketBy(buckets, key)
         .sortBy(key)
-        .option("path", path)
+        .option("path", f"{path.rstrip('/')}/{uuid.uuid4().hex[:12]}")
         .saveAsTable(table)
     )
     return df.sparkSession.table(table)
 
 
 def delimited_table(df: DataFrame, path: str, schema: StructType, sep: str = ",") -> DataFrame:
-    """Write headerless delimited text, replacing an earlier file, and scan it with the schema."""
-    df.write.mode("overwrite").option("sep", sep).option("header", "false").csv(path)
+    """Write headerless delimited text into a new folder and scan it with the schema."""
+    df.write.option("sep", sep).option("header", "false").csv(path)
     return read_delimited(df.sparkSession, path, schema, sep)
 
 
@@ -129,9 +131,11 @@ def truncate_reload(spark: SparkSession, table: str, df: DataFrame | None = None
 
 
 def create_table_as(df: DataFrame, table: str, path: str, schema_only: bool = False) -> DataFrame:
-    """Materialise a query as a new table; with ``schema_only`` only its schema is cloned."""
-    src = df.limit(0) if schema_only else df
-    src.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(table)
+    """Materialise a query as a catalogue table stored in a new folder below ``path``; with
+    ``schema_only`` only its schema is cloned (a filter that is always false)."""
+    src = df.where(F.lit(False)) if schema_only else df
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    src.write.mode("overwrite").format("parquet").option("path", folder).saveAsTable(table)
     return df.sparkSession.table(table)
 
 
@@ -221,10 +225,11 @@ class VersionedTable:
         return self._last
 
     def next_location(self) -> tuple[int, str]:
-        """Sequence number and folder of the next version."""
+        """Sequence number and a new folder for the next version (each attempt gets its own
+        folder, so a failed attempt's files are never overwritten, only left unpublished)."""
         last = self.latest()
         seq = 1 if last is None else int(last["seq"]) + 1
-        return seq, f"{self.root}/v{seq:06d}"
+        return seq, f"{self.root}/v{seq:06d}-{uuid.uuid4().hex[:8]}"
 
     def table_name(self, seq: int) -> str:
         digest = hashlib.sha1(self.root.encode()).hexdigest()[:16]

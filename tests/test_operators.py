@@ -66,8 +66,9 @@ def test_incremental_by_key_advances_mark(spark, work):
     assert sorted(r["k"] for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4, 5]
     assert ex.append_extract(src, path, ["k", "v"], "k", 0) == 5
     assert spark.read.parquet(path).count() == 5
-    ex.replay_extract(src, path, ["k", "v"], "k", 0)
-    assert spark.read.parquet(path).count() == 5
+    again = f"{work}/staged_again"
+    ex.replay_extract(src, again, ["k", "v"], "k", 0)
+    assert spark.read.parquet(again).count() == 5
 
 
 def test_incremental_by_time_holds_back_today(spark):
