@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -108,6 +109,14 @@ class Warehouse:
         )
 
 
+def _side_by_side(*steps):
+    """Run independent steps (each submits its own Spark jobs) from separate driver threads,
+    so their jobs share the cluster instead of waiting for each other; results in order."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _latest_orders(orders: DataFrame) -> DataFrame:
     """One row per order number: the latest re-extraction; remaining ties are broken on the
     other columns so that the choice is deterministic."""
@@ -167,8 +176,10 @@ def initial_load(
     """Repeatable first load: stage full copies and all orders, build the calendar, version 1
     of every dimension member, the order dimension and the facts; initialise the window."""
     spark = wh.spark
-    staged_c = wh.stage_copy(wh.staged_customer, customers, load_time.isoformat())
-    staged_p = wh.stage_copy(wh.staged_product, products, load_time.isoformat())
+    staged_c, staged_p = _side_by_side(
+        lambda: wh.stage_copy(wh.staged_customer, customers, load_time.isoformat()),
+        lambda: wh.stage_copy(wh.staged_product, products, load_time.isoformat()),
+    )
     replay_extract(
         entered_by(orders_source, "entry_date", load_time),
         wh.path("staging/sales_order"), ORDER_COLUMNS, "order_number", 0,
@@ -176,10 +187,12 @@ def initial_load(
     delimited_table(
         date_dimension(spark, CALENDAR_START, CALENDAR_END), wh.path("dw/date_dim"), DATE_DIM
     )
-    cdim = publish_initial(wh.customer_dim, staged_c, CUSTOMER, effective_date, "initial",
-                           load_time.date())
-    pdim = publish_initial(wh.product_dim, staged_p, PRODUCT, effective_date, "initial",
-                           load_time.date())
+    cdim, pdim = _side_by_side(
+        lambda: publish_initial(wh.customer_dim, staged_c, CUSTOMER, effective_date, "initial",
+                                load_time.date()),
+        lambda: publish_initial(wh.product_dim, staged_p, PRODUCT, effective_date, "initial",
+                                load_time.date()),
+    )
     # Latest row per order, written once, then numbered from the file: the order table is the
     # largest input and the numbering reads its input twice.
     latest = wh.stage(_latest_orders(wh.read("staging/sales_order")), "work/orders_latest")
@@ -209,18 +222,23 @@ def daily_load(
     if run_date < window[1]:
         raise ValueError(f"run date {run_date} is earlier than the last run {window[1]}")
 
-    staged_c = wh.stage_copy(wh.staged_customer, customers, run_time.isoformat())
-    staged_p = wh.stage_copy(wh.staged_product, products, run_time.isoformat())
+    label = run_time.isoformat()
+    staged_c, staged_p = _side_by_side(
+        lambda: wh.stage_copy(wh.staged_customer, customers, label),
+        lambda: wh.stage_copy(wh.staged_product, products, label),
+    )
     append_extract(
         entered_by(orders_source, "entry_date", run_time),
         wh.path("staging/sales_order"), ORDER_COLUMNS, "order_number", 0,
     )
     last_load, current_load = wh.window.open(run_date)
 
-    cdim = publish_run(wh.customer_dim, wh.customer_dim.read(), staged_c, CUSTOMER, run_date,
-                       run_time.isoformat()).next_dimension
-    pdim = publish_run(wh.product_dim, wh.product_dim.read(), staged_p, PRODUCT, run_date,
-                       run_time.isoformat()).next_dimension
+    cdim, pdim = _side_by_side(
+        lambda: publish_run(wh.customer_dim, wh.customer_dim.read(), staged_c, CUSTOMER,
+                            run_date, label).next_dimension,
+        lambda: publish_run(wh.product_dim, wh.product_dim.read(), staged_p, PRODUCT,
+                            run_date, label).next_dimension,
+    )
 
     # Orders entered in [last_load, current_load) that are not yet in the order dimension.
     entry = F.col("entry_date")
