@@ -10,7 +10,8 @@ Layout under a warehouse folder (every path is derived from the folder the calle
 - ``dw/date_dim``: the calendar as headerless comma-separated text.
 - ``dw/order_facts``: every loaded order with its surrogate keys, partitioned by ``loaded``;
   ``loaded = false`` rows carry the reason a lookup failed, so facts plus rejects equal the
-  orders. ``sales_order_fact`` is the ``loaded = true`` partition.
+  orders. ``sales_order_fact`` is the ``loaded = true`` partition. ``load_label`` names the
+  load that wrote the row ("initial", or the run time of a daily load).
 - ``control/load_window``: the (last_load, current_load) control row.
 
 Restart rules: the order key mark is read from staging, orders and facts are anti-joined
@@ -59,6 +60,8 @@ CALENDAR_START = dt.date(2015, 1, 1)
 CALENDAR_END = dt.date(2035, 12, 31)
 
 ORDER_COLUMNS = [f.name for f in STAGED_ORDER.fields]
+# The run date of the first daily load after the first load.
+FIRST_DAILY_RUN = dt.date(2024, 6, 25)
 FACT_MEASURES = ["order_amount"]
 
 
@@ -144,7 +147,8 @@ def _order_dim_rows(keyed: DataFrame, effective: dt.date) -> DataFrame:
 
 
 def _write_facts(
-    wh: Warehouse, keyed_orders: DataFrame, customer_dim, product_dim, as_of: bool, mode: str
+    wh: Warehouse, keyed_orders: DataFrame, customer_dim, product_dim, as_of: bool, mode: str,
+    load_label: str,
 ) -> None:
     resolved = resolve_keys(
         keyed_orders, customer_dim, CUSTOMER, product_dim, PRODUCT, wh.date_dim(), as_of=as_of
@@ -160,6 +164,7 @@ def _write_facts(
         "product_code",
         "order_date",
         REJECT,
+        F.lit(load_label).alias("load_label"),
         F.col(REJECT).isNull().alias("loaded"),
     )
     out.write.mode(mode).partitionBy("loaded").parquet(wh.path("dw/order_facts"))
@@ -200,7 +205,8 @@ def initial_load(
         assign_dense_keys(latest, ["order_number"], "order_sk"), "work/orders_keyed"
     )
     _order_dim_rows(keyed_orders, effective_date).write.parquet(wh.path("dw/order_dim"))
-    _write_facts(wh, keyed_orders, cdim, pdim, as_of=False, mode="errorifexists")
+    _write_facts(wh, keyed_orders, cdim, pdim, as_of=False, mode="errorifexists",
+                 load_label="initial")
     wh.window.init(load_time.date())
 
 
@@ -276,7 +282,7 @@ def daily_load(
     low_key = keyed_batch.agg(F.min("order_sk")).first()[0]
     loaded = wh.order_facts().where(F.col("order_sk") >= F.lit(low_key)).select("order_sk")
     pending = keyed_batch.join(loaded, "order_sk", "left_anti")
-    _write_facts(wh, pending, cdim, pdim, as_of=True, mode="append")
+    _write_facts(wh, pending, cdim, pdim, as_of=True, mode="append", load_label=label)
     wh.window.close()
     return cdim
 
@@ -309,13 +315,31 @@ def _copy_not_after(extracts: DataFrame, at: dt.datetime) -> dt.datetime:
     return times[-1]
 
 
+def _first_daily_run(spark: SparkSession, folder: str, label: str):
+    cext, pext, orders = _sources(spark, folder)
+    wh = build_initial_warehouse(spark, folder, label)
+    run = [t for t in copy_times(cext) if t.date() == FIRST_DAILY_RUN][0]
+    dim = daily_load(wh, copy_at(cext, run), copy_at(pext, _copy_not_after(pext, run)),
+                     orders, run)
+    return wh, run, dim
+
+
 def periodic_load(spark: SparkSession, folder: str) -> DataFrame:
     """The first daily run (copy of 2024-06-25) after the first load; the customer dimension."""
-    cext, pext, orders = _sources(spark, folder)
-    wh = build_initial_warehouse(spark, folder, "periodic_load")
-    run = [t for t in copy_times(cext) if t.date() == dt.date(2024, 6, 25)][0]
-    return daily_load(wh, copy_at(cext, run), copy_at(pext, _copy_not_after(pext, run)),
-                      orders, run)
+    return _first_daily_run(spark, folder, "periodic_load")[2]
+
+
+def incremental_fact_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts the first daily run loads for its window [last_load, current_load): orders
+    entered in the window that the first load did not cover, with the customer and product
+    versions valid on the order day."""
+    wh, run, _ = _first_daily_run(spark, folder, "incremental_fact_window")
+    return (
+        wh.order_facts()
+        .where(F.col("loaded").cast("boolean") & (F.col("load_label") == run.isoformat()))
+        .select("order_sk", "order_number", "customer_sk", "product_sk", "order_date_sk",
+                *FACT_MEASURES)
+    )
 
 
 def sales_report(facts: DataFrame, date_dim: DataFrame, product_dim: DataFrame) -> DataFrame:

@@ -288,3 +288,26 @@ def test_hot_key_split_gives_the_same_lookups(spark):
     assert len(got) == 3000
     by_day = {r[0]: r[1] for r in split.where("customer_sk in (1, 2)").collect()}
     assert by_day[0] == 1 and by_day[9] == 2
+
+
+def test_fact_keys_bind_by_name(spark):
+    """An order by member 7 for product 2 gets customer_sk 7 and product_sk 2, never swapped."""
+    from stargrain.operators.dimensions import DimensionSpec
+    from stargrain.operators.facts import resolve_keys
+
+    cust = DimensionSpec("customer_number", "customer_sk", ("n",), ("n",))
+    prod = DimensionSpec("product_code", "product_sk", ("p",), ("p",))
+    cdim = spark.createDataFrame(
+        [(k, k, "c", D(2016, 3, 1), D(2200, 1, 1), 1) for k in range(1, 8)],
+        "customer_sk long, customer_number long, n string, effective_date date, "
+        "expiry_date date, version int")
+    pdim = spark.createDataFrame(
+        [(k, k, "p", D(2016, 3, 1), D(2200, 1, 1), 1) for k in range(1, 4)],
+        "product_sk long, product_code long, p string, effective_date date, "
+        "expiry_date date, version int")
+    orders = spark.createDataFrame([(1, 7, 2, T(2016, 5, 1, 10))],
+                                   "order_sk long, customer_number long, product_code long, "
+                                   "order_date timestamp_ntz")
+    cal = date_dimension(spark, D(2016, 1, 1), D(2016, 12, 31))
+    row = resolve_keys(orders, cdim, cust, pdim, prod, cal, as_of=False).first()
+    assert (row["customer_sk"], row["product_sk"], row["reject_reason"]) == (7, 2, None)

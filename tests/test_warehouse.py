@@ -79,3 +79,23 @@ def test_earlier_run_date_is_rejected(spark, loaded, odd_dir):
     first = copy_times(cext)[0]
     with pytest.raises(ValueError):
         wh_jobs.daily_load(loaded, copy_at(cext, first), copy_at(pext, first), orders, first)
+
+
+def test_daily_facts_are_labelled_by_their_run(spark, loaded, odd_dir):
+    cext = wh_jobs._sources(spark, odd_dir)[0]
+    runs = {t.isoformat() for t in copy_times(cext)[1:4]}
+    labels = {r[0] for r in loaded.order_facts().select("load_label").distinct().collect()}
+    assert "initial" in labels and labels <= {"initial"} | runs
+
+
+def test_incremental_fact_window_covers_the_window(spark, sf_small):
+    import datetime as dt
+
+    facts = wh_jobs.incremental_fact_window(spark, sf_small)
+    orders = wh_jobs._sources(spark, sf_small)[2]
+    rows = facts.join(orders.select("order_number", "entry_date"), "order_number").collect()
+    assert rows, "the first daily run loads some facts"
+    first_copy = dt.datetime(2024, 6, 24, 1, 7)
+    for r in rows:
+        assert first_copy < r["entry_date"] < dt.datetime(2024, 6, 25)
+    assert facts.count() == facts.select("order_sk").distinct().count()
