@@ -5,11 +5,14 @@ expiry_date). Validity is half-open, ``effective_date <= d < expiry_date``; the
 a member has ``expiry_date = MAX_DATE``. Type 2 attributes start a new version when they
 change; type 1 attributes are overwritten on every row of the member.
 
-A daily run takes the whole dimension and one full copy of the source table and computes the
-next dimension in a single plan (``apply_snapshot``): dimension rows and per-member snapshot
-states are unioned and hash-partitioned on the natural key once, a window over each member
-(a handful of rows) gives every row the member's situation, and the new versions are numbered
-with dense keys after the current maximum. The caller publishes the result in one write.
+A daily run takes the whole dimension and one full copy of the source table (``plan_run``):
+the copy is reduced to one state per member, the dimension is left-joined to it on the
+natural key, and a window over each member's rows (a handful) decides expiries, new versions
+and type 1 changes; members seen for the first time come from an anti join. Published
+dimensions (``publish_run``) are stored bucketed on the natural key, so neither the join nor
+the window moves the dimension: only the copy is shuffled. New versions are written first,
+numbered with dense keys after the current maximum, and the whole next version is then
+published in one write.
 
 Rules of a run with run date R and P = R - 1 day, for a copy in which ambiguous members
 (differing rows for one key) are left untouched:
