@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from stargrain.functions.compare import any_differs, differs
 from stargrain.functions.dates import MAX_DATE, previous_day
-from stargrain.operators.keys import assign_dense_keys, max_key
+from stargrain.operators.keys import assign_dense_keys, assign_dense_keys_counted, max_key
 from stargrain.operators.snapshots import NEW, SEEN, clean_snapshot, snapshot_state
 from stargrain.sources.tables import VersionedTable
 
@@ -256,11 +256,15 @@ def _with_types(spec: DimensionSpec, df: DataFrame) -> DataFrame:
 def number_new_rows(candidates: DataFrame, spec: DimensionSpec, start_key: int) -> DataFrame:
     """Surrogate keys for new versions: start_key + 1.. over successors, then new or returning
     members, each in natural-key order. Keeps ``__group``."""
-    keyed = assign_dense_keys(
+    return _number_new_rows(candidates, spec, start_key)[0]
+
+
+def _number_new_rows(candidates: DataFrame, spec: DimensionSpec, start_key: int):
+    keyed, added = assign_dense_keys_counted(
         candidates.drop(spec.surrogate_key), [GROUP, spec.natural_key], spec.surrogate_key,
         start=start_key,
     )
-    return keyed.select(*spec.columns, GROUP)
+    return keyed.select(*spec.columns, GROUP), added
 
 
 def _expired(kept: DataFrame, spec: DimensionSpec) -> DataFrame:
@@ -304,7 +308,7 @@ def _publish(table, rows: DataFrame, spec: DimensionSpec, start_key: int, label:
     seq, folder = table.next_location()
     staged = f"{folder}-candidates"
     rows.where(F.col(PART) == CANDIDATE).drop(PART).write.parquet(staged)
-    keyed = number_new_rows(spark.read.parquet(staged), spec, start_key)
+    keyed, added = _number_new_rows(spark.read.parquet(staged), spec, start_key)
     kept = rows.where(F.col(PART) == KEPT)
     new_rows = _typed(spec, keyed)
     if table.bucket_by:
@@ -312,7 +316,6 @@ def _publish(table, rows: DataFrame, spec: DimensionSpec, start_key: int, label:
         new_rows = new_rows.repartition(table.buckets, table.bucket_by)
     version = _typed(spec, kept).unionByName(new_rows)
     table.write_version(version, seq, folder)
-    added = keyed.count()
     dimension = table.record(seq, folder, label, run_date, max_key=start_key + added)
     return RunResult(
         expired=_expired(kept, spec),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargrain.session import new_work_dir, shuffle_partitions
@@ -52,6 +52,17 @@ def assign_dense_keys(
     range-partitioned rows are written once to the shared folder (so this function runs a
     job), and counts and numbering always agree, even if executors are lost and tasks rerun.
     """
+    return assign_dense_keys_counted(df, order_by, key, start, num_ranges)[0]
+
+
+def assign_dense_keys_counted(
+    df: DataFrame,
+    order_by: Sequence[str | Column],
+    key: str,
+    start: int = 0,
+    num_ranges: int | None = None,
+) -> tuple[DataFrame, int]:
+    """``assign_dense_keys`` that also returns how many keys it assigned."""
     spark = df.sparkSession
     n = num_ranges or shuffle_partitions(spark)
     cols = _sort_columns(order_by)
@@ -67,23 +78,26 @@ def assign_dense_keys(
         .write.parquet(staged)
     )
     ranged = spark.read.parquet(staged)
-    # One row per range: its size and the id of its first row; offsets by a running sum.
-    sizes = ranged.groupBy(_RANGE).agg(
-        F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first")
-    )
-    before = F.sum("__n").over(
-        Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = sizes.select(
-        _RANGE, "__first", F.coalesce(before, F.lit(0)).alias("__before")
+    # One row per range (at most ``n`` rows reach the driver): its size and the id of its
+    # first row. Each range starts after the rows of all earlier ranges.
+    sizes = sorted(
+        (r[0], r[1], r[2])
+        for r in ranged.groupBy(_RANGE)
+        .agg(F.count(F.lit(1)), F.min(_POS))
+        .collect()
     )
-    numbered = ranged.join(F.broadcast(offsets), _RANGE).withColumn(
+    offsets, before = [], 0
+    for rng, count, first in sizes:
+        offsets.append((rng, first, before))
+        before += count
+    table = spark.createDataFrame(offsets, f"{_RANGE} int, __first long, __before long")
+    numbered = ranged.join(F.broadcast(table), _RANGE).withColumn(
         key,
         (F.lit(start) + F.col("__before") + (F.col(_POS) - F.col("__first")) + F.lit(1)).cast(
             "bigint"
         ),
     )
-    return numbered.drop(_RANGE, _POS, "__first", "__before")
+    return numbered.drop(_RANGE, _POS, "__first", "__before"), before
 
 
 def resequence(
