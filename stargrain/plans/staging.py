@@ -6,8 +6,9 @@
   commented tables, staging loaded from the first copies.
 - ``generate_orders``: a synthetic order table as large as the staged orders, drawn from the
   members and products of the first copies.
-- ``orders_entered_between``, ``order_resequence``, ``order_key_audit``: the time-window
-  extract, entry-order renumbering and key audit of the staged orders.
+- ``orders_entered_between``, ``order_resequence``, ``order_key_audit``,
+  ``order_extract_marks``: the time-window extract, entry-order renumbering, key audit and
+  per-run key marks of the staged orders.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from stargrain.operators.keys import resequence
 from stargrain.operators.orders import generate_orders as draw_orders
 from stargrain.operators.quality import key_audit
-from stargrain.operators.snapshots import copy_at, latest_copy_time
+from stargrain.operators.snapshots import copy_at, copy_times, latest_copy_time
 from stargrain.plans.customer_dimension import customer_extracts, load_initial, product_extracts
 from stargrain.plans.sales import CUSTOMER, STAGING_TABLES, WAREHOUSE_TABLES
 from stargrain.session import new_work_dir
@@ -153,3 +154,51 @@ def order_key_audit(spark: SparkSession, folder: str) -> DataFrame:
             "product_code": (product_extracts(spark, folder), ["product_code"]),
         },
     )
+
+
+def order_extract_marks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per daily run (each customer copy after the first): the order key mark before and after
+    the run, the rows the key-mark extract appends, and the rows it misses because they were
+    entered in the run's window with a number at or below the mark.
+
+    Each order is placed in the window of the first copy taken at or after its entry time (a
+    NULL entry time counts as present at the first load); the first window is the first
+    load, which extracts everything above 0. Marks come from one row per window, so only the
+    orders themselves are scanned, once for the marks and once for the counts.
+    """
+    times = copy_times(customer_extracts(spark, folder))
+    orders = read_table(spark, folder, "sales_order")
+    entry = F.col("entry_date")
+    window = F.when(entry.isNull() | (entry <= F.lit(times[0])), F.lit(0))
+    for k, t in enumerate(times[1:], start=1):
+        window = window.when(entry <= F.lit(t), F.lit(k))
+    placed = orders.withColumn("__window", window)
+    top = {
+        r[0]: r[1]
+        for r in placed.where(F.col("__window").isNotNull())
+        .groupBy("__window").agg(F.max("order_number")).collect()
+    }
+    marks, mark = [], 0
+    for k in range(len(times)):
+        before = mark
+        if top.get(k) is not None:
+            mark = max(mark, top[k])
+        if k > 0:
+            marks.append((k, times[k], before, mark))
+    runs = spark.createDataFrame(
+        marks, "__window int, run_time timestamp_ntz, mark_before long, mark_after long"
+    )
+    above = F.col("order_number") > F.col("mark_before")
+    counts = placed.join(F.broadcast(runs.select("__window", "mark_before")), "__window").groupBy(
+        "__window"
+    ).agg(
+        F.sum(F.when(above, 1).otherwise(0)).cast("bigint").alias("appended"),
+        F.sum(F.when(above, 0).otherwise(1)).cast("bigint").alias("missed"),
+    )
+    return runs.join(counts, "__window", "left").select(
+        "run_time",
+        "mark_before",
+        "mark_after",
+        F.coalesce(F.col("appended"), F.lit(0)).alias("appended"),
+        F.coalesce(F.col("missed"), F.lit(0)).alias("missed"),
+    )

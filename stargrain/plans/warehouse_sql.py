@@ -113,3 +113,27 @@ WHERE product_code IS NOT NULL
   AND product_code NOT IN (SELECT product_code FROM product_extract
                            WHERE product_code IS NOT NULL)
 GROUP BY product_code"""
+
+ORDER_EXTRACT_MARKS_SQL = """
+WITH t AS (
+  SELECT extracted_at AS run_time, row_number() OVER (ORDER BY extracted_at) - 1 AS k
+  FROM (SELECT DISTINCT extracted_at FROM customer_extract)
+),
+placed AS (
+  SELECT o.order_number,
+         CASE WHEN o.entry_date IS NULL THEN 0
+              ELSE (SELECT min(k) FROM t WHERE t.run_time >= o.entry_date) END AS k
+  FROM sales_order o
+),
+top AS (SELECT k, max(order_number) AS m FROM placed WHERE k IS NOT NULL GROUP BY k),
+marks AS (
+  SELECT t.k, t.run_time,
+         coalesce((SELECT max(m) FROM top WHERE top.k < t.k), 0) AS mark_before,
+         coalesce((SELECT max(m) FROM top WHERE top.k <= t.k), 0) AS mark_after
+  FROM t WHERE t.k > 0
+)
+SELECT marks.run_time, marks.mark_before, marks.mark_after,
+       count(p.order_number) FILTER (WHERE p.order_number > marks.mark_before) AS appended,
+       count(p.order_number) FILTER (WHERE p.order_number <= marks.mark_before) AS missed
+FROM marks LEFT JOIN placed p ON p.k = marks.k
+GROUP BY marks.run_time, marks.mark_before, marks.mark_after"""

@@ -29,6 +29,7 @@ CASES = [
     (staging.orders_entered_between, warehouse_sql.ORDERS_ENTERED_BETWEEN_SQL),
     (staging.order_resequence, warehouse_sql.ORDER_RESEQUENCE_SQL),
     (staging.order_key_audit, warehouse_sql.ORDER_KEY_AUDIT_SQL),
+    (staging.order_extract_marks, warehouse_sql.ORDER_EXTRACT_MARKS_SQL),
     (warehouse.fact_rejects, warehouse_sql.FACT_REJECTS_SQL),
     (warehouse.order_calendar, warehouse_sql.ORDER_CALENDAR_SQL),
     (recipes.invalid_id_format, recipes_sql.INVALID_ID_FORMAT_SQL),
