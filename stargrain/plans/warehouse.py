@@ -181,30 +181,40 @@ def initial_load(
     """Repeatable first load: stage full copies and all orders, build the calendar, version 1
     of every dimension member, the order dimension and the facts; initialise the window."""
     spark = wh.spark
-    staged_c, staged_p = _side_by_side(
-        lambda: wh.stage_copy(wh.staged_customer, customers, load_time.isoformat()),
-        lambda: wh.stage_copy(wh.staged_product, products, load_time.isoformat()),
-    )
-    replay_extract(
-        entered_by(orders_source, "entry_date", load_time),
-        wh.path("staging/sales_order"), ORDER_COLUMNS, "order_number", 0,
-    )
-    delimited_table(
-        date_dimension(spark, CALENDAR_START, CALENDAR_END), wh.path("dw/date_dim"), DATE_DIM
-    )
-    cdim, pdim = _side_by_side(
-        lambda: publish_initial(wh.customer_dim, staged_c, CUSTOMER, effective_date, "initial",
-                                load_time.date()),
-        lambda: publish_initial(wh.product_dim, staged_p, PRODUCT, effective_date, "initial",
-                                load_time.date()),
-    )
-    # Latest row per order, written once, then numbered from the file: the order table is the
-    # largest input and the numbering reads its input twice.
-    latest = wh.stage(_latest_orders(wh.read("staging/sales_order")), "work/orders_latest")
-    keyed_orders = wh.stage(
-        assign_dense_keys(latest, ["order_number"], "order_sk"), "work/orders_keyed"
-    )
-    _order_dim_rows(keyed_orders, effective_date).write.parquet(wh.path("dw/order_dim"))
+    label = load_time.isoformat()
+
+    def dimensions():
+        staged_c, staged_p = _side_by_side(
+            lambda: wh.stage_copy(wh.staged_customer, customers, label),
+            lambda: wh.stage_copy(wh.staged_product, products, label),
+        )
+        return _side_by_side(
+            lambda: publish_initial(wh.customer_dim, staged_c, CUSTOMER, effective_date,
+                                    "initial", load_time.date()),
+            lambda: publish_initial(wh.product_dim, staged_p, PRODUCT, effective_date,
+                                    "initial", load_time.date()),
+        )
+
+    def orders():
+        replay_extract(
+            entered_by(orders_source, "entry_date", load_time),
+            wh.path("staging/sales_order"), ORDER_COLUMNS, "order_number", 0,
+        )
+        delimited_table(
+            date_dimension(spark, CALENDAR_START, CALENDAR_END), wh.path("dw/date_dim"),
+            DATE_DIM,
+        )
+        # Latest row per order, written once, then numbered from the file: the order table is
+        # the largest input and the numbering reads its input twice.
+        latest = wh.stage(_latest_orders(wh.read("staging/sales_order")), "work/orders_latest")
+        keyed = wh.stage(
+            assign_dense_keys(latest, ["order_number"], "order_sk"), "work/orders_keyed"
+        )
+        _order_dim_rows(keyed, effective_date).write.parquet(wh.path("dw/order_dim"))
+        return keyed
+
+    # Only the facts need both the dimensions and the numbered orders.
+    (cdim, pdim), keyed_orders = _side_by_side(dimensions, orders)
     _write_facts(wh, keyed_orders, cdim, pdim, as_of=False, mode="errorifexists",
                  load_label="initial")
     wh.window.init(load_time.date())
@@ -229,59 +239,65 @@ def daily_load(
         raise ValueError(f"run date {run_date} is earlier than the last run {window[1]}")
 
     label = run_time.isoformat()
-    staged_c, staged_p = _side_by_side(
-        lambda: wh.stage_copy(wh.staged_customer, customers, label),
-        lambda: wh.stage_copy(wh.staged_product, products, label),
-    )
-    append_extract(
-        entered_by(orders_source, "entry_date", run_time),
-        wh.path("staging/sales_order"), ORDER_COLUMNS, "order_number", 0,
-    )
-    last_load, current_load = wh.window.open(run_date)
 
-    cdim, pdim = _side_by_side(
-        lambda: publish_run(wh.customer_dim, wh.customer_dim.read(), staged_c, CUSTOMER,
-                            run_date, label).next_dimension,
-        lambda: publish_run(wh.product_dim, wh.product_dim.read(), staged_p, PRODUCT,
-                            run_date, label).next_dimension,
-    )
+    def dimensions():
+        staged_c, staged_p = _side_by_side(
+            lambda: wh.stage_copy(wh.staged_customer, customers, label),
+            lambda: wh.stage_copy(wh.staged_product, products, label),
+        )
+        return _side_by_side(
+            lambda: publish_run(wh.customer_dim, wh.customer_dim.read(), staged_c, CUSTOMER,
+                                run_date, label).next_dimension,
+            lambda: publish_run(wh.product_dim, wh.product_dim.read(), staged_p, PRODUCT,
+                                run_date, label).next_dimension,
+        )
 
-    # Orders entered in [last_load, current_load) that are not yet in the order dimension.
-    entry = F.col("entry_date")
-    in_window = (entry >= F.lit(dt.datetime.combine(last_load, dt.time()))) & (
-        entry < F.lit(dt.datetime.combine(current_load, dt.time()))
-    )
-    run = f"{run_time:%Y%m%dT%H%M%S}"
-    batch = wh.stage(
-        _latest_orders(wh.read("staging/sales_order").where(in_window)), f"work/batch/{run}"
-    )
-    # A batch order can only match dimension rows and facts at or above the batch's smallest
-    # order number and key; these exact lower bounds let the scans skip older row groups.
-    low_number = batch.agg(F.min("order_number")).first()[0]
-    order_dim = wh.order_dim()
-    recent_dim = order_dim.where(F.col("order_number") >= F.lit(low_number))
-    new_orders = wh.stage(
-        batch.join(recent_dim.select("order_number"), "order_number", "left_anti"),
-        f"work/new_orders/{run}",
-    )
-    keyed = assign_dense_keys(
-        new_orders, ["order_number"], "order_sk", start=max_key(order_dim, "order_sk")
-    )
-    _order_dim_rows(keyed, current_load - dt.timedelta(days=1)).write.mode("append").parquet(
-        wh.path("dw/order_dim")
-    )
-    # Facts for the window's orders that have none yet (a rerun finds them loaded).
-    keyed_batch = wh.stage(
-        batch.join(
-            wh.order_dim().where(F.col("order_number") >= F.lit(low_number))
-            .select("order_sk", "order_number"),
-            "order_number",
-        ),
-        f"work/keyed_batch/{run}",
-    )
-    low_key = keyed_batch.agg(F.min("order_sk")).first()[0]
-    loaded = wh.order_facts().where(F.col("order_sk") >= F.lit(low_key)).select("order_sk")
-    pending = keyed_batch.join(loaded, "order_sk", "left_anti")
+    def orders():
+        append_extract(
+            entered_by(orders_source, "entry_date", run_time),
+            wh.path("staging/sales_order"), ORDER_COLUMNS, "order_number", 0,
+        )
+        last_load, current_load = wh.window.open(run_date)
+        # Orders entered in [last_load, current_load) not yet in the order dimension.
+        entry = F.col("entry_date")
+        in_window = (entry >= F.lit(dt.datetime.combine(last_load, dt.time()))) & (
+            entry < F.lit(dt.datetime.combine(current_load, dt.time()))
+        )
+        run = f"{run_time:%Y%m%dT%H%M%S}"
+        batch = wh.stage(
+            _latest_orders(wh.read("staging/sales_order").where(in_window)),
+            f"work/batch/{run}",
+        )
+        # A batch order can only match dimension rows and facts at or above the batch's
+        # smallest order number and key; these exact lower bounds let scans skip row groups.
+        low_number = batch.agg(F.min("order_number")).first()[0]
+        order_dim = wh.order_dim()
+        recent_dim = order_dim.where(F.col("order_number") >= F.lit(low_number))
+        new_orders = wh.stage(
+            batch.join(recent_dim.select("order_number"), "order_number", "left_anti"),
+            f"work/new_orders/{run}",
+        )
+        keyed = assign_dense_keys(
+            new_orders, ["order_number"], "order_sk", start=max_key(order_dim, "order_sk")
+        )
+        _order_dim_rows(keyed, current_load - dt.timedelta(days=1)).write.mode(
+            "append"
+        ).parquet(wh.path("dw/order_dim"))
+        # The window's orders that have no fact yet (a rerun finds them loaded).
+        keyed_batch = wh.stage(
+            batch.join(
+                wh.order_dim().where(F.col("order_number") >= F.lit(low_number))
+                .select("order_sk", "order_number"),
+                "order_number",
+            ),
+            f"work/keyed_batch/{run}",
+        )
+        low_key = keyed_batch.agg(F.min("order_sk")).first()[0]
+        loaded = wh.order_facts().where(F.col("order_sk") >= F.lit(low_key)).select("order_sk")
+        return keyed_batch.join(loaded, "order_sk", "left_anti")
+
+    # The dimensions and the order chain are independent; only the facts need both.
+    (cdim, pdim), pending = _side_by_side(dimensions, orders)
     _write_facts(wh, pending, cdim, pdim, as_of=True, mode="append", load_label=label)
     wh.window.close()
     return cdim
