@@ -241,3 +241,35 @@ def test_random_copy_sequences(spark, copies, null_safe):
     report = oracle.diff([tuple(r) for r in got.collect()],
                          [tuple(r[c] for c in spec.columns) for r in want])
     assert report == "", report
+
+
+_PARTIAL_REPLAY = """
+import datetime as dt, sys
+from stargrain.session import build_session
+from stargrain.plans import customer_dimension as cd
+from stargrain.plans.replay import replay_dimension
+from stargrain.plans.sales import CUSTOMER
+spark = build_session(master="local[2]", shuffle_partitions=8,
+                      extra_conf={"spark.ui.enabled": "false"})
+spark.sparkContext.setLogLevel("ERROR")
+replay_dimension(cd.customer_extracts(spark, sys.argv[1]), CUSTOMER, dt.date(2022, 1, 1),
+                 sys.argv[2], until=dt.datetime(2024, 6, 26, 23, 0))
+"""
+
+
+def test_replay_resumes_in_a_new_session(spark, sf_small):
+    import os
+    import subprocess
+    import sys
+
+    root = f"{new_work_dir(spark, 'test-new-session')}/dimension"
+    env = dict(os.environ, PYTHONPATH=os.getcwd())
+    done = subprocess.run([sys.executable, "-c", _PARTIAL_REPLAY, sf_small, root], env=env,
+                          capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    extracts = cd.customer_extracts(spark, sf_small)
+    resumed = replay_dimension(extracts, CUSTOMER, D(2022, 1, 1), root)
+    fresh = replay_dimension(extracts, CUSTOMER, D(2022, 1, 1),
+                             new_work_dir(spark, "test-fresh-session") + "/dimension")
+    assert oracle.diff([tuple(r) for r in resumed.collect()],
+                       [tuple(r) for r in fresh.collect()]) == ""
