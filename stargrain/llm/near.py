@@ -1,7 +1,7 @@
 """Near-duplicate documents by an exact set-similarity join on word shingles.
 
-Two sets of sizes n and m that are similar enough share an element among the first
-n - ceil(t n) + 1 elements of one and as many of the other, whatever order all elements are put
+Two sets of sizes n and m that are similar enough share k elements among the first
+n - ceil(t n) + k elements of one and as many of the other, whatever order all elements are put
 in. Candidates must pass this test under three orders: commonest elements last, ascending hash,
 descending hash. The first order finds them through an inverted index of the prefixes, and as
 passages that many texts share stand last in it, they rarely lead to candidates; the other two
@@ -24,112 +24,161 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from stargrain.llm.text import utf8
-from stargrain.session import new_work_dir
+from stargrain.llm.text import mix, utf8, word_hashes
+from stargrain.session import new_work_dir, shuffle_partitions
 
 # Shingles with at least this share of all occurrences count as common: a million at most.
 COMMON_SHARE = 1e-6
 # Tables of at most so many rows of two integers are broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 2_000_000
-_MIX = np.uint64(0x9E3779B97F4A7C15)
+# Slots (less one) of a table that tells most uncommon shingles at once.
+_SLOTS = (1 << 24) - 1
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = value = xxh3_64_intdigest(word)
-        return value
-
-
-def shingles(text: bytes, hashes: dict[bytes, int], width: int) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of all runs of ``width`` words; a shorter text is one run."""
-    words = text.lower().split()
-    if not words:
-        return np.empty(0, np.int64)
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    width = min(width, len(words))
-    runs = np.full(len(words) - width + 1, width, np.uint64)
+def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
+    """For each text, the sorted distinct hashes of all runs of ``width`` words; a shorter text
+    is one run."""
+    words, counts = word_hashes(texts)
+    ends = np.cumsum(counts)
+    runs = np.full(max(0, len(words) - width + 1), width, np.uint64)
     for i in range(width):
-        runs = (runs ^ values[i : len(values) - width + 1 + i]) * _MIX
-        runs ^= runs >> np.uint64(29)
-    return np.unique(runs.view(np.int64))
-
-
-def _sets(
-    width: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, list[int | None], list[np.ndarray]]]:
-    """Each batch with the class and the shingles of its texts; no class for an empty set."""
-    hashes = _WordHashes()
-    for batch in batches:
-        sets = [shingles(text, hashes, width) for text in utf8(batch, "text")]
-        classes = [xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
-        yield batch, classes, sets
+        runs = mix(runs ^ words[i : len(runs) + i])
+    runs, sets = runs.view(np.int64), []
+    for start, end in zip((ends - counts).tolist(), ends.tolist()):
+        if end - start >= width:
+            own = np.sort(runs[start : end - width + 1])
+            sets.append(own[np.concatenate(([True], own[1:] != own[:-1]))])
+        elif end > start:
+            one = np.full(1, end - start, np.uint64)
+            for i in range(start, end):
+                one = mix(one ^ words[i])
+            sets.append(one.view(np.int64))
+        else:
+            sets.append(np.empty(0, np.int64))
+    return sets
+
+
+def _lists(arrays: list[np.ndarray]) -> pa.Array:
+    sizes = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(sizes, np.concatenate([np.empty(0, np.int64), *arrays]))
 
 
 def _classes(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, and one for each shingle that recurs within a batch."""
-    for batch, classes, sets in _sets(width, batches):
-        distinct = list(dict(zip(classes, sets)).values())
-        values, counts = np.unique(np.concatenate(distinct), return_counts=True)
-        values, counts = values[counts > 2], counts[counts > 2]
-        none = pa.nulls(len(values), pa.int64())
-        yield pa.RecordBatch.from_pydict(
-            {
-                "id": pa.concat_arrays([batch.column("id"), none]),
-                "row": pa.concat_arrays([batch.column("row"), none]),
-                "class": pa.concat_arrays([pa.array(classes, pa.int64()), none]),
-                "n": pa.array([*map(len, sets), *counts.tolist()], pa.int64()),
-                "shingle": pa.concat_arrays(
-                    [pa.nulls(len(sets), pa.int64()), pa.array(values, pa.int64())]
-                ),
-            }
-        )
+    """A row for each document, with its set if it is the first of its class in the task; and
+    one for each shingle that recurs within some hundreds of these sets."""
+    done: set[int] = set()
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            sets = shingle_sets(utf8(part, "text"), width)
+            names = [xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
+            new = []
+            for name, own in zip(names, sets):
+                new.append(None if name is None or name in done else own)
+                done.add(name)
+            all_new = np.sort(np.concatenate([s for s in new if s is not None] or [sets[0][:0]]))
+            edges = np.flatnonzero(np.diff(all_new, prepend=-1, append=-1) != 0)
+            counts = np.diff(edges)
+            often = counts > 2
+            values, counts = all_new[edges[:-1][often]], counts[often]
+            none = pa.nulls(len(values), pa.int64())
+            items = _lists([s if s is not None else own[:0] for s, own in zip(new, sets)])
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "id": pa.concat_arrays([part.column("id"), none]),
+                    "row": pa.concat_arrays([part.column("row"), none]),
+                    "class": pa.concat_arrays([pa.array(names, pa.int64()), none]),
+                    "n": pa.array([*map(len, sets), *counts.tolist()], pa.int64()),
+                    "shingle": pa.concat_arrays([pa.nulls(len(sets), pa.int64()), pa.array(values)]),
+                    "items": pa.concat_arrays([items, _lists([values[:0]] * len(values))]),
+                }
+            )
+
+
+def _spare(sizes):
+    """Elements that a prefix has beyond the shortest one: so many must be shared, not one."""
+    return sizes // 10
 
 
 def _prefixes(
-    width: int, percent: int, common, batches: Iterator[pa.RecordBatch]
+    percent: int, buckets: int, common, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The prefix of each class in the order that puts common shingles last."""
-    (values, ranks), done = common.value, set()
-    for _, classes, sets in _sets(width, batches):
-        new = {c: s for c, s in zip(classes, sets) if c is not None and c not in done}
-        done |= new.keys()
-        prefixes = []
-        for s in new.values():
-            rank = np.zeros(len(s), np.int64)
-            if len(values):
-                at = np.minimum(np.searchsorted(values, s), len(values) - 1)
-                rank = np.where(values[at] == s, ranks[at], 0)
-            size = len(s) - -(-percent * len(s) // 100) + 1
-            prefixes.append(s[np.lexsort((s, rank))[:size]])
+    """Prefix entries in the order that puts common shingles last, packed by bucket: shingles,
+    classes and set sizes as binary columns. Common shingles are bucket -1."""
+    values, ranks = common.value
+    seen = np.zeros(_SLOTS + 1, bool)
+    seen[values & _SLOTS] = True
+    for batch in batches:
+        items = batch.column("items")
+        flat = items.flatten().to_numpy()
+        sizes = np.diff(items.offsets.to_numpy())
+        length = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1 + _spare(sizes))
+        rank = np.zeros(len(flat), np.int64)
+        maybe = np.flatnonzero(seen[flat & _SLOTS])
+        if len(maybe):
+            at = np.minimum(np.searchsorted(values, flat[maybe]), len(values) - 1)
+            rank[maybe] = np.where(values[at] == flat[maybe], ranks[at], 0)
+        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        # Uncommon shingles come first, as they stand; the common ones follow by rank where
+        # these don't fill the prefix.
+        rare = rank == 0
+        before = np.cumsum(rare)
+        start = np.cumsum(sizes) - sizes
+        base = np.concatenate(([0], before))[start]
+        rares = np.concatenate(([0], before))[start + sizes] - base
+        first = np.flatnonzero(rare & (before - np.repeat(base, sizes) <= np.repeat(length, sizes)))
+        short = np.flatnonzero(~rare & np.repeat(rares < length, sizes))
+        short = short[np.lexsort((rank[short], owner[short]))]
+        own = owner[short]
+        place = np.arange(len(short)) - np.searchsorted(own, own)
+        order = np.concatenate([short[place < (length - rares)[own]], first])
+        kind = np.int16 if buckets < 1 << 15 else np.int64
+        bucket = np.where(rank[order] > 0, -1, flat[order] % buckets).astype(kind)
+        by = np.argsort(bucket, kind="stable")
+        order, bucket = order[by], bucket[by]
+        columns = (flat[order], batch.column("class").to_numpy()[owner[order]], sizes[owner[order]])
+        cuts = np.searchsorted(bucket, np.arange(-1, buckets + 1)).tolist()
+        full = [(n, a, b) for n, a, b in zip(range(-1, buckets), cuts, cuts[1:]) if b > a]
+        packed = [[c.astype(np.int64)[a:b].tobytes() for _, a, b in full] for c in columns]
         yield pa.RecordBatch.from_pydict(
-            {
-                "class": pa.array(list(new), pa.int64()),
-                "n": pa.array(list(map(len, new.values())), pa.int64()),
-                "prefix": pa.array(prefixes, pa.list_(pa.int64())),
-            }
+            {"bucket": pa.array([n for n, _, _ in full], pa.int32())}
+            | {n: pa.array(c, pa.binary()) for n, c in zip(("shingle", "class", "n"), packed)}
         )
 
 
-def _members(width: int, wanted, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The whole sets of the wanted classes (of all, if None)."""
-    keep, done = wanted and set(wanted.value.tolist()), set()
-    for _, classes, sets in _sets(width, batches):
-        new = {
-            c: s
-            for c, s in zip(classes, sets)
-            if c is not None and c not in done and (keep is None or c in keep)
-        }
-        done |= new.keys()
-        yield pa.RecordBatch.from_pydict(
-            {
-                "class": pa.array(list(new), pa.int64()),
-                "items": pa.array(list(new.values()), pa.list_(pa.int64())),
-            }
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Entries of whole buckets whose shingle occurs in two classes or more."""
+    parts: list[list[np.ndarray]] = [[], [], []]
+    for batch in batches:
+        for part, name in zip(parts, ("shingle", "class", "n")):
+            part += [np.frombuffer(b, np.int64) for b in batch.column(name).to_pylist()]
+    if not parts[0]:
+        return
+    shingle, names, sizes = map(np.concatenate, parts)
+    parts.clear()
+    order = np.lexsort((names, shingle))
+    shingle, names, sizes = shingle[order], names[order], sizes[order]
+    new = np.concatenate(([True], (shingle[1:] != shingle[:-1]) | (names[1:] != names[:-1])))
+    shingle, names, sizes = shingle[new], names[new], sizes[new]
+    same = np.concatenate(([False], shingle[1:] == shingle[:-1], [False]))
+    found = same[1:] | same[:-1]
+    for at in range(0, int(found.sum()), 100_000):
+        piece = slice(at, at + 100_000)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x[found][piece]) for x in (shingle, names, sizes)], ["shingle", "class", "n"]
         )
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        columns = [np.frombuffer(b"".join(c.to_pylist()), np.int64) for c in batch.columns]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], batch.schema.names)
+
+
+def _spare_column(size: Column) -> Column:
+    return F.floor(size / 10)
+
+
 def _bounded(df: DataFrame) -> DataFrame:
     """``df`` with a broadcast hint if it is small, counted first."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
@@ -192,9 +241,7 @@ def find_near_copies(
     smallest id of each component (rows that repeat both id and text share it). A text without
     words is a component of its own; a shorter text is one run. A NULL id counts as largest.
 
-    The texts are read three times rather than keeping all shingles, which take more room than
-    the texts: for classes and common shingles, for prefixes, and for the candidates' sets.
-    Classes are 64-bit hashes; a billion distinct texts collide with a chance of 3 %.
+    The texts are read once; one set of each class is written to the shared folder. Classes are 64-bit hashes; a billion distinct texts collide with a chance of 3 %.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near")
@@ -209,39 +256,48 @@ def find_near_copies(
         F.col(text_col).alias("text"),
     )
     found = stored(
-        rows.mapInArrow(partial(_classes, width), "id long, row long, class long, n long, shingle long"),
+        rows.mapInArrow(
+            partial(_classes, width),
+            "id long, row long, class long, n long, shingle long, items array<long>",
+        ),
         "classes",
     )
-    documents = found.where("shingle is null").drop("shingle")
+    documents = found.where("shingle is null").drop("shingle", "items")
     least = COMMON_SHARE * (documents.agg(F.sum("n")).first()[0] or 0)
     common = found.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
     common = common.where(F.col("n") >= least).toPandas().sort_values("shingle")
     ranks = spark.sparkContext.broadcast((common["shingle"].to_numpy(), common["n"].to_numpy()))
 
-    texts = rows.select("text")
-    prefixes = stored(
-        texts.mapInArrow(partial(_prefixes, width, percent, ranks), "class long, n long, prefix array<long>"),
+    sets = found.where("size(items) > 0").select("class", "items")
+    buckets = 4 * shuffle_partitions(spark)
+    packed = stored(
+        sets.mapInArrow(
+            partial(_prefixes, percent, buckets, ranks),
+            "bucket int, shingle binary, class binary, n binary",
+        ),
         "prefixes",
-    ).select("class", "n", F.explode("prefix").alias("shingle"))
-    shared = stored(
-        prefixes.groupBy("shingle")
-        .agg(F.min("class").alias("first"), F.max("class").alias("last"))
-        .where("first < last"),
-        "shared",
     )
-    members = stored(prefixes.join(_bounded(shared), "shingle").distinct(), "members")
-
-    wanted = stored(members.select("class").distinct(), "wanted")
-    small = wanted.count() <= BROADCAST_ROWS
-    keys = spark.sparkContext.broadcast(wanted.toPandas()["class"].to_numpy()) if small else None
-    sets = texts.mapInArrow(partial(_members, width, keys), "class long, items array<long>")
-    if not small:
-        sets = sets.join(wanted, "class", "left_semi")
-    sets = stored(sets.dropDuplicates(["class"]), "sets")
-
-    ends = F.explode(F.array("first", "last")).alias("b")
+    entry = "shingle long, class long, n long"
+    rare = packed.where("bucket >= 0").repartition(buckets, "bucket").drop("bucket")
+    rare = rare.mapInArrow(_shared, entry)
+    # Common shingles can be in very many prefixes: these entries are grouped by Spark.
+    often = packed.where("bucket < 0").drop("bucket").mapInArrow(_unpacked, entry).distinct()
+    entries = stored(rare.union(often), "entries")
+    ends = entries.groupBy("shingle").agg(F.min("class").alias("first"), F.max("class").alias("last"))
+    ends = stored(ends.where("first < last"), "ends")
+    # A similar set has ``percent`` of the size at least, and so shares so many entries.
+    needed = 1 + _spare_column(F.ceil(F.col("n") * percent / 100))
+    likely = entries.join(_bounded(ends.select("shingle")), "shingle", "left_semi")
+    likely = likely.groupBy("class", "n").agg(F.count("*").alias("m")).where(F.col("m") >= needed)
+    wanted = stored(likely.select("class"), "wanted")
+    members = entries.join(_bounded(wanted), "class").join(_bounded(ends), "shingle")
+    members = stored(members, "members")
+    sets = sets.join(_bounded(wanted), "class", "left_semi").dropDuplicates(["class"])
+    sets = stored(sets, "sets")
+
+    both_ends = F.explode(F.array("first", "last")).alias("b")
     tried = stored(
-        members.select(F.col("class").alias("a"), ends)
+        members.select(F.col("class").alias("a"), both_ends)
         .where("a != b")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct(),
