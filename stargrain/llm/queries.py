@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargrain.llm import bpe, classifier, copies, licenses, mixing, near, records, rules, urls
+from stargrain.llm import bpe, classifier, copies, licenses, lm, mixing, near, records, rules, urls
 from stargrain.session import new_work_dir
 from stargrain.sources.files import read_table
 
@@ -75,3 +75,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Components of documents that are linked by near-equal texts."""
     return near.find_near_copies(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of them is held out of the model."""
+    part = F.crc32(F.col("doc_id").cast("string")) % 7
+    return lm.score_documents(read_table(spark, folder, "documents"), part == 2)
