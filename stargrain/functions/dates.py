@@ -16,6 +16,12 @@ def to_day(x: Column) -> Column:
     return F.to_date(x)
 
 
+def wall_clock(at: dt.datetime) -> Column:
+    """A zone-less timestamp literal. Tables hold wall-clock times without zone; a plain
+    literal of a datetime would shift with the zones of the machine and the session."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def previous_day(run_date: dt.date) -> dt.date:
     """The day a run expires rows at: one day before the run date."""
     return run_date - dt.timedelta(days=1)

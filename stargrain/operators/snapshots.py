@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargrain.functions.compare import differs
+from stargrain.functions.dates import wall_clock
 
 SEEN = "__seen"
 AMBIGUOUS = "__ambiguous"
@@ -30,7 +31,7 @@ def latest_copy_time(
     extracts: DataFrame, not_after: dt.datetime, ts_col: str = "extracted_at"
 ) -> dt.datetime | None:
     """The greatest copy time at or before ``not_after``, or None if there is none."""
-    row = extracts.where(F.col(ts_col) <= F.lit(not_after)).agg(F.max(ts_col)).first()
+    row = extracts.where(F.col(ts_col) <= wall_clock(not_after)).agg(F.max(ts_col)).first()
     return row[0]
 
 
@@ -38,9 +39,13 @@ def copy_at(extracts: DataFrame, at: dt.datetime, ts_col: str = "extracted_at")
     """Rows of the copy taken at ``at``, without the copy-time column, kept exactly as stored.
 
     The time is a literal, so a table partitioned by copy time is pruned to one partition and
-    a parquet scan skips row groups by their statistics.
+    a parquet scan skips row groups by their statistics. A missing copy is an error: taken as
+    an empty one, it would expire every member.
     """
-    return extracts.where(F.col(ts_col) == F.lit(at)).drop(ts_col)
+    copy = extracts.where(F.col(ts_col) == wall_clock(at))
+    if copy.isEmpty():
+        raise ValueError(f"no copy was taken at {at}")
+    return copy.drop(ts_col)
 
 
 def snapshot_state(snapshot: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

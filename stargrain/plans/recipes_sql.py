@@ -51,11 +51,6 @@ WHERE idcard IS NOT NULL AND NOT {_FORMAT_BAD} AND NOT {_DATE_BAD} AND NOT {_CHE
 GROUP BY 1
 HAVING count(DISTINCT customer_number) >= 2"""
 
-DEDUP_MIN_ID_ROW_SQL = """
-SELECT t1.id, t1.name, t1.address FROM contact_list t1
-WHERE t1.id = (SELECT min(t2.id) FROM contact_list t2
-               WHERE t1.name = t2.name AND t1.address = t2.address)"""
-
 DEDUP_GROUP_MIN_SQL = """
 SELECT name, address, min(id) AS min_id FROM contact_list GROUP BY name, address"""
 

@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargrain.functions.dates import wall_clock
 from stargrain.operators.keys import resequence
 from stargrain.operators.orders import generate_orders as draw_orders
 from stargrain.operators.quality import key_audit
@@ -158,8 +159,8 @@ def order_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_extract_marks(spark: SparkSession, folder: str) -> DataFrame:
     """Per daily run (each customer copy after the first): the order key mark before and after
-    the run, the rows the key-mark extract appends, and the rows it misses because they were
-    entered in the run's window with a number at or below the mark.
+    the run, the rows entered in its window above the mark, and the late ones at or below it,
+    which the extract takes by their entry time.
 
     Each order is placed in the window of the first copy taken at or after its entry time (a
     NULL entry time counts as present at the first load); the first window is the first
@@ -169,14 +170,14 @@ def order_extract_marks(spark: SparkSession, folder: str) -> DataFrame:
     times = copy_times(customer_extracts(spark, folder))
     orders = read_table(spark, folder, "sales_order")
     entry = F.col("entry_date")
-    window = F.when(entry.isNull() | (entry <= F.lit(times[0])), F.lit(0))
+    window = F.when(entry.isNull() | (entry <= wall_clock(times[0])), F.lit(0))
     for k, t in enumerate(times[1:], start=1):
-        window = window.when(entry <= F.lit(t), F.lit(k))
+        window = window.when(entry <= wall_clock(t), F.lit(k))
     placed = orders.withColumn("__window", window)
     top = {
         r[0]: r[1]
         for r in placed.where(F.col("__window").isNotNull())
-        .groupBy("__window").agg(F.max("order_number")).collect()
+        .groupBy("__window").agg(F.max(F.when(entry.isNotNull(), F.col("order_number")))).collect()
     }
     marks, mark = [], 0
     for k in range(len(times)):
@@ -193,12 +194,12 @@ def order_extract_marks(spark: SparkSession, folder: str) -> DataFrame:
         "__window"
     ).agg(
         F.sum(F.when(above, 1).otherwise(0)).cast("bigint").alias("appended"),
-        F.sum(F.when(above, 0).otherwise(1)).cast("bigint").alias("missed"),
+        F.sum(F.when(above, 0).otherwise(1)).cast("bigint").alias("late"),
     )
     return runs.join(counts, "__window", "left").select(
         "run_time",
         "mark_before",
         "mark_after",
         F.coalesce(F.col("appended"), F.lit(0)).alias("appended"),
-        F.coalesce(F.col("missed"), F.lit(0)).alias("missed"),
+        F.coalesce(F.col("late"), F.lit(0)).alias("late"),
     )

@@ -4,7 +4,7 @@ Layout under a warehouse folder (every path is derived from the folder the calle
 
 - ``staging/customer``, ``staging/product``: the latest full copies; each run stages a new
   version and the previous one is no longer current.
-- ``staging/sales_order``: orders appended above the key mark (append-only).
+- ``staging/orders``: orders appended above the key mark (append-only).
 - ``dw/customer_dim``, ``dw/product_dim``: versioned dimensions, one published version per run.
 - ``dw/order_dim``: one row per order (append-only).
 - ``dw/date_dim``: the calendar as headerless comma-separated text.
@@ -38,6 +38,7 @@ from stargrain.operators.dimensions import (
     publish_initial,
     publish_run,
 )
+from stargrain.functions.dates import wall_clock
 from stargrain.operators.facts import REJECT, latest_row_per_key, resolve_keys
 from stargrain.operators.keys import assign_dense_keys, max_key
 from stargrain.operators.snapshots import copy_at, copy_times
@@ -50,7 +51,7 @@ from stargrain.plans.sales import (
     STAGED_ORDER,
 )
 from stargrain.session import new_work_dir
-from stargrain.sources.extracts import append_extract, entered_by, replay_extract
+from stargrain.sources.extracts import append_entries, entered_by, replay_extract
 from stargrain.sources.files import read_table
 from stargrain.sources.load_window import LoadWindow
 from stargrain.sources.tables import VersionedTable, delimited_table, read_delimited
@@ -198,7 +199,7 @@ def initial_load(
     def orders():
         replay_extract(
             entered_by(orders_source, "entry_date", load_time),
-            wh.path("staging/sales_order"), ORDER_COLUMNS, "order_number", 0,
+            wh.path("staging/orders"), ORDER_COLUMNS, "order_number", 0,
         )
         delimited_table(
             date_dimension(spark, CALENDAR_START, CALENDAR_END), wh.path("dw/date_dim"),
@@ -206,7 +207,7 @@ def initial_load(
         )
         # Latest row per order, written once, then numbered from the file: the order table is
         # the largest input and the numbering reads its input twice.
-        latest = wh.stage(_latest_orders(wh.read("staging/sales_order")), "work/orders_latest")
+        latest = wh.stage(_latest_orders(wh.read("staging/orders")), "work/orders_latest")
         keyed = wh.stage(
             assign_dense_keys(latest, ["order_number"], "order_sk"), "work/orders_keyed"
         )
@@ -253,19 +254,19 @@ def daily_load(
         )
 
     def orders():
-        append_extract(
+        append_entries(
             entered_by(orders_source, "entry_date", run_time),
-            wh.path("staging/sales_order"), ORDER_COLUMNS, "order_number", 0,
+            wh.path("staging/orders"), ORDER_COLUMNS, "order_number", "entry_date",
         )
         last_load, current_load = wh.window.open(run_date)
         # Orders entered in [last_load, current_load) not yet in the order dimension.
         entry = F.col("entry_date")
-        in_window = (entry >= F.lit(dt.datetime.combine(last_load, dt.time()))) & (
-            entry < F.lit(dt.datetime.combine(current_load, dt.time()))
+        in_window = (entry >= wall_clock(dt.datetime.combine(last_load, dt.time()))) & (
+            entry < wall_clock(dt.datetime.combine(current_load, dt.time()))
         )
         run = f"{run_time:%Y%m%dT%H%M%S}"
         batch = wh.stage(
-            _latest_orders(wh.read("staging/sales_order").where(in_window)),
+            _latest_orders(wh.read("staging/orders").where(in_window)),
             f"work/batch/{run}",
         )
         # A batch order can only match dimension rows and facts at or above the batch's

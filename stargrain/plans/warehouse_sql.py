@@ -120,12 +120,12 @@ WITH t AS (
   FROM (SELECT DISTINCT extracted_at FROM customer_extract)
 ),
 placed AS (
-  SELECT o.order_number,
+  SELECT o.order_number, o.entry_date,
          CASE WHEN o.entry_date IS NULL THEN 0
               ELSE (SELECT min(k) FROM t WHERE t.run_time >= o.entry_date) END AS k
   FROM sales_order o
 ),
-top AS (SELECT k, max(order_number) AS m FROM placed WHERE k IS NOT NULL GROUP BY k),
+top AS (SELECT k, max(order_number) AS m FROM placed WHERE entry_date IS NOT NULL GROUP BY k),
 marks AS (
   SELECT t.k, t.run_time,
          coalesce((SELECT max(m) FROM top WHERE top.k < t.k), 0) AS mark_before,
@@ -134,6 +134,6 @@ marks AS (
 )
 SELECT marks.run_time, marks.mark_before, marks.mark_after,
        count(p.order_number) FILTER (WHERE p.order_number > marks.mark_before) AS appended,
-       count(p.order_number) FILTER (WHERE p.order_number <= marks.mark_before) AS missed
+       count(p.order_number) FILTER (WHERE p.order_number <= marks.mark_before) AS late
 FROM marks LEFT JOIN placed p ON p.k = marks.k
 GROUP BY marks.run_time, marks.mark_before, marks.mark_after"""

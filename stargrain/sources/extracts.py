@@ -7,8 +7,8 @@
 - Incremental extract by time: as by key, on an entry timestamp, holding back rows entered on
   or after the run date.
 
-The lower bound is strict: a row that arrives later with a check value at or below the mark
-is never extracted. Filters are plain column predicates, so a JDBC source receives them as a
+The lower bound is strict: a row that arrives later with a check value at or below the mark is
+not extracted by key; ``append_entries`` also takes rows by their entry time. Filters are plain column predicates, so a JDBC source receives them as a
 WHERE clause and a parquet source skips row groups.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from stargrain.functions.dates import wall_clock
 from stargrain.sources.tables import VersionedTable
 
 
@@ -35,7 +36,7 @@ def entered_by(source: DataFrame, entry_col: str, at: dt.datetime) -> DataFrame:
     """The source as it stood at ``at``: rows entered at or before it (unknown entry times are
     taken as already present)."""
     c = F.col(entry_col)
-    return source.where(c.isNull() | (c <= F.lit(at)))
+    return source.where(c.isNull() | (c <= wall_clock(at)))
 
 
 def incremental_by_key(
@@ -55,7 +56,7 @@ def incremental_by_time(
     """Rows entered after the mark and before the run date (today's rows wait a day)."""
     c = F.col(check_col)
     run_start = dt.datetime.combine(run_date, dt.time())
-    return source.select(*columns).where((c > F.lit(last_value)) & (c < F.lit(run_start)))
+    return source.select(*columns).where((c > wall_clock(last_value)) & (c < wall_clock(run_start)))
 
 
 def staged_mark(spark: SparkSession, staging_path: str, check_col: str, initial_value,
@@ -85,6 +86,33 @@ def append_extract(
     return mark
 
 
+def append_entries(
+    source: DataFrame,
+    staging_path: str,
+    columns: Sequence[str],
+    check_col: str,
+    entry_col: str,
+    fmt: str = "parquet",
+) -> None:
+    """Append the rows that are new since the staged ones: check value above the mark, or
+    entered later than any staged row (late rows can have lower numbers).
+
+    The marks come from staged rows with an entry time alone. Rows without one may hold numbers
+    far ahead of their time, which would hide all later rows. Rows that are already staged, by
+    check value and entry time, are left out.
+    """
+    staged = source.sparkSession.read.format(fmt).load(staging_path)
+    dated = staged.where(F.col(entry_col).isNotNull())
+    mark, last_entry = dated.agg(F.max(check_col), F.max(entry_col)).first()
+    batch = source.select(*columns)
+    if mark is not None:
+        later = F.coalesce(F.col(entry_col) > wall_clock(last_entry), F.lit(False))
+        batch = batch.where((F.col(check_col) > F.lit(mark)) | later)
+    known = staged.select(F.col(check_col).alias("__check"), F.col(entry_col).alias("__entry"))
+    same = (F.col(check_col) == F.col("__check")) & F.col(entry_col).eqNullSafe(F.col("__entry"))
+    batch.join(known, same, "left_anti").write.mode("append").format(fmt).save(staging_path)
+
+
 def replay_extract(
     source: DataFrame,
     staging_path: str,

@@ -311,3 +311,18 @@ def test_fact_keys_bind_by_name(spark):
     cal = date_dimension(spark, D(2016, 1, 1), D(2016, 12, 31))
     row = resolve_keys(orders, cdim, cust, pdim, prod, cal, as_of=False).first()
     assert (row["customer_sk"], row["product_sk"], row["reject_reason"]) == (7, 2, None)
+
+
+def test_append_entries_ignores_undated_numbers_and_takes_late_rows(spark, tmp_path):
+    # Made-up orders: number 900 has no entry time, number 4 is entered late.
+    def orders(*rows):
+        values = ", ".join(f"({n}, timestamp_ntz '{t}')" if t else f"({n}, null)" for n, t in rows)
+        return spark.sql(f"select * from values {values} as t(n, entered)")
+
+    path = str(tmp_path / "staged")
+    first = [(5, "2024-01-01 08:00:00"), (900, None)]
+    later = [(4, "2024-01-02 09:00:00"), (6, "2024-01-02 10:00:00")]
+    orders(*first).write.parquet(path)
+    for _ in range(2):
+        ex.append_entries(orders(*first, *later), path, ["n", "entered"], "n", "entered")
+        assert sorted(r.n for r in spark.read.parquet(path).collect()) == [4, 5, 6, 900]

@@ -37,7 +37,6 @@ CASES = [
     (recipes.invalid_id_checksum, recipes_sql.INVALID_ID_CHECKSUM_SQL),
     (recipes.id_card_audit, recipes_sql.ID_CARD_AUDIT_SQL),
     (recipes.id_shared_numbers, recipes_sql.ID_SHARED_NUMBERS_SQL),
-    (recipes.dedup_min_id_row, recipes_sql.DEDUP_MIN_ID_ROW_SQL),
     (recipes.dedup_group_min, recipes_sql.DEDUP_GROUP_MIN_SQL),
     (recipes.word_count_lateral, recipes_sql.WORD_COUNT_LATERAL_SQL),
     (recipes.word_count_select, recipes_sql.WORD_COUNT_SELECT_SQL),

@@ -9,6 +9,7 @@ from stargrain.operators.audit import integrity_violations
 from stargrain.operators.snapshots import copy_at, copy_times
 from stargrain.plans import warehouse as wh_jobs
 from stargrain.plans.sales import CUSTOMER, PRODUCT
+from stargrain.sources.files import read_table
 
 
 @pytest.fixture(scope="module")
@@ -22,13 +23,13 @@ def loaded(spark, odd_dir):
 
 
 def test_every_staged_order_is_loaded_or_rejected_once(loaded):
-    staged = loaded.read("staging/sales_order").select("order_number").distinct().count()
+    staged = loaded.read("staging/orders").select("order_number").distinct().count()
     facts = loaded.order_facts()
     in_window = facts.count()
     assert facts.select("order_number").distinct().count() == in_window
     window_end = loaded.window.current()[1]
     late = (
-        loaded.read("staging/sales_order")
+        loaded.read("staging/orders")
         .where(F.col("entry_date") >= F.lit(window_end).cast("timestamp_ntz"))
         .select("order_number").distinct()
         .join(facts.select("order_number"), "order_number", "left_anti")
@@ -37,6 +38,14 @@ def test_every_staged_order_is_loaded_or_rejected_once(loaded):
     assert in_window + late == staged
 
 
+def test_every_source_order_of_the_loaded_windows_is_a_fact_or_a_reject(loaded, spark, odd_dir):
+    window_end = F.lit(loaded.window.current()[1]).cast("timestamp_ntz")
+    entered = F.col("entry_date").isNull() | (F.col("entry_date") < window_end)
+    source = read_table(spark, odd_dir, "sales_order").where(entered & (F.col("order_number") > 0))
+    loaded_numbers = loaded.order_facts().select("order_number")
+    assert source.join(loaded_numbers, "order_number", "left_anti").count() == 0
+
+
 def test_keys_are_unique(loaded):
     od = loaded.order_dim()
     assert od.count() == od.select("order_sk").distinct().count()
