@@ -270,12 +270,10 @@ def find_near_copies(
 
     sets = found.where("size(items) > 0").select("class", "items")
     buckets = 4 * shuffle_partitions(spark)
-    packed = stored(
-        sets.mapInArrow(
-            partial(_prefixes, percent, buckets, ranks),
-            "bucket int, shingle binary, class binary, n binary",
-        ),
-        "prefixes",
+    # Packed anew for either use below, which takes less room than keeping it.
+    packed = sets.mapInArrow(
+        partial(_prefixes, percent, buckets, ranks),
+        "bucket int, shingle binary, class binary, n binary",
     )
     entry = "shingle long, class long, n long"
     rare = packed.where("bucket >= 0").repartition(buckets, "bucket").drop("bucket")
@@ -289,20 +287,28 @@ def find_near_copies(
     needed = 1 + _spare_column(F.ceil(F.col("n") * percent / 100))
     likely = entries.join(_bounded(ends.select("shingle")), "shingle", "left_semi")
     likely = likely.groupBy("class", "n").agg(F.count("*").alias("m")).where(F.col("m") >= needed)
-    wanted = stored(likely.select("class"), "wanted")
+    likely = stored(likely, "likely")
+    wanted = likely.select("class")
     members = entries.join(_bounded(wanted), "class").join(_bounded(ends), "shingle")
     members = stored(members, "members")
     sets = sets.join(_bounded(wanted), "class", "left_semi").dropDuplicates(["class"])
     sets = stored(sets, "sets")
 
-    both_ends = F.explode(F.array("first", "last")).alias("b")
-    tried = stored(
-        members.select(F.col("class").alias("a"), both_ends)
+    # The ends that a class meets often enough to be worth a comparison.
+    x_n, y_n = F.col("n"), F.col("other_n")
+    fits = (100 * x_n >= percent * y_n) & (100 * y_n >= percent * x_n)
+    sizes = likely.select(F.col("class").alias("b"), F.col("n").alias("other_n"))
+    tried = (
+        members.select(F.col("class").alias("a"), "n", F.explode(F.array("first", "last")).alias("b"))
         .where("a != b")
+        .groupBy("a", "b", "n")
+        .agg(F.count("*").alias("m"))
+        .where(4 * F.col("m") >= 1 + _spare_column(x_n))
+        .join(sizes, "b")
+        .where(fits)
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct(),
-        "tried",
     )
+    tried = stored(tried.distinct(), "tried")
     links = stored(_similar(tried, sets, percent), "links")
     roots = components(links, f"{folder}/first")
 
@@ -312,12 +318,15 @@ def find_near_copies(
     split = placed.groupBy("shingle").agg(F.min("root").alias("r"), F.max("root").alias("s"))
     placed = stored(placed.join(split.where("r < s").select("shingle"), "shingle"), "placed")
     x, y = (placed.select("shingle", *[F.col(c).alias(f"{p}_{c}") for c in ("class", "n", "root")]) for p in "xy")
-    fits = (100 * F.col("x_n") >= percent * F.col("y_n")) & (100 * F.col("y_n") >= percent * F.col("x_n"))
+    x_n, y_n = F.col("x_n"), F.col("y_n")
+    fits = (100 * x_n >= percent * y_n) & (100 * y_n >= percent * x_n)
     rest = (
         x.join(y, "shingle")
         .where((F.col("x_class") < F.col("y_class")) & (F.col("x_root") != F.col("y_root")) & fits)
-        .select(F.col("x_class").alias("a"), F.col("y_class").alias("b"))
-        .distinct()
+        .groupBy(F.col("x_class").alias("a"), F.col("y_class").alias("b"), F.least(x_n, y_n).alias("n"))
+        .agg(F.count("*").alias("m"))
+        .where(F.col("m") >= 1 + _spare_column(F.col("n")))
+        .select("a", "b")
         .join(tried, ["a", "b"], "left_anti")
     )
     more = stored(_similar(stored(rest, "rest"), sets, percent), "more")
