@@ -108,7 +108,7 @@ def _prefixes(
     values, ranks = common.value
     seen = np.zeros(_SLOTS + 1, bool)
     seen[values & _SLOTS] = True
-    for batch in batches:
+    for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
         items = batch.column("items")
         flat = items.flatten().to_numpy()
         sizes = np.diff(items.offsets.to_numpy())
