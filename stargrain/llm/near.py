@@ -16,11 +16,12 @@ components is lost while no group is expanded into all its pairs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -108,7 +109,7 @@ def _prefixes(
     values, ranks = common.value
     seen = np.zeros(_SLOTS + 1, bool)
     seen[values & _SLOTS] = True
-    for batch in (b.slice(at, 2000) for b in batches for at in range(0, b.num_rows, 2000)):
+    for batch in batches:
         items = batch.column("items")
         flat = items.flatten().to_numpy()
         sizes = np.diff(items.offsets.to_numpy())
@@ -169,6 +170,18 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+@contextmanager
+def _small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+    """Arrow batches of fewer rows, as a row with a whole set takes some KB."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = [np.frombuffer(b"".join(c.to_pylist()), np.int64) for c in batch.columns]
@@ -247,7 +260,8 @@ def find_near_copies(
     folder = new_work_dir(spark, "near")
 
     def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        with _small_batches(spark):
+            df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     rows = docs.select(
