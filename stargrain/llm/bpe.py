@@ -29,7 +29,7 @@ SPLIT = regex.compile(
 )
 INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 # Encoded chunks that a worker remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 REMEMBERED_LENGTH = 48
 
 

@@ -29,7 +29,7 @@ MASK_DELTA = 0xA282EAD8
 HEAD = struct.Struct("<BBq")
 # A reader holds one file at a time; files end after so many records.
 RECORDS_PER_FILE = 10_000
-REMEMBERED = 700_000
+REMEMBERED = 200_000
 
 
 def masked_checksum(data: bytes) -> int:
