@@ -5,9 +5,8 @@ these sequences: it starts with one state that loops on every byte, and each mer
 gadget. The gadget gives the arcs labelled a a new target, a copy of the old one without its arc
 b, and adds arcs labelled ab, to where b led, wherever a could be followed by b. All arcs of a
 label end in the same state, and the copies made for one label differ by one arc each, so they
-are stored as one table: which arc went missing with which merge. A word is encoded by walking
-its bytes: each position is reached by one arc from one earlier position. Decoding emits the
-byte labels of the arcs.
+are stored as one table: which arc went missing with which merge. A word is encoded by
+following the one path that spells it. Decoding emits the byte labels of the arcs.
 """
 
 from __future__ import annotations
@@ -29,8 +28,7 @@ SPLIT = regex.compile(
 )
 INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 # Encoded chunks that a worker remembers before it starts anew.
-REMEMBERED = 200_000
-REMEMBERED_LENGTH = 48
+REMEMBERED = 50_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -48,7 +46,6 @@ class MergeAutomaton:
         """``merges``: (left, right, merged) in order of priority."""
         self.labels, self.ids = labels, {label: token for token, label in labels.items()}
         self.longest = max(map(len, self.ids), default=1)
-        self.seen: dict[bytes, tuple[int, int]] = {b"": (-1, 0)}
         self.parts: dict[int, tuple[int, int]] = {}
         self.made: dict[int, int] = dict.fromkeys(labels, 0)  # token: number of its merge
         # label: arcs that the states behind it lost, with the number of the merge.
@@ -82,32 +79,24 @@ class MergeAutomaton:
                 last = parts[last][1]
 
     def encode_word(self, word: bytes) -> list[int]:
-        """The tokens of one word. Words share prefixes, so the last arc of each prefix and its
-        start are remembered, but for very long words."""
-        size = len(word)
-        if size <= REMEMBERED_LENGTH:
-            seen, prefix = self.seen, [word[:end] for end in range(size + 1)]
-        else:
-            seen, prefix = {0: (-1, 0)}, range(size + 1)
-        done = size
-        while prefix[done] not in seen:
-            done -= 1
-        ids, allows, longest = self.ids, self.allows, self.longest
-        for end in range(done + 1, size + 1):
-            for start in range(max(0, end - longest), end):
-                token = ids.get(word[start:end])
-                if token is not None:
-                    last = seen[prefix[start]][0]
-                    if last < 0 or allows(last, token):
-                        seen[prefix[end]] = token, start
-                        break
+        """The tokens of one word. Longer arcs are tried first. All ways to a position end in the
+        same arc, so a position that leads nowhere is closed for good."""
+        ids, allows, longest, size = self.ids, self.allows, self.longest, len(word)
+        out: list[int] = []
+        ends, closed = [0], set()
+        while (at := ends[-1]) < size:
+            for end in range(min(size, at + longest), at, -1):
+                token = ids.get(word[at:end])
+                if token is not None and end not in closed and (not out or allows(out[-1], token)):
+                    out.append(token)
+                    ends.append(end)
+                    break
             else:
-                raise ValueError(f"byte {word[end - 1]} is not in the vocabulary")
-        out = []
-        while size:
-            token, size = seen[prefix[size]]
-            out.append(token)
-        return out[::-1]
+                if not out:
+                    raise ValueError(f"the vocabulary lacks a byte of {word[:100]}")
+                closed.add(ends.pop())
+                out.pop()
+        return out
 
 
 class Codec(dict):
@@ -156,8 +145,6 @@ class Codec(dict):
             raise KeyError(piece)  # its white space may belong to a longer run
         if len(self) >= REMEMBERED:
             self.clear()
-        if len(self.automaton.seen) >= 2 * REMEMBERED:
-            self.automaton.seen = {b"": (-1, 0)}
         self[piece] = ids = self.chunk(" " + piece)
         return ids
 
