@@ -4,28 +4,19 @@ from stargrain.functions.compare import differs, any_differs
 from stargrain.functions.dates import (
     MAX_DATE,
     calendar_parts,
-    day_span,
-    epoch_seconds,
-    from_epoch_seconds,
     previous_day,
-    to_day,
 )
 from stargrain.functions.draws import uniform, uniform_int
-from stargrain.functions.text import length_and_prefix, normalize_code, split_words
+from stargrain.functions.text import normalize_code, split_words
 
 __all__ = [
     "MAX_DATE",
     "any_differs",
     "calendar_parts",
-    "day_span",
     "differs",
-    "epoch_seconds",
-    "from_epoch_seconds",
-    "length_and_prefix",
     "normalize_code",
     "previous_day",
     "split_words",
-    "to_day",
     "uniform",
     "uniform_int",
 ]

@@ -1,4 +1,4 @@
-"""Date helpers: run dates, calendar attributes, day spans and epoch conversion."""
+"""Date helpers: run dates, wall-clock literals and calendar attributes."""
 
 from __future__ import annotations
 
@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 MAX_DATE = dt.date(2200, 1, 1)
 
 
-def to_day(x: Column) -> Column:
-    """Timestamp to the calendar day it falls on."""
-    return F.to_date(x)
-
 
 def wall_clock(at: dt.datetime) -> Column:
     """A zone-less timestamp literal. Tables hold wall-clock times without zone; a plain
@@ -35,18 +31,3 @@ def calendar_parts(d: Column) -> list[Column]:
         F.quarter(d).cast("tinyint").alias("quarter"),
         F.year(d).cast("smallint").alias("year"),
     ]
-
-
-def day_span(start: Column, end: Column) -> Column:
-    """Inclusive number of days from start to end; zero or negative for a reversed range."""
-    return F.datediff(end, start) + F.lit(1)
-
-
-def epoch_seconds(ts: Column) -> Column:
-    """Wall-clock timestamp to seconds since 1970-01-01 00:00 (session zone UTC)."""
-    return F.unix_timestamp(ts)
-
-
-def from_epoch_seconds(secs: Column) -> Column:
-    """Seconds since the epoch to a zone-less timestamp."""
-    return F.timestamp_seconds(secs).cast("timestamp_ntz")

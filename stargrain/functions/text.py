@@ -14,10 +14,6 @@ def normalize_code(s: Column) -> Column:
     return F.trim(F.upper(s))
 
 
-def length_and_prefix(s: Column, n: int) -> tuple[Column, Column]:
-    """Character length and the first ``n`` characters (1-based substring)."""
-    return F.length(s), F.substring(s, 1, n)
-
 
 def split_words(s: Column, separator: str = " ") -> Column:
     """Split at every occurrence of a literal separator, keeping empty tokens.

@@ -16,11 +16,11 @@ from stargrain.functions.dates import calendar_parts
 
 
 def date_dimension(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
-    """(date_sk int, date0 date, month tinyint, month_name, quarter tinyint, year smallint)."""
+    """(date_sk int, calendar_date date, month tinyint, month_name, quarter tinyint, year smallint)."""
     days = max(0, (end - start).days + 1)
     d = F.date_add(F.lit(start), F.col("id").cast("int"))
     return spark.range(days).select(
         (F.col("id") + 1).cast("int").alias("date_sk"),
-        d.alias("date0"),
+        d.alias("calendar_date"),
         *calendar_parts(d),
     )

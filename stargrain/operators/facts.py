@@ -31,16 +31,15 @@ def latest_row_per_key(df: DataFrame, key: str, order_by: list[Column]) -> DataF
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
-def hot_keys(facts: DataFrame, key: str, partitions: int) -> list:
+def hot_keys(facts: DataFrame, key: str, partitions: int, total: int | None = None) -> list:
     """Keys holding more than 1 / (4 * partitions) of the rows.
 
     Fewer than 4 * partitions keys can pass that bar (their counts would otherwise exceed the
     total), so the list has a proven size bound whatever the data and is returned to the
-    driver as literals. Counted with map-side partial aggregation; the total is a scalar
-    subquery of the same job.
+    driver as literals. Counted with map-side partial aggregation; ``total`` is the number of
+    rows where the caller knows it.
     """
-    total = facts.select(F.count(F.lit(1))).scalar()
-    bar = total / F.lit(4.0 * max(1, partitions))
+    bar = (facts.count() if total is None else total) / (4.0 * max(1, partitions))
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count(F.lit(1)).alias("__rows")
     )
@@ -61,8 +60,9 @@ def _lookup(
     current row. A healthy dimension has at most one match either way.
 
     With ``hot`` (a bounded list of very frequent keys, see ``hot_keys``) the facts of those
-    keys are joined to a broadcast of their few dimension rows, and only the other facts go
-    through the partitioned join, so no task receives a hot key's facts as a whole.
+    keys and the ones without a key are joined to a broadcast of the hot keys' few dimension
+    rows, where they stand. Only the other facts go through the partitioned join, so no task
+    receives a hot key's facts, or all those without a key, as a whole.
     """
     nk, sk = spec.natural_key, spec.surrogate_key
     if day is None:
@@ -78,12 +78,14 @@ def _lookup(
             & (F.col("__eff") <= day)
             & (day < F.col("__exp"))
         )
-    if not hot:
+    if hot is None:
         return facts.join(rows, cond, "left").drop("__lk", "__eff", "__exp")
-    is_hot = F.col(fact_key).isin(hot)
-    hot_rows = rows.where(F.col("__lk").isin(hot))
-    out = facts.where(is_hot).join(F.broadcast(hot_rows), cond, "left").unionByName(
-        facts.where(~is_hot | F.col(fact_key).isNull()).join(rows, cond, "left")
+    stays = F.col(fact_key).isNull()
+    if hot:
+        stays = stays | F.col(fact_key).isin(hot)
+    hot_rows = rows.where(F.col("__lk").isin(hot) if hot else F.lit(False))
+    out = facts.where(stays).join(F.broadcast(hot_rows), cond, "left").unionByName(
+        facts.where(~stays).join(rows, cond, "left")
     )
     return out.drop("__lk", "__eff", "__exp")
 
@@ -100,7 +102,8 @@ def resolve_keys(
     split_hot_keys: bool = True,
 ) -> DataFrame:
     """Orders with customer_sk, product_sk and order_date_sk attached, plus ``reject_reason``
-    (NULL when every lookup succeeded, else the first failing one).
+    (NULL when every lookup succeeded, else the first failing one). The order day comes first, as
+    versions valid on a day can't be found without it.
 
     ``orders`` should be a table or staged file: with ``split_hot_keys`` it is read once more
     to find very frequent members and products, whose orders take a broadcast path."""
@@ -108,32 +111,23 @@ def resolve_keys(
     with_day = orders.withColumn("__day", day)
     lookup_day = F.col("__day") if as_of else None
     parts = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    hot_c = hot_keys(orders, customer.natural_key, parts) if split_hot_keys else None
-    hot_p = hot_keys(orders, product.natural_key, parts) if split_hot_keys else None
+    hot_c = hot_p = None
+    if split_hot_keys:
+        total = orders.count()
+        hot_c = hot_keys(orders, customer.natural_key, parts, total)
+        hot_p = hot_keys(orders, product.natural_key, parts, total)
     out = _lookup(with_day, customer_dim, customer, customer.natural_key, lookup_day, hot_c)
     out = _lookup(out, product_dim, product, product.natural_key, lookup_day, hot_p)
     calendar = F.broadcast(
-        date_dim.select(F.col("date0").alias("__day"), F.col("date_sk").alias("order_date_sk"))
+        date_dim.select(F.col("calendar_date").alias("__day"), F.col("date_sk").alias("order_date_sk"))
     )
     out = out.join(calendar, "__day", "left")
     reason = (
-        F.when(F.col(customer.natural_key).isNull(), F.lit("missing_customer"))
+        F.when(F.col("__day").isNull(), F.lit("missing_date"))
+        .when(F.col("order_date_sk").isNull(), F.lit("date_outside_calendar"))
+        .when(F.col(customer.natural_key).isNull(), F.lit("missing_customer"))
         .when(F.col(customer.surrogate_key).isNull(), F.lit("unknown_customer"))
         .when(F.col(product.natural_key).isNull(), F.lit("missing_product"))
         .when(F.col(product.surrogate_key).isNull(), F.lit("unknown_product"))
-        .when(F.col("__day").isNull(), F.lit("missing_date"))
-        .when(F.col("order_date_sk").isNull(), F.lit("date_outside_calendar"))
     )
     return out.withColumn(REJECT, reason).drop("__day")
-
-
-def fact_rows(resolved: DataFrame, measures: list[str]) -> DataFrame:
-    """The loadable rows as (order_sk, customer_sk, product_sk, order_date_sk, measures...)."""
-    return resolved.where(F.col(REJECT).isNull()).select(
-        "order_sk", "customer_sk", "product_sk", "order_date_sk", *measures
-    )
-
-
-def rejected_rows(resolved: DataFrame, columns: list[str]) -> DataFrame:
-    """The rows that failed a lookup, with the natural columns and the reason."""
-    return resolved.where(F.col(REJECT).isNotNull()).select(*columns, REJECT)

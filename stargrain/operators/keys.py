@@ -26,14 +26,6 @@ def max_key(df: DataFrame, key: str) -> int:
     return int(row["m"])
 
 
-def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row, as scalar subqueries (the
-    aggregate runs once; no join is planned)."""
-    out = df
-    for c in one_row.columns:
-        out = out.withColumn(c, one_row.select(c).limit(1).scalar())
-    return out
-
 
 def _sort_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]

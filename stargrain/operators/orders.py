@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargrain.functions.draws import uniform_int
+from stargrain.functions.dates import wall_clock
 from stargrain.operators.keys import assign_dense_keys
 
 _CUSTOMER_STREAM, _PRODUCT_STREAM, _TIME_STREAM, _AMOUNT_STREAM = 1, 2, 3, 4
@@ -48,13 +49,12 @@ def generate_orders(
     if n > 0 and (m == 0 or k == 0):
         raise ValueError("no customers or products to draw from")
     span = int((end - start).total_seconds())
-    start_secs = int(start.replace(tzinfo=dt.timezone.utc).timestamp())
     rid = F.col("id")
     draws = spark.range(n).select(
         rid.alias("__draw"),
         uniform_int(0, m, seed, rid, _CUSTOMER_STREAM).alias("__c"),
         uniform_int(0, k, seed, rid, _PRODUCT_STREAM).alias("__p"),
-        (F.lit(start_secs) + uniform_int(0, span, seed, rid, _TIME_STREAM)).alias("__t"),
+        uniform_int(0, span, seed, rid, _TIME_STREAM).cast("int").alias("__t"),
         uniform_int(1000, 9000, seed, rid, _AMOUNT_STREAM).alias("__amount"),
     )
     joined = draws.join(
@@ -64,7 +64,7 @@ def generate_orders(
         "__draw",
         customer_key,
         product_key,
-        F.timestamp_seconds(F.col("__t")).cast("timestamp_ntz").alias("order_date"),
+        F.timestamp_add("SECOND", F.col("__t"), wall_clock(start)).alias("order_date"),
         F.col("__amount").cast("decimal(10,2)").alias("order_amount"),
     )
     numbered = assign_dense_keys(orders, ["order_date", "__draw"], "order_number")

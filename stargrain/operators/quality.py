@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 from stargrain.functions import idcard as idc
 
 
-def with_normalised_id(df: DataFrame, column: str, out: str | None = None) -> DataFrame:
-    """Replace (or add as ``out``) the ID column by its normalised form."""
-    return df.withColumn(out or column, idc.normalise(F.col(column)))
-
 
 def invalid_id_format(df: DataFrame, column: str, row_id: str) -> DataFrame:
     """Rows whose normalised value has the wrong length or an unknown province prefix.
@@ -82,8 +78,8 @@ def key_audit(
 
     Returns (check, key, n_rows): 'null_key' (a NULL in the primary key), 'duplicate_key'
     (a key on more than one row) and, per foreign key name, 'orphan:<name>' (a non-NULL
-    reference with no parent row). Orphans are found with an anti join, never a broadcast of
-    the parent unless the planner measures it small.
+    reference with no parent row). References are counted by key before the anti join that
+    finds the orphans, so a very frequent key is one row there.
     """
     pk = [F.col(c) for c in primary_key]
     key_struct = F.to_json(F.struct(*pk))
@@ -111,9 +107,9 @@ def key_audit(
             *[F.col(p).alias(c) for p, c in zip(parent_cols, child_cols)]
         ).distinct()
         orphans = (
-            refs.join(parents, child_cols, "left_anti")
-            .groupBy(*child_cols)
+            refs.groupBy(*child_cols)
             .agg(F.count(F.lit(1)).alias("n_rows"))
+            .join(parents, child_cols, "left_anti")
             .select(
                 F.lit(f"orphan:{name}").alias("check"),
                 F.to_json(F.struct(*[F.col(c) for c in child_cols])).alias("key"),

@@ -1,4 +1,4 @@
-"""The sales-order star: table layouts and dimension settings.
+"""The sales star: table layouts and dimension settings.
 
 Nothing in ``stargrain.operators`` is tied to these names; this module is one configuration.
 """
@@ -81,12 +81,12 @@ STAGED_PRODUCT = StructType([
 ])
 
 STAGED_ORDER = StructType([
-    _f("order_number", LongType(), "order number"),
-    _f("customer_number", LongType(), "customer number"),
-    _f("product_code", LongType(), "product code"),
-    _f("order_date", TimestampNTZType(), "order date"),
-    _f("entry_date", TimestampNTZType(), "entry date"),
-    _f("order_amount", DecimalType(10, 2), "order amount"),
+    _f("order_number", LongType(), "number the source gave the order; a later extract may repeat it"),
+    _f("customer_number", LongType(), "member who placed the order"),
+    _f("product_code", LongType(), "product ordered"),
+    _f("order_date", TimestampNTZType(), "when the order was placed"),
+    _f("entry_date", TimestampNTZType(), "when the order was entered in the source"),
+    _f("order_amount", DecimalType(10, 2), "value of the whole order"),
 ])
 
 LOAD_WINDOW = StructType([
@@ -103,8 +103,8 @@ _HISTORY = [
 ]
 
 DATE_DIM = StructType([
-    _f("date_sk", IntegerType(), "surrogate key"),
-    _f("date0", DateType(), "date, yyyy-mm-dd"),
+    _f("date_sk", IntegerType(), "number of the row in its dimension, from 1"),
+    _f("calendar_date", DateType(), "calendar day"),
     _f("month", ByteType()),
     _f("month_name", StringType()),
     _f("quarter", ByteType()),
@@ -112,20 +112,20 @@ DATE_DIM = StructType([
 ])
 
 CUSTOMER_DIM = StructType(
-    [_f("customer_sk", LongType(), "surrogate key")]
+    [_f("customer_sk", LongType(), "number of the row in its dimension, from 1")]
     + list(STAGED_CUSTOMER.fields)
     + _HISTORY
 )
 
 PRODUCT_DIM = StructType(
-    [_f("product_sk", LongType(), "surrogate key")] + list(STAGED_PRODUCT.fields) + _HISTORY
+    [_f("product_sk", LongType(), "number of the row in its dimension, from 1")] + list(STAGED_PRODUCT.fields) + _HISTORY
 )
 
 ORDER_DIM = StructType(
-    [_f("order_sk", LongType(), "surrogate key"), _f("order_number", LongType())] + _HISTORY
+    [_f("order_sk", LongType(), "number of the row in its dimension, from 1"), _f("order_number", LongType())] + _HISTORY
 )
 
-SALES_ORDER_FACT = StructType([
+ORDER_FACT = StructType([
     _f("order_sk", LongType()),
     _f("customer_sk", LongType()),
     _f("product_sk", LongType()),
@@ -136,16 +136,16 @@ SALES_ORDER_FACT = StructType([
 STAGING_TABLES = {
     "customer": (STAGED_CUSTOMER, {"comment": "latest full copy of the source customers"}),
     "product": (STAGED_PRODUCT, {"comment": "latest full copy of the source products"}),
-    "sales_order": (STAGED_ORDER, {"comment": "orders appended above the key mark"}),
+    "orders": (STAGED_ORDER, {"comment": "orders appended above the key mark"}),
     "cdc_time": (LOAD_WINDOW, {"comment": "load window of the incremental fact load"}),
 }
 
 WAREHOUSE_TABLES = {
-    "date_dim": (DATE_DIM, {"format": "csv", "delimiter": ",", "comment": "date dimension"}),
+    "date_dim": (DATE_DIM, {"format": "csv", "delimiter": ",", "comment": "one row per day that orders may have"}),
     "customer_dim": (CUSTOMER_DIM, {"format": "orc", "bucket_by": "customer_sk", "buckets": 8}),
     "product_dim": (PRODUCT_DIM, {"format": "orc", "bucket_by": "product_sk", "buckets": 8}),
     "order_dim": (ORDER_DIM, {"format": "orc", "bucket_by": "order_sk", "buckets": 8}),
-    "sales_order_fact": (
-        SALES_ORDER_FACT, {"format": "orc", "bucket_by": "order_sk", "buckets": 8}
+    "order_fact": (
+        ORDER_FACT, {"format": "orc", "bucket_by": "order_sk", "buckets": 8}
     ),
 }

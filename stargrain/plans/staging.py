@@ -80,7 +80,7 @@ def create_warehouse_layers(spark: SparkSession, folder: str) -> DataFrame:
     first_p = pext.agg(F.min("extracted_at")).first()[0]
     append_rows(copy_at(cext, first_c), "rds.customer")
     append_rows(copy_at(pext, first_p), "rds.product")
-    append_rows(read_table(spark, folder, "sales_order"), "rds.sales_order")
+    append_rows(read_table(spark, folder, "sales_order"), "rds.orders")
     rows = []
     for name in staging + warehouse:
         rows.append(

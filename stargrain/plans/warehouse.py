@@ -1,6 +1,7 @@
-"""The sales-order warehouse: first load, daily load and the star report.
+"""The sales warehouse: first load, daily load and the star report.
 
-Layout under a warehouse folder (every path is derived from the folder the caller gives):
+Each first load starts a new folder below the warehouse's own and becomes current when it is
+complete, so it can be repeated at any time, also after a failure. Layout of such a folder:
 
 - ``staging/customer``, ``staging/product``: the latest full copies; each run stages a new
   version and the previous one is no longer current.
@@ -10,15 +11,14 @@ Layout under a warehouse folder (every path is derived from the folder the calle
 - ``dw/date_dim``: the calendar as headerless comma-separated text.
 - ``dw/order_facts``: every loaded order with its surrogate keys, partitioned by ``loaded``;
   ``loaded = false`` rows carry the reason a lookup failed, so facts plus rejects equal the
-  orders. ``sales_order_fact`` is the ``loaded = true`` partition. ``load_label`` names the
+  orders. ``loaded_facts`` is the ``loaded = true`` partition. ``load_label`` names the
   load that wrote the row ("initial", or the run time of a daily load).
 - ``control/load_window``: the (last_load, current_load) control row.
 
 Restart rules: the order key mark is read from staging, orders and facts are anti-joined
 against what is already loaded before appending, dimensions are published as new versions,
-and the load window closes last. Rerunning a failed run therefore converges. The first load
-expects a new, empty warehouse folder (repeating it means starting a new folder); nothing a
-run wrote earlier is deleted.
+and the load window closes last. Rerunning a failed run therefore converges. Nothing a run
+wrote earlier is deleted.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ from pyspark.sql.utils import AnalysisException
 
 from stargrain.operators.calendar import date_dimension
 from stargrain.operators.dimensions import (
-    current_rows,
     dimension_table,
     publish_initial,
     publish_run,
@@ -51,7 +50,7 @@ from stargrain.plans.sales import (
     STAGED_ORDER,
 )
 from stargrain.session import new_work_dir
-from stargrain.sources.extracts import append_entries, entered_by, replay_extract
+from stargrain.sources.extracts import append_entries, entered_by
 from stargrain.sources.files import read_table
 from stargrain.sources.load_window import LoadWindow
 from stargrain.sources.tables import VersionedTable, delimited_table, read_delimited
@@ -72,14 +71,31 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.customer_dim = dimension_table(spark, f"{self.root}/dw/customer_dim", CUSTOMER)
-        self.product_dim = dimension_table(spark, f"{self.root}/dw/product_dim", PRODUCT)
-        self.window = LoadWindow(spark, f"{self.root}/control/load_window")
-        self.staged_customer = VersionedTable(spark, f"{self.root}/staging/customer")
-        self.staged_product = VersionedTable(spark, f"{self.root}/staging/product")
+        self.first_loads = VersionedTable(spark, f"{self.root}/first_loads")
+        current = self.first_loads.read()
+        if current is None:
+            self.start_over()
+        else:
+            self._use(current.first()["folder"])
+
+    def _use(self, folder: str) -> None:
+        self.folder = folder
+        self.customer_dim = dimension_table(self.spark, self.path("dw/customer_dim"), CUSTOMER)
+        self.product_dim = dimension_table(self.spark, self.path("dw/product_dim"), PRODUCT)
+        self.window = LoadWindow(self.spark, self.path("control/load_window"))
+        self.staged_customer = VersionedTable(self.spark, self.path("staging/customer"))
+        self.staged_product = VersionedTable(self.spark, self.path("staging/product"))
+
+    def start_over(self) -> None:
+        """Use a new folder, which other sessions see once ``make_current`` has run."""
+        self._use(f"{self.root}/{uuid.uuid4().hex[:12]}")
+
+    def make_current(self, label: str) -> None:
+        row = self.spark.createDataFrame([(self.folder,)], "folder string")
+        self.first_loads.publish(row.coalesce(1), label)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+        return f"{self.folder}/{name}"
 
     def read(self, name: str) -> DataFrame | None:
         try:
@@ -107,7 +123,7 @@ class Warehouse:
     def order_facts(self) -> DataFrame | None:
         return self.read("dw/order_facts")
 
-    def sales_order_fact(self) -> DataFrame:
+    def loaded_facts(self) -> DataFrame:
         return self.order_facts().where(F.col("loaded").cast("boolean")).select(
             "order_sk", "customer_sk", "product_sk", "order_date_sk", *FACT_MEASURES
         )
@@ -168,6 +184,8 @@ def _write_facts(
         F.lit(load_label).alias("load_label"),
         F.col(REJECT).isNull().alias("loaded"),
     )
+    # Files that hold a range of keys each let the next runs skip most of them.
+    out = out.repartitionByRange("loaded", "order_sk")
     out.write.mode(mode).partitionBy("loaded").parquet(wh.path("dw/order_facts"))
 
 
@@ -178,10 +196,15 @@ def initial_load(
     orders_source: DataFrame,
     load_time: dt.datetime,
     effective_date: dt.date = INITIAL_EFFECTIVE_DATE,
+    calendar: tuple[dt.date, dt.date] = (CALENDAR_START, CALENDAR_END),
 ) -> None:
     """Repeatable first load: stage full copies and all orders, build the calendar, version 1
-    of every dimension member, the order dimension and the facts; initialise the window."""
+    of every dimension member, the order dimension and the facts; initialise the window.
+
+    ``calendar`` has the first and last order day that the facts take. Orders without a number
+    are not staged, as nothing could refer to them."""
     spark = wh.spark
+    wh.start_over()
     label = load_time.isoformat()
 
     def dimensions():
@@ -197,20 +220,14 @@ def initial_load(
         )
 
     def orders():
-        replay_extract(
-            entered_by(orders_source, "entry_date", load_time),
-            wh.path("staging/orders"), ORDER_COLUMNS, "order_number", 0,
-        )
-        delimited_table(
-            date_dimension(spark, CALENDAR_START, CALENDAR_END), wh.path("dw/date_dim"),
-            DATE_DIM,
-        )
+        entered_by(orders_source, "entry_date", load_time).select(*ORDER_COLUMNS).where(
+            "order_number is not null"
+        ).write.parquet(wh.path("staging/orders"))
+        delimited_table(date_dimension(spark, *calendar), wh.path("dw/date_dim"), DATE_DIM)
         # Latest row per order, written once, then numbered from the file: the order table is
         # the largest input and the numbering reads its input twice.
         latest = wh.stage(_latest_orders(wh.read("staging/orders")), "work/orders_latest")
-        keyed = wh.stage(
-            assign_dense_keys(latest, ["order_number"], "order_sk"), "work/orders_keyed"
-        )
+        keyed = assign_dense_keys(latest, ["order_number"], "order_sk")
         _order_dim_rows(keyed, effective_date).write.parquet(wh.path("dw/order_dim"))
         return keyed
 
@@ -219,6 +236,7 @@ def initial_load(
     _write_facts(wh, keyed_orders, cdim, pdim, as_of=False, mode="errorifexists",
                  load_label="initial")
     wh.window.init(load_time.date())
+    wh.make_current(label)
 
 
 def daily_load(
@@ -360,15 +378,19 @@ def incremental_fact_window(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_report(facts: DataFrame, date_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
-    """Order count and amount by year, quarter and product category."""
+    """Order count and amount by year, quarter and product category. Facts are summed by day and
+    product before the joins, so that a product with very many orders is a few rows there."""
+    daily = facts.groupBy("order_date_sk", "product_sk").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("order_amount").alias("day_amount")
+    )
     return (
-        facts.join(F.broadcast(date_dim.select(
+        daily.join(F.broadcast(date_dim.select(
             F.col("date_sk").alias("order_date_sk"), "year", "quarter")), "order_date_sk")
         .join(product_dim.select("product_sk", "product_category"), "product_sk")
         .groupBy("year", "quarter", "product_category")
         .agg(
-            F.count(F.lit(1)).cast("bigint").alias("orders"),
-            F.sum("order_amount").alias("amount"),
+            F.sum("n").alias("orders"),
+            F.sum("day_amount").cast("decimal(20,2)").alias("amount"),
         )
     )
 
@@ -376,7 +398,7 @@ def sales_report(facts: DataFrame, date_dim: DataFrame, product_dim: DataFrame)
 def sales_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """First load of the star, then orders and amount by year, quarter and category."""
     wh = build_initial_warehouse(spark, folder, "sales_by_quarter")
-    return sales_report(wh.sales_order_fact(), wh.date_dim(), wh.product_dim.read())
+    return sales_report(wh.loaded_facts(), wh.date_dim(), wh.product_dim.read())
 
 
 def warehouse_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,7 +407,7 @@ def warehouse_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
     wh = build_initial_warehouse(spark, folder, "warehouse_daily_replay")
     for t in copy_times(cext)[1:]:
         daily_load(wh, copy_at(cext, t), copy_at(pext, _copy_not_after(pext, t)), orders, t)
-    return sales_report(wh.sales_order_fact(), wh.date_dim(), wh.product_dim.read())
+    return sales_report(wh.loaded_facts(), wh.date_dim(), wh.product_dim.read())
 
 
 def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -406,9 +428,3 @@ def order_calendar(spark: SparkSession, folder: str) -> DataFrame:
     if bounds[0] is None:
         return date_dimension(spark, CALENDAR_START, CALENDAR_START - dt.timedelta(days=1))
     return date_dimension(spark, bounds[0], bounds[1])
-
-
-def current_sales_dimensions(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    return current_rows(wh.customer_dim.read(), CUSTOMER), current_rows(
-        wh.product_dim.read(), PRODUCT
-    )

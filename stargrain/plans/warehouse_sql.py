@@ -57,13 +57,13 @@ FROM f GROUP BY 1, 2, 3"""
 # The first load's inputs (the CTEs of the report above), then every order it rejects.
 FACT_REJECTS_SQL = SALES_BY_QUARTER_SQL.split(",\nf AS (")[0] + """
 SELECT o.order_number, o.customer_number, o.product_code, o.order_date, o.order_amount,
-  CASE WHEN o.customer_number IS NULL THEN 'missing_customer'
+  CASE WHEN o.order_date IS NULL THEN 'missing_date'
+       WHEN CAST(o.order_date AS DATE) NOT BETWEEN DATE '2015-01-01' AND DATE '2035-12-31'
+         THEN 'date_outside_calendar'
+       WHEN o.customer_number IS NULL THEN 'missing_customer'
        WHEN c.customer_number IS NULL THEN 'unknown_customer'
        WHEN o.product_code IS NULL THEN 'missing_product'
        WHEN p.product_code IS NULL THEN 'unknown_product'
-       WHEN o.order_date IS NULL THEN 'missing_date'
-       WHEN CAST(o.order_date AS DATE) NOT BETWEEN DATE '2015-01-01' AND DATE '2035-12-31'
-         THEN 'date_outside_calendar'
   END AS reject_reason
 FROM o
 LEFT JOIN c ON c.customer_number = o.customer_number
@@ -74,10 +74,10 @@ WHERE c.customer_number IS NULL OR p.product_code IS NULL OR o.order_date IS NUL
 ORDER_CALENDAR_SQL = """
 WITH b AS (SELECT min(CAST(entry_date AS DATE)) AS lo, max(CAST(entry_date AS DATE)) AS hi
            FROM sales_order),
-d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date0 FROM b)
-SELECT CAST(date_diff('day', (SELECT lo FROM b), date0) + 1 AS INTEGER) AS date_sk, date0,
-       CAST(month(date0) AS TINYINT) AS month, strftime(date0, '%B') AS month_name,
-       CAST(quarter(date0) AS TINYINT) AS quarter, CAST(year(date0) AS SMALLINT) AS year
+d AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS calendar_date FROM b)
+SELECT CAST(date_diff('day', (SELECT lo FROM b), calendar_date) + 1 AS INTEGER) AS date_sk, calendar_date,
+       CAST(month(calendar_date) AS TINYINT) AS month, strftime(calendar_date, '%B') AS month_name,
+       CAST(quarter(calendar_date) AS TINYINT) AS quarter, CAST(year(calendar_date) AS SMALLINT) AS year
 FROM d"""
 
 ORDERS_ENTERED_BETWEEN_SQL = """

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,24 +30,25 @@ def create_layer(
     tables: dict[str, tuple[StructType, dict]],
     replace: bool = True,
 ) -> list[str]:
-    """Create a database with typed, commented tables; with ``replace`` every table already
-    in the database is dropped first, so the layer starts empty.
+    """Create a database with typed, commented tables; with ``replace`` every table and
+    view already in the database is dropped first, so the layer starts empty.
 
     ``tables`` maps a table name to (schema, options) where options may hold ``format``
     (default parquet), ``bucket_by`` (column), ``buckets`` (int), ``comment`` and
     ``delimiter`` (for text tables). Column comments come from the schema metadata. Tables
-    are external, stored under ``location``: dropping one removes its catalogue entry and
+    are external, each in a new folder under ``location``: dropping one removes its catalogue entry and
     leaves earlier files in place. Returns the qualified table names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     if replace:
         for t in spark.catalog.listTables(database):
             if not t.isTemporary:
-                spark.sql(f"DROP TABLE IF EXISTS {database}.{t.name}")
-    names = []
+                kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
+                spark.sql(f"DROP {kind} IF EXISTS {database}.{t.name}")
+    names, folder = [], f"{location}/{uuid.uuid4().hex[:12]}"
     for name, (schema, opts) in tables.items():
         qualified = f"{database}.{name}"
-        spark.sql(_create_table_sql(qualified, schema, opts, f"{location}/{name}"))
+        spark.sql(_create_table_sql(qualified, schema, opts, f"{folder}/{name}"))
         names.append(qualified)
     return names
 
@@ -117,15 +118,13 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.select(*target_cols).write.mode("append").insertInto(table)
 
 
-def overwrite_table(df: DataFrame, table: str) -> None:
-    """Replace the rows of a catalogue table (not one the plan reads: see VersionedTable)."""
-    target_cols = df.sparkSession.table(table).columns
-    df.select(*target_cols).write.mode("overwrite").insertInto(table, overwrite=True)
-
 
-def truncate_reload(spark: SparkSession, table: str, df: DataFrame | None = None) -> None:
-    """Empty a table keeping its schema, then optionally load ``df`` into it."""
-    spark.sql(f"TRUNCATE TABLE {table}")
+def truncate_reload(
+    spark: SparkSession, table: str, path: str, df: DataFrame | None = None
+) -> None:
+    """Empty an external table keeping its schema, then optionally load ``df`` into it. The
+    table moves to a new folder below ``path``; its earlier files stay where they are."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path.rstrip('/')}/{uuid.uuid4().hex[:12]}'")
     if df is not None:
         append_rows(df, table)
 
@@ -139,10 +138,6 @@ def create_table_as(df: DataFrame, table: str, path: str, schema_only: bool = Fa
     return df.sparkSession.table(table)
 
 
-def literal_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
-    """A small inline table (seed rows, control rows)."""
-    return spark.createDataFrame(list(rows), schema)
-
 
 def update_where_in(
     df: DataFrame, keys: DataFrame, on: Sequence[str], assignments: dict[str, object]
@@ -203,10 +198,18 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.bucket_by = bucket_by
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        self._buckets = buckets
         self.control = f"{self.root}/_published"
         self._last: dict | None = None
 
+    @property
+    def buckets(self) -> int:
+        """Buckets of the next version: as given, else those of the latest version, so that a
+        session with other settings doesn't shuffle the whole table."""
+        last = None if self._buckets else self.latest()
+        stored = last and last["buckets"]
+        return self._buckets or stored or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
     def versions(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.control)

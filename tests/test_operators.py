@@ -17,9 +17,12 @@ from stargrain.sources import extracts as ex
 from stargrain.sources.load_window import LoadWindow
 from stargrain.sources.tables import (
     VersionedTable,
+    append_rows,
     bucketed_table,
+    create_layer,
     create_table_as,
     delimited_table,
+    truncate_reload,
     update_where_in,
 )
 from stargrain.streaming.append import checkpointed_append
@@ -119,6 +122,31 @@ def test_create_table_as_schema_only(spark, work):
     assert empty.count() == 0 and empty.columns == ["k", "v"]
 
 
+def test_layer_starts_empty_and_tables_can_be_emptied(spark, work):
+    schema = spark.createDataFrame([], "k long, v string").schema
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], schema)
+    for _ in range(2):
+        assert create_layer(spark, "test_layer", work, {"t": (schema, {})}) == ["test_layer.t"]
+        assert spark.table("test_layer.t").count() == 0
+        append_rows(rows, "test_layer.t")
+        spark.sql("CREATE VIEW test_layer.few AS SELECT k FROM test_layer.t WHERE k = 1")
+    truncate_reload(spark, "test_layer.t", work)
+    assert spark.table("test_layer.t").count() == 0
+    truncate_reload(spark, "test_layer.t", work, rows.where("k = 2"))
+    assert [tuple(r) for r in spark.table("test_layer.t").collect()] == [(2, "b")]
+    assert spark.table("test_layer.t").schema == schema
+
+
+def test_session_setting_does_not_change_stored_buckets(spark, work):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    VersionedTable(spark, f"{work}/b", bucket_by="a").publish(spark.range(9).toDF("a"), "one")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        assert VersionedTable(spark, f"{work}/b", bucket_by="a").buckets == int(before)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_update_where_in(spark):
     df = spark.createDataFrame([(1, "x"), (2, "y"), (3, "z")], "k int, v string")
     keys = spark.createDataFrame([(2,), (2,), (3,)], "k int")
@@ -326,3 +354,57 @@ def test_append_entries_ignores_undated_numbers_and_takes_late_rows(spark, tmp_p
     for _ in range(2):
         ex.append_entries(orders(*first, *later), path, ["n", "entered"], "n", "entered")
         assert sorted(r.n for r in spark.read.parquet(path).collect()) == [4, 5, 6, 900]
+
+
+def test_orders_without_a_usable_day_or_member(spark):
+    """The order day is judged first, and orders without a member stay out of the partitioned join."""
+    from stargrain.operators.facts import resolve_keys
+    from stargrain.plans.sales import CUSTOMER, PRODUCT
+
+    span = "date'2022-01-01' AS effective_date, date'2200-01-01' AS expiry_date"
+    cdim = spark.sql(f"SELECT id AS customer_sk, id AS customer_number, {span} FROM range(1, 90)")
+    pdim = spark.sql(f"SELECT id AS product_sk, id AS product_code, {span} FROM range(1, 90)")
+    cases = [
+        (1, 1, 1, None, "missing_date"),
+        (2, 1, 1, T(1970, 1, 1), "date_outside_calendar"),
+        (3, None, 1, T(2024, 5, 1), "missing_customer"),
+        (4, 99, 1, T(2024, 5, 1), "unknown_customer"),
+        (5, 1, None, T(2024, 5, 1), "missing_product"),
+        (6, 2, 3, T(2024, 5, 1), None),
+    ]
+    orders = spark.createDataFrame(
+        [c[:4] for c in cases],
+        "order_sk long, customer_number long, product_code long, order_date timestamp_ntz",
+    )
+    cal = date_dimension(spark, D(2024, 1, 1), D(2024, 12, 31))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = resolve_keys(orders, cdim, CUSTOMER, pdim, PRODUCT, cal, as_of=True)
+        assert {r.order_sk: r.reject_reason for r in got.collect()} == {c[0]: c[4] for c in cases}
+        plan = got._jdf.queryExecution().optimizedPlan().toString()
+        assert "isnotnull(customer_number" in plan and "isnotnull(product_code" in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_audit_finds_broken_history(spark):
+    from stargrain.operators.audit import integrity_violations
+    from stargrain.plans.sales import PRODUCT
+
+    # Made-up history: member 1 is sound, the others are broken in one way or more.
+    end = D(2200, 1, 1)
+    rows = [
+        (1, 1, 1, D(2022, 1, 1), D(2023, 1, 1)), (2, 1, 2, D(2023, 1, 1), end),
+        (3, 2, 1, D(2022, 1, 1), end), (4, 2, 2, D(2023, 1, 1), end),
+        (5, 3, 1, D(2023, 1, 1), D(2022, 1, 1)),
+        (6, 4, 2, D(2022, 1, 1), end),
+        (7, 5, 1, D(2022, 1, 1), end), (7, 6, 1, D(2022, 1, 1), end),
+    ]
+    dim = spark.createDataFrame(
+        rows, "product_sk long, product_code long, version int, effective_date date, expiry_date date"
+    )
+    assert sorted(map(tuple, integrity_violations(dim, PRODUCT).collect())) == [
+        (2, "many_current", 2), (2, "overlap", 2), (3, "reversed", 1), (4, "version_gap", 1),
+        (5, "key_repeat", 1), (6, "key_repeat", 1),
+    ]

@@ -108,3 +108,22 @@ def test_incremental_fact_window_covers_the_window(spark, sf_small):
     for r in rows:
         assert first_copy < r["entry_date"] < dt.datetime(2024, 6, 25)
     assert facts.count() == facts.select("order_sk").distinct().count()
+
+
+def test_first_load_can_be_repeated_after_a_failure(spark, sf_small):
+    cext, pext, orders = wh_jobs._sources(spark, sf_small)
+    first = copy_times(cext)[0]
+    wh = wh_jobs.build_initial_warehouse(spark, sf_small, "test-repeat")
+
+    def facts():
+        reopened = wh_jobs.Warehouse(spark, wh.root)
+        return sorted(map(tuple, reopened.loaded_facts().collect()), key=str)
+
+    before = facts()
+    copies = copy_at(cext, first), copy_at(pext, first)
+    with pytest.raises(Exception, match="made up"):
+        broken = orders.withColumn("order_amount", F.raise_error(F.lit("made up")).cast("decimal(10,2)"))
+        wh_jobs.initial_load(wh, *copies, broken, first)
+    assert before and facts() == before
+    wh_jobs.initial_load(wh, *copies, orders, first)
+    assert facts() == before
