@@ -15,7 +15,7 @@ import hashlib
 import json
 from array import array
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,10 @@ SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")
-# Encoded chunks that a worker remembers before it starts anew.
-REMEMBERED = 50_000
+# Encoded chunks, and pairs of neighbouring tokens, that a worker remembers before it starts anew.
+REMEMBERED = 150_000
+# Leading bytes by which tokens are looked up.
+STEM = 4
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -45,7 +47,18 @@ class MergeAutomaton:
     def __init__(self, labels: dict[int, bytes], merges: list[tuple[int, int, int]]):
         """``merges``: (left, right, merged) in order of priority."""
         self.labels, self.ids = labels, {label: token for token, label in labels.items()}
-        self.longest = max(map(len, self.ids), default=1)
+        # Leading bytes: lengths of the tokens that start so, the longest first.
+        stems: dict[bytes, set[int]] = {}
+        for label in self.ids:
+            if len(label) >= STEM:
+                stems.setdefault(label[:STEM], set()).add(len(label))
+        short = tuple(range(STEM - 1, 0, -1))
+        shared = {s: s for s in (tuple(sorted(n, reverse=True)) + short for n in stems.values())}
+        self.lengths = {
+            stem: shared[tuple(sorted(n, reverse=True)) + short] for stem, n in stems.items()
+        }
+        self.short = short
+        self.allowed: dict[int, bool] = {}
         self.parts: dict[int, tuple[int, int]] = {}
         self.made: dict[int, int] = dict.fromkeys(labels, 0)  # token: number of its merge
         # label: arcs that the states behind it lost, with the number of the merge.
@@ -81,21 +94,38 @@ class MergeAutomaton:
     def encode_word(self, word: bytes) -> list[int]:
         """The tokens of one word. Longer arcs are tried first. All ways to a position end in the
         same arc, so a position that leads nowhere is closed for good."""
-        ids, allows, longest, size = self.ids, self.allows, self.longest, len(word)
+        ids, lengths, short, allowed, size = (
+            self.ids, self.lengths, self.short, self.allowed, len(word)
+        )
+        if (token := ids.get(word)) is not None:
+            return [token]
+        if len(allowed) > REMEMBERED:
+            allowed.clear()
         out: list[int] = []
-        ends, closed = [0], set()
-        while (at := ends[-1]) < size:
-            for end in range(min(size, at + longest), at, -1):
+        ends, closed, at = [0], set(), 0
+        while at < size:
+            for length in lengths.get(word[at : at + STEM], short):
+                end = at + length
+                if end > size or end in closed:
+                    continue
                 token = ids.get(word[at:end])
-                if token is not None and end not in closed and (not out or allows(out[-1], token)):
-                    out.append(token)
-                    ends.append(end)
-                    break
+                if token is None:
+                    continue
+                if out:
+                    pair = out[-1] << 32 | token
+                    if (fits := allowed.get(pair)) is None:
+                        fits = allowed[pair] = self.allows(out[-1], token)
+                    if not fits:
+                        continue
+                out.append(token)
+                ends.append(end)
+                break
             else:
                 if not out:
                     raise ValueError(f"the vocabulary lacks a byte of {word[:100]}")
                 closed.add(ends.pop())
                 out.pop()
+            at = ends[-1]
         return out
 
 
@@ -165,10 +195,16 @@ class Codec(dict):
         return b"".join(map(self.labels.__getitem__, tokens)).decode("utf-8", "replace")
 
 
+@lru_cache(1)
+def _codec(spec: str) -> Codec:
+    """The codec of a worker process, which outlives a task."""
+    return Codec(spec)
+
+
 def _mapped(
     spec: str, text_col: str, columns: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    codec = Codec(spec)
+    codec = _codec(spec)
     for batch in batches:
         # A few hundred texts at a time keep the ids of one step small.
         for at in range(0, batch.num_rows, 500):
