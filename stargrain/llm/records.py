@@ -15,7 +15,8 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -71,19 +72,26 @@ def unpack(payload: bytes) -> tuple[int | None, np.ndarray]:
     return None if missing else doc_id, np.frombuffer(payload, f"<u{width}", offset=HEAD.size)
 
 
-def _framed(
-    spec: str, end_id: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Encodes texts and frames them. No token crosses white space, so a worker asks the
-    tokenizer only for words it hasn't seen and joins their ids."""
+@lru_cache(1)
+def _tokenizer(spec: str, end_id: int) -> tuple[Any, int, dict[bytes, bytes]]:
+    """The tokenizer of a worker process, the width of its ids in bytes and the words it has
+    seen; they outlive a task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(spec)
     width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+    return tokenizer, width, {}
+
+
+def _framed(
+    spec: str, end_id: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Encodes texts and frames them. No token crosses white space, so a worker asks the
+    tokenizer only for words it hasn't seen and joins their ids."""
+    tokenizer, width, known = _tokenizer(spec, end_id)
     kind, end = f"<u{width}", end_id.to_bytes(width, "little")
     lowers = '"Lowercase"' in spec  # then A-Z may be lower-cased before words are looked up
-    known: dict[bytes, bytes] = {}
     for batch in batches:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
