@@ -171,7 +171,7 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @contextmanager
-def _small_batches(spark: SparkSession, rows: int = 1000) -> Iterator[None]:
+def _small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
     """Arrow batches of fewer rows, as a row with a whole set takes some KB."""
     name = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(name)
@@ -259,8 +259,8 @@ def find_near_copies(
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near")
 
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        with _small_batches(spark):
+    def stored(df: DataFrame, name: str, rows: int = 1000) -> DataFrame:
+        with _small_batches(spark, rows):
             df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
@@ -294,7 +294,7 @@ def find_near_copies(
     rare = rare.mapInArrow(_shared, entry)
     # Common shingles can be in very many prefixes: these entries are grouped by Spark.
     often = packed.where("bucket < 0").drop("bucket").mapInArrow(_unpacked, entry).distinct()
-    entries = stored(rare.union(often), "entries")
+    entries = stored(rare.union(often), "entries", rows=250)
     ends = entries.groupBy("shingle").agg(F.min("class").alias("first"), F.max("class").alias("last"))
     ends = stored(ends.where("first < last"), "ends")
     # A similar set has ``percent`` of the size at least, and so shares so many entries.
