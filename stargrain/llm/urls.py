@@ -24,6 +24,8 @@ RULES = (
 )
 # Segments after so many are one wildcard together.
 DEPTH = 6
+# Parts that the pages of a host are dealt into for a join.
+SPLITS = 32
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -45,6 +47,14 @@ def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -
     return found
 
 
+def _joined(pages: DataFrame, facts: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join of ``pages`` with the few rows that ``facts`` has for each host. These are
+    repeated for each part of the host's pages, so that no host is one task's work."""
+    repeated = facts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPLITS - 1))))
+    part = F.pmod(F.xxhash64("id", "path"), F.lit(SPLITS)).cast("int")
+    return pages.withColumn("part", part).join(repeated, [*keys, "part"], "left").drop("part")
+
+
 def _templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     """``pages`` (host, path, ...) with the path's template."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
@@ -74,7 +84,7 @@ def _templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
         ).otherwise("*"),
     )
     return (
-        pages.join(names, "host", "left")
+        _joined(pages, names, ["host"])
         .withColumn("names", F.coalesce("names", F.array().cast("array<string>")))
         .withColumn("template", F.array_join(general, "/"))
         .drop("names", "segments")
@@ -150,8 +160,7 @@ def judge_urls(
     rejected = _rejected(both.where("bad is not null"), most_bad, prior_pages, z)
     rule = longest_rule(F.col("host"), F.col("path"), rules)
     return (
-        both.where("bad is null")
-        .join(rejected, ["host", "template"], "left")
+        _joined(both.where("bad is null"), rejected, ["host", "template"])
         .withColumn("rule", rule)
         .select(
             F.col("id").alias(id_col), "host", "path", F.col("rule.rule").alias("rule"),
