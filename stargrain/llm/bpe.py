@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import string
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
@@ -28,7 +29,7 @@ SPLIT = regex.compile(
 )
 INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 # Encoded chunks, and pairs of neighbouring tokens, that a worker remembers before it starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 300_000
 # Leading bytes by which tokens are looked up.
 STEM = 4
 
@@ -175,7 +176,13 @@ class Codec(dict):
             raise KeyError(piece)  # its white space may belong to a longer run
         if len(self) >= REMEMBERED:
             self.clear()
-        self[piece] = ids = self.chunk(" " + piece)
+        body = piece.rstrip(string.punctuation)
+        if body != piece and body[-1:].isalnum() and not any(mark in piece for mark in self.special):
+            # Punctuation after a letter or digit is a word of its own.
+            ids = self[body] + self.chunk(piece[len(body) :])
+        else:
+            ids = self.chunk(" " + piece)
+        self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
