@@ -195,6 +195,33 @@ def test_language_model_counts(docs):
         assert row.score < 0
 
 
+def test_language_model_scores_words_by_the_two_before(docs):
+    texts = {r[0]: [*(r[1] or "").lower().split(), None] for r in made_up()}
+    counts, followers = Counter(), {}
+    for doc_id, text, *_ in made_up():
+        tokens = [*(text or "").lower().split(), None]
+        for at in range(len(tokens) if doc_id is None or doc_id % 5 else 0):
+            counts[tokens[at]] += 1
+            for before in range(1, min(at, 2) + 1):
+                followers.setdefault(tuple(tokens[at - before : at]), Counter())[tokens[at]] += 1
+    total, words = sum(counts.values()), len(counts)
+
+    def chance(tokens, at):
+        share = (counts[tokens[at]] + 1) / (total + words + 1)
+        for before in range(1, min(at, 2) + 1):
+            seen = followers.get(tuple(tokens[at - before : at]))
+            if seen:
+                own = max(seen[tokens[at]] - 0.75, 0)
+                share = (own + 0.75 * len(seen) * share) / sum(seen.values())
+        return share
+
+    assert any(1 in seen.values() for seen in followers.values())
+    for row in lm.score_documents(docs, F.col("doc_id") % 5 == 0).collect():
+        tokens = texts[row.doc_id]
+        expected = sum(np.log10(chance(tokens, at)) for at in range(len(tokens)))
+        assert row.score == pytest.approx(expected, abs=2e-4 * len(tokens))
+
+
 @pytest.fixture(scope="module")
 def tokenizer_dir():
     return os.environ["TOKENIZER_DIR"]
