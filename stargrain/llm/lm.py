@@ -8,8 +8,8 @@ of the word before it, which are fewer than all words. So each level is one asce
 which a context's successors stand together. It is stored in Elias-Fano form: the low bits of each
 number side by side, the high bits as gaps in a bit string, which serve as pointers to the
 successors. Beside it stand quantised probabilities. Tasks build the levels in segments from
-grouped counts; every executor fetches the segment files and maps them into memory, so a model may
-be larger than that.
+grouped counts. Tasks map the segment files into memory, so a model may be larger than that: from
+the shared folder where it is mounted, and else from a copy that every executor fetches.
 
 Probabilities are interpolated: an n-gram keeps its count less a discount, and what its context has
 left goes to the context without its first word. The share of a single word is
@@ -134,14 +134,15 @@ class Segment:
 
 
 class Trie:
-    """The fetched segment files of the levels, mapped into memory. ``fans`` has, for each level,
-    the most successors of a context; for the first, the number of words."""
+    """The segment files of the levels (paths, or names of fetched files), mapped into memory.
+    ``fans`` has, for each level, the most successors of a context; for the first, the number of
+    words."""
 
     def __init__(self, files: list[str], tokens: int, fans: tuple[int, ...]):
         self.tokens, self.fans = tokens, fans
         self.levels: list[list[Segment]] = [[] for _ in range(ORDER + 2)]
         for name in files:
-            with open(SparkFiles.get(name), "rb") as f:
+            with open(name if name.startswith("/") else SparkFiles.get(name), "rb") as f:
                 data = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
             at = 0
             while at < len(data):
@@ -327,9 +328,10 @@ def _framed(
 
 
 def _publish(segments: DataFrame, level: int, folder: str) -> tuple[list[str], int, list[int]]:
-    """Write the segments of a level to files that every executor fetches when it next starts a
-    task. Returns their names, the number of entries and the segments' totals; the driver sees a
-    few numbers for each segment."""
+    """Write the segments of a level to files in the shared folder. Only from a store that isn't
+    mounted as a file system does every executor fetch them when it next starts a task. Returns the
+    files, the number of entries and the segments' totals; the driver sees a few numbers for each
+    segment."""
     spark = segments.sparkSession
     segments.write.parquet(f"{folder}/segments-{level}")
     segments = spark.read.parquet(f"{folder}/segments-{level}")
@@ -342,6 +344,8 @@ def _publish(segments: DataFrame, level: int, folder: str) -> tuple[list[str], i
     framed.select(F.col("frame").cast("string")).write.text(f"{folder}/level-{level}", lineSep="\n")
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*")
     paths = [r[0] for r in files.load(f"{folder}/level-{level}").where("length > 0").select("path").collect()]
+    if all(path.startswith("file:") for path in paths):
+        return [path.removeprefix("file:") for path in paths], entries, totals
     for path in paths:
         spark.sparkContext.addFile(path)
     return [path.rsplit("/", 1)[1] for path in paths], entries, totals
