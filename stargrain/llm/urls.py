@@ -2,16 +2,18 @@
 
 The paths of a host form a tree. Variable segments (numbers, and names that few of the host's
 pages have at that depth) become wildcards, which leaves a bounded number of templates a host.
-Sibling templates whose shares of bad pages don't differ significantly are merged, and a branch
-is rejected when its share of bad pages, smoothed towards its host's and that towards the share
-of all hosts, is high.
+From the leaves up, siblings whose shares of bad pages don't differ significantly are merged to one
+branch, and a branch is rejected when its share of bad pages, smoothed towards its host's and that
+towards the share of all hosts, is high.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargrain.llm.text import ascii_lower
@@ -91,33 +93,71 @@ def _templates(pages: DataFrame, min_pages: int, min_share: float) -> DataFrame:
     )
 
 
+# Templates of a branch, its known pages and the bad ones among them.
+Branch = tuple[list[str], float, float]
+
+
+def _similar(siblings: list[Branch], z: float) -> list[Branch]:
+    """Merges neighbours, by their share of bad pages, that don't differ significantly."""
+    merged: list[Branch] = []
+    n0 = bad0 = 0.0
+    for names, n, bad in sorted(siblings, key=lambda s: (s[2] / s[1], s[0])):
+        pooled = (bad0 + bad) / (n0 + n)
+        if merged and bad / n - bad0 / n0 <= z * (pooled * (1 - pooled) * (1 / n0 + 1 / n)) ** 0.5:
+            others, all_n, all_bad = merged.pop()
+            merged.append((others + names, all_n + n, all_bad + bad))
+        else:
+            merged.append((names, n, bad))
+        n0, bad0 = n, bad
+    return merged
+
+
+def merge_branches(templates: Sequence[tuple[str, float, float]], z: float) -> list[Branch]:
+    """Branches of one host from its templates with their known and bad pages. A node whose
+    children all merge is compared with its own siblings in turn; a node that stays split isn't,
+    so that its average doesn't hide what differs below it."""
+    # Each path ends in None, so that a page and the pages below it are siblings.
+    nodes = {(*name.split("/"), None): ([name], n, bad) for name, n, bad in templates}
+    split, branches = set(), []
+    for depth in range(max(map(len, nodes), default=0), 0, -1):
+        families = defaultdict(list)
+        for path in [p for p in nodes if len(p) == depth]:
+            families[path[:-1]].append(nodes.pop(path))
+        for parent, siblings in families.items():
+            merged = _similar(siblings, z)
+            if len(merged) == 1 and parent not in split:
+                nodes[parent] = merged[0]
+            else:
+                branches += merged
+                split.update(parent[:i] for i in range(len(parent) + 1))
+    return branches + list(nodes.values())
+
+
 def _rejected(
     labelled: DataFrame, most_bad: float, prior_pages: float, z: float
 ) -> DataFrame:
     """(host, template) of rejected branches, from rows (host, template, bad)."""
     counts = labelled.groupBy("host", "template").agg(
-        F.count("*").alias("n"), F.sum("bad").alias("bad")
+        F.count("*").cast("double").alias("n"), F.sum("bad").alias("bad")
     )
     hosts = counts.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
     overall = hosts.agg((F.sum("host_bad") / F.sum("host_n")).alias("overall"))
-    parent = F.regexp_extract("template", "^(.*)/", 1)
-    siblings = Window.partitionBy("host", "parent").orderBy(F.col("bad") / F.col("n"), "template")
-    n0, b0 = F.lag("n").over(siblings), F.lag("bad").over(siblings)
-    pooled = (b0 + F.col("bad")) / (n0 + F.col("n"))
-    error = F.sqrt(pooled * (1 - pooled) * (1 / n0 + 1 / F.col("n")))
-    differs = F.col("bad") / F.col("n") - b0 / n0 > z * error
-    branches = (
-        counts.withColumn("parent", parent)
-        .withColumn("new", F.coalesce(differs, F.lit(True)).cast("int"))
-        .withColumn("branch", F.sum("new").over(siblings))
+
+    def merged(table: pa.Table) -> pa.Table:
+        columns = (table.column(c).to_pylist() for c in ("template", "n", "bad"))
+        found = merge_branches(list(zip(*columns)), z)
+        rows = [(name, n, bad) for names, n, bad in found for name in names]
+        names, n, bad = zip(*rows)
+        host = [table.column("host")[0].as_py()] * len(rows)
+        return pa.table({"host": host, "template": names, "n": n, "bad": bad})
+
+    branches = counts.groupBy("host").applyInArrow(
+        merged, "host string, template string, n double, bad double"
     )
-    branch = Window.partitionBy("host", "parent", "branch")
     host_share = (F.col("host_bad") + prior_pages * F.col("overall")) / (
         F.col("host_n") + prior_pages
     )
-    share = (F.sum("bad").over(branch) + prior_pages * F.col("host_share")) / (
-        F.sum("n").over(branch) + prior_pages
-    )
+    share = (F.col("bad") + prior_pages * F.col("host_share")) / (F.col("n") + prior_pages)
     return (
         branches.join(hosts.withColumn("overall", overall.scalar()), "host")
         .withColumn("host_share", host_share)

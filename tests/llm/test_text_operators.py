@@ -145,6 +145,24 @@ def test_url_rules_and_learnt_templates(spark):
     assert found[121].host == "example.com" and found[123].host == found[124].path == ""
 
 
+def test_url_branches_merge_above_the_leaves(spark):
+    bad = [f"http://site.test/{lang}/{i}" for lang in ("en", "fr") for i in range(30)]
+    good = [f"http://site.test/blog/{i}" for i in range(150)]
+    pages = spark.createDataFrame(list(enumerate(bad + good)), "page_id long, url string")
+    # Eight known pages of either language are too few alone, but not together.
+    known = [(u, 1) for u in bad[:8] + bad[30:38]] + [(u, 0) for u in good[:144]]
+    labels = spark.createDataFrame(known, "url string, bad int")
+    found = {r.page_id: r.verdict for r in urls.judge_urls(pages, labels).collect()}
+    assert {found[i] for i in range(60)} == {"block"}
+    assert {found[i] for i in range(60, 210)} == {"allow"}
+
+
+def test_split_branches_stay_apart():
+    leaves = [("en/ads", 50, 50), ("en/news", 50, 0), ("fr/ads", 50, 50), ("fr/news", 50, 0), ("a", 9, 0), ("b/c", 9, 0)]
+    found = sorted((sorted(names), n, bad) for names, n, bad in urls.merge_branches(leaves, 1.96))
+    assert found == [(["a", "b/c"], 18, 0), *(([name], n, bad) for name, n, bad in leaves[:4])]
+
+
 def test_rule_counts():
     assert rules.repeated_words(b"a b c x a b c".split()) == 6
     assert rules.repeated_words(b"a a a a".split()) == 4
