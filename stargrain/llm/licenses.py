@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stargrain.llm.text import ALNUM_GAP, ascii_lower
@@ -22,7 +22,8 @@ PHRASES = (
     ("apache-2", "apache license version 2"),
     ("cc-by-nc", "cc by nc"),
 )
-# Sentences of well-known licence notices; they may be slightly edited.
+# Sentences of well-known licence notices; the longer ones may be slightly edited. Words marked with
+# * tell a licence from its relatives and must be found.
 NOTICES = (
     ("apache-2", "you may not use this file except in compliance with the license you may "
      "obtain a copy of the license at"),
@@ -33,6 +34,12 @@ NOTICES = (
     ("cc-by-sa", "creative commons attribution sharealike 4 0 international license"),
     ("gpl-2", "gnu general public license version 2"),
     ("gpl-3", "gnu general public license version 3"),
+    *(
+        (f"gpl-{number}", "*gnu general public license as published by the free software "
+         f"foundation {version} *{number}{end}")
+        for number in (2, 3)
+        for version, end in (("either version", " of the license"), ("version", ""))
+    ),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of "
      "this software and associated documentation files"),
     ("mpl-2", "subject to the terms of the mozilla public license v 2 0"),
@@ -47,7 +54,7 @@ def _template_grams(
     """One row per run of ``gram`` words of a template: its words, place and template."""
     rows = [(_EVERY, None, False, 1, 0, [""] * gram)]
     for number, (label, text, exact) in enumerate(templates):
-        words = text.split()
+        words = text.replace("*", "").split()
         if len(words) < gram:
             raise ValueError(f"a template needs {gram} words at least: {text!r}")
         runs = len(words) - gram + 1
@@ -62,6 +69,21 @@ def _template_grams(
     )
 
 
+def _marked_words_found(
+    templates: Sequence[tuple[str, str, bool]], gram: int, places: Column
+) -> Column:
+    """Whether every marked word of the row's template stands in one of the runs at ``places``."""
+    found = F.lit(True)
+    for number, (_, text, _) in enumerate(templates):
+        words = text.split()
+        for at, word in enumerate(words):
+            if word.startswith("*"):
+                runs = range(max(0, at - gram + 1), min(at, len(words) - gram) + 1)
+                inside = F.arrays_overlap(places, F.array(*map(F.lit, runs)))
+                found = found & ((F.col("template") != number) | inside)
+    return found
+
+
 def scan_licenses(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -78,9 +100,10 @@ def scan_licenses(
 
     Words are runs of letters, digits and non-ASCII characters, A-Z lower-cased. ``notices`` may
     lack up to 1 - ``min_cover`` of their word runs and have up to ``slack`` words inserted or
-    lost at one place. NULL or empty text has no words and no matches; repeated rows and NULL
-    ids are kept as separate rows; other columns are ignored. The templates are the only side
-    that is broadcast, and their number is fixed by the arguments.
+    lost at one place, but not lack a word marked with ``*``; those of up to 6 words must stand
+    unchanged. NULL or empty text has no words and no matches; repeated rows and NULL ids are kept
+    as separate rows; other columns are ignored. The templates are the only side that is broadcast,
+    and their number is fixed by the arguments.
     """
     templates = [(a, b, True) for a, b in phrases] + [(a, b, False) for a, b in notices]
     words = F.array_remove(
@@ -129,12 +152,13 @@ def scan_licenses(
         .groupBy("row", "id", "n_words", "template", "label", "exact", "runs", "span")
         .agg(
             F.min(F.col("diagonal") + F.array_min("places")).alias("start"),
-            (
-                F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.col("runs")
-            ).alias("cover"),
+            F.array_distinct(F.flatten(F.collect_list("places"))).alias("found"),
         )
+        .withColumn("cover", F.size("found") / F.col("runs"))
+    )
+    enough = F.when(F.col("exact"), F.col("cover") == 1).otherwise(
+        (F.col("cover") >= min_cover) & _marked_words_found(templates, gram, F.col("found"))
     )
-    enough = F.when(F.col("exact"), F.col("cover") == 1).otherwise(F.col("cover") >= min_cover)
     match = F.struct(F.col("start").cast("long").alias("start"), "label", "exact", "cover")
     found = F.collect_list(F.when(enough & (F.col("template") != _EVERY), match))
     return spans.groupBy("row", "id", "n_words").agg(

@@ -128,6 +128,20 @@ def test_license_places(spark):
     assert found[4].n_words == 3 and found[5].n_words == 0
 
 
+def test_standard_gpl_notices(spark):
+    notice = "the terms of the GNU {}General Public License as published by the Free Software Foundation{} {}"
+    texts = [
+        notice.format("", ", either", "version 3 of the License, or (at your option) any later version."),
+        notice.format("", "; either", "version 2 of the License, or (at your option) any later version."),
+        notice.format("", ";", "version 2 of the License."),
+        notice.format("", ",", "version 3."),
+        notice.format("Lesser ", ", either", "version 3 of the License"),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.labels for r in licenses.license_summary(licenses.scan_licenses(docs)).collect()}
+    assert [found[i] for i in range(5)] == ["gpl-3", "gpl-2", "gpl-2", "gpl-3", ""]
+
+
 def test_url_rules_and_learnt_templates(spark):
     bad = [f"http://shop.test/ads/{i}" for i in range(60)]
     good = [f"http://shop.test/blog/{i}" for i in range(60)]
