@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargrain.llm import bpe, classifier, copies, licenses, lm, mixing, near, records, rules, urls
+from stargrain.llm import (
+    bpe,
+    centroids,
+    classifier,
+    copies,
+    licenses,
+    lm,
+    mixing,
+    near,
+    records,
+    rules,
+    sharding,
+    urls,
+)
 from stargrain.session import new_work_dir
 from stargrain.sources.files import read_table
 
@@ -81,3 +94,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log10 probability of every document; a seventh of them is held out of the model."""
     part = F.crc32(F.col("doc_id").cast("string")) % 7
     return lm.score_documents(read_table(spark, folder, "documents"), part == 2)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Nearest of 40 centroids for every embedding, and how close the clusters are."""
+    return centroids.cluster_vectors(read_table(spark, folder, "embeddings")).report()
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard of every document and its place there. Only id and weights decide, so that a new shard
+    moves few documents."""
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    return sharding.assign_shards(documents)
