@@ -2,7 +2,8 @@
 
 Jobs that must cut lineage or publish intermediate state write under the folder that the
 cluster names in ``spark.checkpoint.dir`` (a shared file system on a real cluster). Each job
-run takes a fresh sub-folder, so concurrent runs never collide and nothing is ever deleted.
+run takes a fresh sub-folder, so concurrent runs never collide. A run removes nothing but its own
+intermediate rows.
 """
 
 from __future__ import annotations
@@ -69,5 +70,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/stargrain/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def drop_work_dir(spark: SparkSession, folder: str) -> None:
+    """Remove a folder of intermediate rows that this run wrote below its own ``new_work_dir``
+    and has since replaced."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
