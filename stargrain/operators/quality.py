@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargrain.functions import idcard as idc
+from stargrain.operators.links import final_keys
 
 
 
@@ -128,18 +129,16 @@ def cascade_keys(
 ) -> DataFrame:
     """Carry a batch of parent deletes and key changes into a child table.
 
-    ``deleted`` holds the removed parent keys (column ``fk``); their child rows are dropped.
-    ``rekeyed`` maps old to new keys (columns ``old_key``, ``new_key``); child references
-    follow. Both lists are de-duplicated before joining, so no child row is multiplied.
+    ``rekeyed`` maps old to new keys (columns ``old_key``, ``new_key``) and child references follow,
+    over several changes to the last key; conflicting changes and cycles raise an error (see
+    ``links.final_keys``). ``deleted`` holds the parent keys (column ``fk``) that are gone after
+    these changes; their child rows are dropped. No child row is multiplied, and NULL references
+    stay.
     """
     out = child
+    if rekeyed is not None:
+        mapping = final_keys(rekeyed).select(F.col("old_key").alias(fk), F.col("new_key").alias("__new_key"))
+        out = out.join(mapping, fk, "left").withColumn(fk, F.coalesce("__new_key", fk)).drop("__new_key")
     if deleted is not None:
         out = out.join(deleted.select(fk).distinct(), fk, "left_anti")
-    if rekeyed is not None:
-        mapping = rekeyed.select(
-            F.col("old_key").alias(fk), F.col("new_key").alias("__new_key")
-        ).dropDuplicates([fk])
-        out = out.join(mapping, fk, "left").withColumn(
-            fk, F.coalesce(F.col("__new_key"), F.col(fk))
-        ).drop("__new_key")
     return out.select(*child.columns)

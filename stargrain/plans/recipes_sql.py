@@ -54,13 +54,6 @@ HAVING count(DISTINCT customer_number) >= 2"""
 DEDUP_GROUP_MIN_SQL = """
 SELECT name, address, min(id) AS min_id FROM contact_list GROUP BY name, address"""
 
-DEDUP_FIRST_ROW_SQL = """
-SELECT id, name, address FROM (
-  SELECT id, name, address,
-         row_number() OVER (PARTITION BY name, address ORDER BY id) AS rn
-  FROM contact_list) t
-WHERE rn = 1"""
-
 WORD_COUNT_SELECT_SQL = """
 SELECT word, count(*) AS cnt
 FROM (SELECT unnest(string_split(line, ' ')) AS word FROM note_lines WHERE line IS NOT NULL)
