@@ -4,8 +4,8 @@ Each order looks up its customer and product (either the current row, or the ver
 on the order date) and its order day in the calendar. Orders that fail a lookup are not
 dropped silently: they come back with a reason, so loaded plus rejected equals the input.
 
-Joins are equi-joins on natural keys (with a validity-range condition for point-in-time
-lookups). The calendar is broadcast: its size is the number of days, fixed by the caller.
+Current rows are found by equi-joins on natural keys, versions valid on a day by an as-of join.
+The calendar is broadcast: its size is the number of days, fixed by the caller.
 Dimensions grow with the data and are joined by partition (bucketed dimensions are not
 moved). A member or product holding a large share of the orders would put all of them in one
 task, so such hot keys are found first (a provably small list) and their orders are joined to
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stargrain.operators.asof import as_of_join
 from stargrain.operators.dimensions import DimensionSpec, current_rows
 
 REJECT = "reject_reason"
@@ -31,6 +32,12 @@ def latest_row_per_key(df: DataFrame, key: str, order_by: list[Column]) -> DataF
     return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
+def small_side(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, a written table of a few narrow columns, with a broadcast hint if it has ``rows`` rows at
+    most. A larger one is joined by partition."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def hot_keys(facts: DataFrame, key: str, partitions: int, total: int | None = None) -> list:
     """Keys holding more than 1 / (4 * partitions) of the rows.
 
@@ -46,40 +53,18 @@ def hot_keys(facts: DataFrame, key: str, partitions: int, total: int | None = No
     return [r[0] for r in counts.where(F.col("__rows") > bar).select(key).collect()]
 
 
-def _lookup(
-    facts: DataFrame,
-    dim: DataFrame,
-    spec: DimensionSpec,
-    fact_key: str,
-    day: Column | None,
-    hot: list | None = None,
-) -> DataFrame:
-    """Left-join the surrogate key of the matching dimension row.
-
-    With ``day`` the row valid on that day (half-open validity) is taken; without it the
-    current row. A healthy dimension has at most one match either way.
+def _lookup(facts: DataFrame, dim: DataFrame, spec: DimensionSpec, fact_key: str, hot: list | None) -> DataFrame:
+    """Left-join the surrogate key of the member's current row.
 
     With ``hot`` (a bounded list of very frequent keys, see ``hot_keys``) the facts of those
     keys and the ones without a key are joined to a broadcast of the hot keys' few dimension
     rows, where they stand. Only the other facts go through the partitioned join, so no task
     receives a hot key's facts, or all those without a key, as a whole.
     """
-    nk, sk = spec.natural_key, spec.surrogate_key
-    if day is None:
-        rows = current_rows(dim, spec).select(F.col(nk).alias("__lk"), F.col(sk))
-        cond = F.col(fact_key) == F.col("__lk")
-    else:
-        rows = dim.select(
-            F.col(nk).alias("__lk"), F.col(sk),
-            F.col(spec.effective).alias("__eff"), F.col(spec.expiry).alias("__exp"),
-        )
-        cond = (
-            (F.col(fact_key) == F.col("__lk"))
-            & (F.col("__eff") <= day)
-            & (day < F.col("__exp"))
-        )
+    rows = current_rows(dim, spec).select(F.col(spec.natural_key).alias("__lk"), F.col(spec.surrogate_key))
+    cond = F.col(fact_key) == F.col("__lk")
     if hot is None:
-        return facts.join(rows, cond, "left").drop("__lk", "__eff", "__exp")
+        return facts.join(rows, cond, "left").drop("__lk")
     stays = F.col(fact_key).isNull()
     if hot:
         stays = stays | F.col(fact_key).isin(hot)
@@ -87,7 +72,7 @@ def _lookup(
     out = facts.where(stays).join(F.broadcast(hot_rows), cond, "left").unionByName(
         facts.where(~stays).join(rows, cond, "left")
     )
-    return out.drop("__lk", "__eff", "__exp")
+    return out.drop("__lk")
 
 
 def resolve_keys(
@@ -105,19 +90,21 @@ def resolve_keys(
     (NULL when every lookup succeeded, else the first failing one). The order day comes first, as
     versions valid on a day can't be found without it.
 
+    With ``as_of`` the versions valid on the order day are taken, else the current ones.
     ``orders`` should be a table or staged file: with ``split_hot_keys`` it is read once more
     to find very frequent members and products, whose orders take a broadcast path."""
-    day = F.to_date(F.col(order_date))
-    with_day = orders.withColumn("__day", day)
-    lookup_day = F.col("__day") if as_of else None
-    parts = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    hot_c = hot_p = None
-    if split_hot_keys:
-        total = orders.count()
-        hot_c = hot_keys(orders, customer.natural_key, parts, total)
-        hot_p = hot_keys(orders, product.natural_key, parts, total)
-    out = _lookup(with_day, customer_dim, customer, customer.natural_key, lookup_day, hot_c)
-    out = _lookup(out, product_dim, product, product.natural_key, lookup_day, hot_p)
+    out = orders.withColumn("__day", F.to_date(F.col(order_date)))
+    sides = ((customer_dim, customer), (product_dim, product))
+    if as_of:
+        for dim, spec in sides:
+            nk = spec.natural_key
+            out = as_of_join(out, nk, F.col("__day"), dim, nk, spec.effective, spec.expiry, spec.surrogate_key)
+    else:
+        parts = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+        total = orders.count() if split_hot_keys else None
+        for dim, spec in sides:
+            nk = spec.natural_key
+            out = _lookup(out, dim, spec, nk, hot_keys(orders, nk, parts, total) if split_hot_keys else None)
     calendar = F.broadcast(
         date_dim.select(F.col("calendar_date").alias("__day"), F.col("date_sk").alias("order_date_sk"))
     )

@@ -5,19 +5,22 @@ complete, so it can be repeated at any time, also after a failure. Layout of suc
 
 - ``staging/customer``, ``staging/product``: the latest full copies; each run stages a new
   version and the previous one is no longer current.
-- ``staging/orders``: orders appended above the key mark (append-only).
+- ``staging/orders``: orders appended above the key mark, a partition for each load.
 - ``dw/customer_dim``, ``dw/product_dim``: versioned dimensions, one published version per run.
 - ``dw/order_dim``: one row per order (append-only).
 - ``dw/date_dim``: the calendar as headerless comma-separated text.
-- ``dw/order_facts``: every loaded order with its surrogate keys, partitioned by ``loaded``;
-  ``loaded = false`` rows carry the reason a lookup failed, so facts plus rejects equal the
-  orders. ``loaded_facts`` is the ``loaded = true`` partition. ``load_label`` names the
-  load that wrote the row ("initial", or the run time of a daily load).
+- ``dw/order_facts``: entries for every order with its surrogate keys, only ever appended. An
+  order's first entry has ``entries = 1``. When a later extract brings another version of the
+  order, an entry with ``entries = -1`` and the negated amount cancels the earlier one, and a new
+  one follows, so sums over all entries are those of the latest versions. ``loaded = false`` rows
+  carry the reason a lookup failed, so facts plus rejects equal the orders. ``load_label``, the
+  partition, names the load that wrote the row ("initial", or the time of a daily load).
+- ``dw/daily_sales``: sums of each load's facts by day and product, which the report adds up.
 - ``control/load_window``: the (last_load, current_load) control row.
 
-Restart rules: the order key mark is read from staging, orders and facts are anti-joined
-against what is already loaded before appending, dimensions are published as new versions,
-and the load window closes last. Rerunning a failed run therefore converges. Nothing a run
+Restart rules: the order key mark is read from staging, orders are compared with the facts they
+have before entries are appended, loads without sums are summed by the next one, dimensions are
+published as new versions, and the load window closes last. Rerunning a failed run therefore converges. Nothing a run
 wrote earlier is deleted.
 """
 
@@ -27,7 +30,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -38,7 +41,7 @@ from stargrain.operators.dimensions import (
     publish_run,
 )
 from stargrain.functions.dates import wall_clock
-from stargrain.operators.facts import REJECT, latest_row_per_key, resolve_keys
+from stargrain.operators.facts import REJECT, latest_row_per_key, resolve_keys, small_side
 from stargrain.operators.keys import assign_dense_keys, max_key
 from stargrain.operators.snapshots import copy_at, copy_times
 from stargrain.plans.sales import (
@@ -49,7 +52,7 @@ from stargrain.plans.sales import (
     PRODUCT,
     STAGED_ORDER,
 )
-from stargrain.session import new_work_dir
+from stargrain.session import new_work_dir, partition_values
 from stargrain.sources.extracts import append_entries, entered_by
 from stargrain.sources.files import read_table
 from stargrain.sources.load_window import LoadWindow
@@ -63,6 +66,19 @@ ORDER_COLUMNS = [f.name for f in STAGED_ORDER.fields]
 # The run date of the first daily load after the first load.
 FIRST_DAILY_RUN = dt.date(2024, 6, 25)
 FACT_MEASURES = ["order_amount"]
+# Label of the rows that the first load wrote.
+FIRST_LOAD = "initial"
+
+
+# Without rows, a table with a partition for each load has no file to take its schema from.
+_ORDERS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STAGED_ORDER.fields)
+_SCHEMAS = {
+    "dw/order_dim": "order_sk long, order_number long, version int, effective_date date, expiry_date date",
+    "staging/orders": f"{_ORDERS}, load_label string",
+    "dw/order_facts": f"order_sk long, customer_sk long, product_sk long, order_date_sk int, {_ORDERS}, "
+    f"{REJECT} string, entries int, revision int, loaded boolean, load_label string",
+    "dw/daily_sales": "order_date_sk int, product_sk long, orders long, amount decimal(20,2), load_label string",
+}
 
 
 class Warehouse:
@@ -99,7 +115,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self.path(name))
+            return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
         except AnalysisException:
             return None
 
@@ -124,10 +140,14 @@ class Warehouse:
         return self.read("dw/order_facts")
 
     def loaded_facts(self) -> DataFrame:
-        return self.order_facts().where(F.col("loaded").cast("boolean")).select(
-            "order_sk", "customer_sk", "product_sk", "order_date_sk", *FACT_MEASURES
+        return self.order_facts().where(F.col("loaded")).select(
+            "order_sk", "customer_sk", "product_sk", "order_date_sk", *FACT_MEASURES, "entries"
         )
 
+    def loads(self, name: str) -> set[str]:
+        """Labels of the loads that a partitioned table has rows of."""
+        return partition_values(self.spark, self.path(name), "load_label")
+
 
 def _side_by_side(*steps):
     """Run independent steps (each submits its own Spark jobs) from separate driver threads,
@@ -137,20 +157,11 @@ def _side_by_side(*steps):
         return [f.result() for f in futures]
 
 
-def _latest_orders(orders: DataFrame) -> DataFrame:
+def _latest_orders(orders: DataFrame, *ties: Column) -> DataFrame:
     """One row per order number: the latest re-extraction; remaining ties are broken on the
-    other columns so that the choice is deterministic."""
-    return latest_row_per_key(
-        orders,
-        "order_number",
-        [
-            F.col("entry_date").desc_nulls_last(),
-            F.col("order_amount").desc_nulls_last(),
-            F.col("order_date").desc_nulls_last(),
-            F.col("customer_number").desc_nulls_last(),
-            F.col("product_code").desc_nulls_last(),
-        ],
-    )
+    other columns, then ``ties``, so that the choice is deterministic."""
+    order = ("entry_date", "order_amount", "order_date", "customer_number", "product_code")
+    return latest_row_per_key(orders, "order_number", [*map(F.desc_nulls_last, order), *ties])
 
 
 def _order_dim_rows(keyed: DataFrame, effective: dt.date) -> DataFrame:
@@ -163,30 +174,50 @@ def _order_dim_rows(keyed: DataFrame, effective: dt.date) -> DataFrame:
     )
 
 
+_FACT_COLUMNS = [
+    "order_sk", "customer_sk", "product_sk", "order_date_sk", *ORDER_COLUMNS, REJECT, "entries", "revision", "loaded",
+]
+
+
 def _write_facts(
-    wh: Warehouse, keyed_orders: DataFrame, customer_dim, product_dim, as_of: bool, mode: str,
-    load_label: str,
+    wh: Warehouse, keyed_orders: DataFrame, customer_dim, product_dim, as_of: bool, load_label: str,
+    cancelled: DataFrame | None = None,
 ) -> None:
+    """Append an entry for each order and for each of the earlier facts that are ``cancelled``, then
+    the sums of all loads that have none yet."""
     resolved = resolve_keys(
         keyed_orders, customer_dim, CUSTOMER, product_dim, PRODUCT, wh.date_dim(), as_of=as_of
     )
-    out = resolved.select(
-        "order_sk",
-        "customer_sk",
-        "product_sk",
-        "order_date_sk",
-        *FACT_MEASURES,
-        "order_number",
-        "customer_number",
-        "product_code",
-        "order_date",
-        REJECT,
-        F.lit(load_label).alias("load_label"),
-        F.col(REJECT).isNull().alias("loaded"),
-    )
+    out = resolved.withColumns({"entries": F.lit(1), "loaded": F.col(REJECT).isNull()}).select(*_FACT_COLUMNS)
+    if cancelled is not None:
+        back = {c: -F.col(c) for c in FACT_MEASURES} | {"entries": F.lit(-1)}
+        out = out.unionByName(cancelled.withColumns(back).select(*_FACT_COLUMNS))
     # Files that hold a range of keys each let the next runs skip most of them.
-    out = out.repartitionByRange("loaded", "order_sk")
-    out.write.mode(mode).partitionBy("loaded").parquet(wh.path("dw/order_facts"))
+    out = out.withColumn("load_label", F.lit(load_label)).repartitionByRange("order_sk")
+    out.write.mode("append").partitionBy("load_label").parquet(wh.path("dw/order_facts"))
+
+    for label in sorted(wh.loads("dw/order_facts") - wh.loads("dw/daily_sales")):
+        new = wh.order_facts().where((F.col("load_label") == label) & F.col("loaded"))
+        sums = new.groupBy("load_label", "order_date_sk", "product_sk").agg(
+            F.sum("entries").alias("orders"), F.sum("order_amount").cast("decimal(20,2)").alias("amount")
+        )
+        sums.write.mode("append").partitionBy("load_label").parquet(wh.path("dw/daily_sales"))
+
+
+def _changed_orders(wh: Warehouse, batch: DataFrame, run: str) -> tuple[DataFrame, DataFrame]:
+    """The orders of ``batch`` that have no fact yet or only one of an earlier version, with the number
+    of that revision, and the facts they replace. Both are written once."""
+    numbers = small_side(batch.select("order_number"))
+    earlier = wh.order_facts().where("entries = 1").join(numbers, "order_number", "left_semi")
+    earlier = wh.stage(latest_row_per_key(earlier, "order_number", [F.desc("revision")]), f"work/earlier/{run}")
+    old = earlier.select(*ORDER_COLUMNS, "revision")
+    both = old.unionByName(batch.withColumn("revision", F.lit(None).cast("int")))
+    # An equal row is no change: the fact that stands comes first.
+    latest = _latest_orders(both, F.desc_nulls_last("revision")).where("revision is null").drop("revision")
+    before = earlier.select("order_number", (F.col("revision") + 1).alias("revision"))
+    changed = latest.join(before, "order_number", "left").withColumn("revision", F.coalesce("revision", F.lit(0)))
+    changed = wh.stage(changed, f"work/changed/{run}")
+    return changed, earlier.join(changed.where("revision > 0").select("order_number"), "order_number", "left_semi")
 
 
 def initial_load(
@@ -220,21 +251,22 @@ def initial_load(
         )
 
     def orders():
-        entered_by(orders_source, "entry_date", load_time).select(*ORDER_COLUMNS).where(
-            "order_number is not null"
-        ).write.parquet(wh.path("staging/orders"))
+        staged = entered_by(orders_source, "entry_date", load_time).select(
+            *ORDER_COLUMNS, F.lit(FIRST_LOAD).alias("load_label")
+        )
+        staged.where("order_number is not null").write.partitionBy("load_label").parquet(wh.path("staging/orders"))
         delimited_table(date_dimension(spark, *calendar), wh.path("dw/date_dim"), DATE_DIM)
         # Latest row per order, written once, then numbered from the file: the order table is
         # the largest input and the numbering reads its input twice.
-        latest = wh.stage(_latest_orders(wh.read("staging/orders")), "work/orders_latest")
+        latest = _latest_orders(wh.read("staging/orders").select(*ORDER_COLUMNS))
+        latest = wh.stage(latest.withColumn("revision", F.lit(0)), "work/orders_latest")
         keyed = assign_dense_keys(latest, ["order_number"], "order_sk")
         _order_dim_rows(keyed, effective_date).write.parquet(wh.path("dw/order_dim"))
         return keyed
 
     # Only the facts need both the dimensions and the numbered orders.
     (cdim, pdim), keyed_orders = _side_by_side(dimensions, orders)
-    _write_facts(wh, keyed_orders, cdim, pdim, as_of=False, mode="errorifexists",
-                 load_label="initial")
+    _write_facts(wh, keyed_orders, cdim, pdim, as_of=False, load_label=FIRST_LOAD)
     wh.window.init(load_time.date())
     wh.make_current(label)
 
@@ -272,52 +304,36 @@ def daily_load(
         )
 
     def orders():
+        run = f"{run_time:%Y%m%dT%H%M%S}"
         append_entries(
             entered_by(orders_source, "entry_date", run_time),
-            wh.path("staging/orders"), ORDER_COLUMNS, "order_number", "entry_date",
+            wh.path("staging/orders"), ORDER_COLUMNS, "order_number", "entry_date", ("load_label", run),
         )
         last_load, current_load = wh.window.open(run_date)
-        # Orders entered in [last_load, current_load) not yet in the order dimension.
-        entry = F.col("entry_date")
-        in_window = (entry >= wall_clock(dt.datetime.combine(last_load, dt.time()))) & (
-            entry < wall_clock(dt.datetime.combine(current_load, dt.time()))
+        # Orders entered in [last_load, current_load), and all others that were staged since the
+        # last facts were written: undated and late ones.
+        staged, entry = wh.read("staging/orders"), F.col("entry_date")
+        new = F.col("load_label").isin(sorted(wh.loads("staging/orders") - wh.loads("dw/order_facts")))
+        start, end = (wall_clock(dt.datetime.combine(day, dt.time())) for day in (last_load, current_load))
+        late = staged.where(new & (entry.isNull() | (entry < start)))
+        batch = staged.where((entry >= start) & (entry < end)).union(late).select(*ORDER_COLUMNS)
+        changed, cancelled = _changed_orders(wh, wh.stage(_latest_orders(batch), f"work/batch/{run}"), run)
+        # A run that stopped before its facts may have numbered some of the orders.
+        known = wh.order_dim().join(small_side(changed.select("order_number")), "order_number", "left_semi")
+        keyed = changed.join(known.select("order_number", "order_sk"), "order_number", "left")
+        keyed = wh.stage(keyed, f"work/keyed/{run}")
+        added = assign_dense_keys(
+            keyed.where("order_sk is null").drop("order_sk"), ["order_number"], "order_sk",
+            start=max_key(wh.order_dim(), "order_sk"),
         )
-        run = f"{run_time:%Y%m%dT%H%M%S}"
-        batch = wh.stage(
-            _latest_orders(wh.read("staging/orders").where(in_window)),
-            f"work/batch/{run}",
-        )
-        # A batch order can only match dimension rows and facts at or above the batch's
-        # smallest order number and key; these exact lower bounds let scans skip row groups.
-        low_number = batch.agg(F.min("order_number")).first()[0]
-        order_dim = wh.order_dim()
-        recent_dim = order_dim.where(F.col("order_number") >= F.lit(low_number))
-        new_orders = wh.stage(
-            batch.join(recent_dim.select("order_number"), "order_number", "left_anti"),
-            f"work/new_orders/{run}",
-        )
-        keyed = assign_dense_keys(
-            new_orders, ["order_number"], "order_sk", start=max_key(order_dim, "order_sk")
-        )
-        _order_dim_rows(keyed, current_load - dt.timedelta(days=1)).write.mode(
+        _order_dim_rows(added, current_load - dt.timedelta(days=1)).write.mode(
             "append"
         ).parquet(wh.path("dw/order_dim"))
-        # The window's orders that have no fact yet (a rerun finds them loaded).
-        keyed_batch = wh.stage(
-            batch.join(
-                wh.order_dim().where(F.col("order_number") >= F.lit(low_number))
-                .select("order_sk", "order_number"),
-                "order_number",
-            ),
-            f"work/keyed_batch/{run}",
-        )
-        low_key = keyed_batch.agg(F.min("order_sk")).first()[0]
-        loaded = wh.order_facts().where(F.col("order_sk") >= F.lit(low_key)).select("order_sk")
-        return keyed_batch.join(loaded, "order_sk", "left_anti")
+        return keyed.where("order_sk is not null").unionByName(added), cancelled, run
 
     # The dimensions and the order chain are independent; only the facts need both.
-    (cdim, pdim), pending = _side_by_side(dimensions, orders)
-    _write_facts(wh, pending, cdim, pdim, as_of=True, mode="append", load_label=label)
+    (cdim, pdim), (pending, cancelled, run) = _side_by_side(dimensions, orders)
+    _write_facts(wh, pending, cdim, pdim, as_of=True, load_label=run, cancelled=cancelled)
     wh.window.close()
     return cdim
 
@@ -371,50 +387,50 @@ def incremental_fact_window(spark: SparkSession, folder: str) -> DataFrame:
     wh, run, _ = _first_daily_run(spark, folder, "incremental_fact_window")
     return (
         wh.order_facts()
-        .where(F.col("loaded").cast("boolean") & (F.col("load_label") == run.isoformat()))
+        .where(F.col("loaded") & (F.col("load_label") == f"{run:%Y%m%dT%H%M%S}") & (F.col("revision") == 0))
         .select("order_sk", "order_number", "customer_sk", "product_sk", "order_date_sk",
                 *FACT_MEASURES)
     )
 
 
-def sales_report(facts: DataFrame, date_dim: DataFrame, product_dim: DataFrame) -> DataFrame:
-    """Order count and amount by year, quarter and product category. Facts are summed by day and
-    product before the joins, so that a product with very many orders is a few rows there."""
-    daily = facts.groupBy("order_date_sk", "product_sk").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("order_amount").alias("day_amount")
+def sales_report(wh: Warehouse) -> DataFrame:
+    """Order count and amount by year, quarter and product category, from the sums that each load
+    stored by day and product; no fact is read again."""
+    days = wh.date_dim().select(F.col("date_sk").alias("order_date_sk"), "year", "quarter")
+    daily = wh.read("dw/daily_sales").groupBy("order_date_sk", "product_sk").agg(
+        F.sum("orders").alias("orders"), F.sum("amount").alias("amount")
     )
     return (
-        daily.join(F.broadcast(date_dim.select(
-            F.col("date_sk").alias("order_date_sk"), "year", "quarter")), "order_date_sk")
-        .join(product_dim.select("product_sk", "product_category"), "product_sk")
+        daily.join(F.broadcast(days), "order_date_sk")
+        .join(wh.product_dim.read().select("product_sk", "product_category"), "product_sk")
         .groupBy("year", "quarter", "product_category")
-        .agg(
-            F.sum("n").alias("orders"),
-            F.sum("day_amount").cast("decimal(20,2)").alias("amount"),
-        )
+        .agg(F.sum("orders").alias("orders"), F.sum("amount").cast("decimal(20,2)").alias("amount"))
+        .where("orders > 0")
     )
 
 
 def sales_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """First load of the star, then orders and amount by year, quarter and category."""
     wh = build_initial_warehouse(spark, folder, "sales_by_quarter")
-    return sales_report(wh.loaded_facts(), wh.date_dim(), wh.product_dim.read())
+    return sales_report(wh)
 
 
 def warehouse_daily_replay(spark: SparkSession, folder: str) -> DataFrame:
     """First load, then one daily load per later customer copy; the final star report."""
     cext, pext, orders = _sources(spark, folder)
     wh = build_initial_warehouse(spark, folder, "warehouse_daily_replay")
+    product_times = copy_times(pext)
     for t in copy_times(cext)[1:]:
-        daily_load(wh, copy_at(cext, t), copy_at(pext, _copy_not_after(pext, t)), orders, t)
-    return sales_report(wh.loaded_facts(), wh.date_dim(), wh.product_dim.read())
+        products = copy_at(pext, max(p for p in product_times if p <= t))
+        daily_load(wh, copy_at(cext, t), products, orders, t)
+    return sales_report(wh)
 
 
 def fact_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Orders the first load could not resolve, with the reason (unknown or missing member or
     product, order day outside the calendar); loaded plus rejected equals staged orders."""
     wh = build_initial_warehouse(spark, folder, "fact_rejects")
-    return wh.order_facts().where(~F.col("loaded").cast("boolean")).select(
+    return wh.order_facts().where(~F.col("loaded")).select(
         "order_number", "customer_number", "product_code", "order_date", "order_amount",
         REJECT,
     )

@@ -77,5 +77,16 @@ def drop_work_dir(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def partition_values(spark: SparkSession, path: str, column: str) -> set[str]:
+    """Values of the partition column ``column`` of the files in ``path``, by the folders' names;
+    empty if there is no such folder. Values must not need escaping."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(folder):
+        return set()
+    names = (status.getPath().getName() for status in store.listStatus(folder))
+    return {name.split("=", 1)[1] for name in names if name.startswith(f"{column}=")}
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))

@@ -92,25 +92,31 @@ def append_entries(
     columns: Sequence[str],
     check_col: str,
     entry_col: str,
-    fmt: str = "parquet",
+    batch: tuple[str, str] | None = None,
 ) -> None:
     """Append the rows that are new since the staged ones: check value above the mark, or
     entered later than any staged row (late rows can have lower numbers).
 
     The marks come from staged rows with an entry time alone. Rows without one may hold numbers
-    far ahead of their time, which would hide all later rows. Rows that are already staged, by
-    check value and entry time, are left out.
+    far ahead of their time, which would hide all later rows. So of the staged rows only
+    undated ones above the mark can come again; these are left out, and no others are compared.
+    ``batch`` names a column and its value in all appended rows, which become a partition.
     """
-    staged = source.sparkSession.read.format(fmt).load(staging_path)
-    dated = staged.where(F.col(entry_col).isNotNull())
-    mark, last_entry = dated.agg(F.max(check_col), F.max(entry_col)).first()
-    batch = source.select(*columns)
+    rows, entered = source.select(*columns), F.col(entry_col)
+    staged = source.sparkSession.read.schema(rows.schema).parquet(staging_path)
+    mark, last_entry = staged.where(entered.isNotNull()).agg(F.max(check_col), F.max(entry_col)).first()
+    undated = staged.where(entered.isNull())
     if mark is not None:
-        later = F.coalesce(F.col(entry_col) > wall_clock(last_entry), F.lit(False))
-        batch = batch.where((F.col(check_col) > F.lit(mark)) | later)
-    known = staged.select(F.col(check_col).alias("__check"), F.col(entry_col).alias("__entry"))
-    same = (F.col(check_col) == F.col("__check")) & F.col(entry_col).eqNullSafe(F.col("__entry"))
-    batch.join(known, same, "left_anti").write.mode("append").format(fmt).save(staging_path)
+        above = F.col(check_col) > F.lit(mark)
+        rows = rows.where(above | F.coalesce(entered > wall_clock(last_entry), F.lit(False)))
+        undated = undated.where(above)
+    known = undated.select(F.col(check_col).alias("__check"))
+    same = entered.isNull() & (F.col(check_col) == F.col("__check"))
+    rows = rows.join(known, same, "left_anti")
+    if batch:
+        rows.withColumn(batch[0], F.lit(batch[1])).write.mode("append").partitionBy(batch[0]).parquet(staging_path)
+    else:
+        rows.write.mode("append").parquet(staging_path)
 
 
 def replay_extract(

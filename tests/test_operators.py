@@ -308,13 +308,16 @@ def test_hot_key_split_gives_the_same_lookups(spark):
     cal = date_dimension(spark, D(2024, 1, 1), D(2024, 12, 31))
     assert 1 in hot_keys(orders, "customer_number", 8)
     cols = ["order_sk", "customer_sk", "product_sk", "order_date_sk", "reject_reason"]
-    split = resolve_keys(orders, cdim, cust, pdim, prod, cal, as_of=True).select(*cols)
-    plain = resolve_keys(orders, cdim, cust, pdim, prod, cal, as_of=True,
+    split = resolve_keys(orders, cdim, cust, pdim, prod, cal, as_of=False).select(*cols)
+    plain = resolve_keys(orders, cdim, cust, pdim, prod, cal, as_of=False,
                          split_hot_keys=False).select(*cols)
     got = sorted(map(tuple, split.collect()), key=str)
     assert got == sorted(map(tuple, plain.collect()), key=str)
     assert len(got) == 3000
-    by_day = {r[0]: r[1] for r in split.where("customer_sk in (1, 2)").collect()}
+    assert {r[1] for r in got if r[0] % 3 == 0} == {2}
+    dated = resolve_keys(orders, cdim, cust, pdim, prod, cal, as_of=True)
+    assert dated.count() == 3000
+    by_day = {r[0]: r[1] for r in dated.where("customer_sk in (1, 2)").select(*cols).collect()}
     assert by_day[0] == 1 and by_day[9] == 2
 
 
@@ -380,8 +383,9 @@ def test_orders_without_a_usable_day_or_member(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        got = resolve_keys(orders, cdim, CUSTOMER, pdim, PRODUCT, cal, as_of=True)
-        assert {r.order_sk: r.reject_reason for r in got.collect()} == {c[0]: c[4] for c in cases}
+        for as_of in (True, False):
+            got = resolve_keys(orders, cdim, CUSTOMER, pdim, PRODUCT, cal, as_of=as_of)
+            assert {r.order_sk: r.reject_reason for r in got.collect()} == {c[0]: c[4] for c in cases}
         plan = got._jdf.queryExecution().optimizedPlan().toString()
         assert "isnotnull(customer_number" in plan and "isnotnull(product_code" in plan
     finally:

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
+import oracle
+
 from stargrain.operators.audit import integrity_violations
 from stargrain.operators.snapshots import copy_at, copy_times
 from stargrain.plans import warehouse as wh_jobs
-from stargrain.plans.sales import CUSTOMER, PRODUCT
+from stargrain.plans.sales import CUSTOMER, PRODUCT, STAGED_ORDER
+from stargrain.session import new_work_dir
+from stargrain.sources.extracts import append_entries
 from stargrain.sources.files import read_table
 
 
@@ -25,7 +32,8 @@ def loaded(spark, odd_dir):
 def test_every_staged_order_is_loaded_or_rejected_once(loaded):
     staged = loaded.read("staging/orders").select("order_number").distinct().count()
     facts = loaded.order_facts()
-    in_window = facts.count()
+    in_window = facts.agg(F.sum("entries")).first()[0]
+    assert facts.groupBy("order_number").agg(F.sum("entries").alias("n")).where("n = 1").count() == in_window
     assert facts.select("order_number").distinct().count() == in_window
     window_end = loaded.window.current()[1]
     late = (
@@ -60,7 +68,7 @@ def test_dimensions_are_healthy(loaded):
 
 
 def test_daily_facts_use_the_version_valid_on_the_order_day(loaded):
-    facts = loaded.order_facts().where(F.col("loaded").cast("boolean"))
+    facts = loaded.order_facts().where(F.col("loaded"))
     cdim = loaded.customer_dim.read()
     first_effective = cdim.agg(F.min("effective_date")).first()[0]
     daily = facts.join(
@@ -76,7 +84,7 @@ def test_daily_facts_use_the_version_valid_on_the_order_day(loaded):
 
 
 def test_rejects_carry_a_reason(loaded):
-    rejects = loaded.order_facts().where(~F.col("loaded").cast("boolean"))
+    rejects = loaded.order_facts().where(~F.col("loaded"))
     assert rejects.where(F.col("reject_reason").isNull()).count() == 0
     reasons = {r[0] for r in rejects.select("reject_reason").distinct().collect()}
     assert reasons <= {"missing_customer", "unknown_customer", "missing_product",
@@ -92,14 +100,12 @@ def test_earlier_run_date_is_rejected(spark, loaded, odd_dir):
 
 def test_daily_facts_are_labelled_by_their_run(spark, loaded, odd_dir):
     cext = wh_jobs._sources(spark, odd_dir)[0]
-    runs = {t.isoformat() for t in copy_times(cext)[1:4]}
+    runs = {f"{t:%Y%m%dT%H%M%S}" for t in copy_times(cext)[1:4]}
     labels = {r[0] for r in loaded.order_facts().select("load_label").distinct().collect()}
     assert "initial" in labels and labels <= {"initial"} | runs
 
 
 def test_incremental_fact_window_covers_the_window(spark, sf_small):
-    import datetime as dt
-
     facts = wh_jobs.incremental_fact_window(spark, sf_small)
     orders = wh_jobs._sources(spark, sf_small)[2]
     rows = facts.join(orders.select("order_number", "entry_date"), "order_number").collect()
@@ -127,3 +133,90 @@ def test_first_load_can_be_repeated_after_a_failure(spark, sf_small):
     assert before and facts() == before
     wh_jobs.initial_load(wh, *copies, orders, first)
     assert facts() == before
+
+
+# Made-up orders: number, member, product, amount, placed and entered on a day of June 2024.
+def _orders(spark, *rows):
+    def day(d):
+        return d and dt.datetime(2024, 6, d, 10)
+
+    values = [(n, c, p, day(placed), day(entered), Decimal(amount)) for n, c, p, amount, placed, entered in rows]
+    return spark.createDataFrame(values, STAGED_ORDER)
+
+
+def _copies(spark):
+    """Members and products 1 to 3, the same every day."""
+    members = spark.range(1, 4).selectExpr(
+        "id AS customer_number", "'n' AS customer_name", "'a' AS customer_street_address",
+        "1 AS customer_zip_code", "'c' AS customer_city", "'s' AS customer_state",
+    )
+    return members, spark.range(1, 4).selectExpr(
+        "id AS product_code", "'p' AS product_name", "concat('c', id) AS product_category"
+    )
+
+
+def _totals(wh):
+    facts = wh.loaded_facts().join(wh.order_dim(), "order_sk").join(wh.date_dim(), F.expr("order_date_sk = date_sk"))
+    sums = facts.groupBy("order_number", "calendar_date").agg(F.sum("order_amount").alias("a"), F.sum("entries").alias("n"))
+    return sorted(tuple(r) for r in sums.where("n != 0").collect())
+
+
+def test_undated_and_corrected_orders_reach_the_facts(spark):
+    first = [(1, 1, 1, 10, 20, 20), (2, 2, 2, 20, 21, 21), (3, 3, 9, 30, 21, 22), (4, 1, 1, 5, 22, None)]
+    second = [
+        (2, 2, 2, 25, 21, 24), (2, 2, 2, 25, 21, 24),  # another amount, and its exact copy
+        (9, 1, 3, 90, 24, None),  # never got an entry time
+        (5, 2, 1, 50, 24, 24), (3, 3, 3, 30, 21, 24),  # the unknown product was mended
+    ]
+    third = [(2, 2, 2, 27, 22, 25), (6, 1, 1, 60, 25, 25), (5, 2, 8, 50, 24, 25)]
+    copies = _copies(spark)
+    wh = wh_jobs.Warehouse(spark, new_work_dir(spark, "test-corrections"))
+    load = lambda rows, day: wh_jobs.daily_load(wh, *copies, _orders(spark, *rows), dt.datetime(2024, 6, day, 1))
+    wh_jobs.initial_load(wh, *copies, _orders(spark, *first), dt.datetime(2024, 6, 24, 1))
+    load(first + second, 25)
+    amounts = {n: a for n, _, a, _ in _totals(wh)}
+    assert amounts == {1: 10, 2: 25, 3: 30, 4: 5, 9: 90, 5: 50}
+    load(first + second + third, 26)
+    load(first + second + third, 27)
+    assert {n: a for n, _, a, _ in _totals(wh)} == {1: 10, 2: 27, 3: 30, 4: 5, 9: 90, 6: 60}
+    assert {r.order_number for r in wh.order_facts().groupBy("order_number", "loaded").agg(
+        F.sum("entries").alias("n")).where("n = 1 and not loaded").collect()} == {5}
+
+    once = wh_jobs.Warehouse(spark, new_work_dir(spark, "test-once"))
+    wh_jobs.initial_load(once, *copies, _orders(spark, *first, *second, *third), dt.datetime(2024, 6, 27, 1))
+    assert _totals(once) == _totals(wh)
+    report = lambda w: sorted(map(tuple, wh_jobs.sales_report(w).collect()))
+    assert report(once) == report(wh)
+
+
+def test_daily_loads_add_up_to_one_first_load(spark, sf_small):
+    """The same copies every day, so that only the orders change."""
+    cext, pext, orders = wh_jobs._sources(spark, sf_small)
+    times = copy_times(cext)
+    copies = copy_at(cext, times[0]), copy_at(pext, times[0])
+    orders = orders.where("order_date > '2022-01-01' or order_date is null")
+    wh, once = (wh_jobs.Warehouse(spark, new_work_dir(spark, f"test-{n}")) for n in ("daily", "once"))
+    wh_jobs.initial_load(wh, *copies, orders, times[0])
+    for t in times[1:]:
+        wh_jobs.daily_load(wh, *copies, orders, t)
+    end = F.lit(wh.window.current()[1]).cast("timestamp_ntz")
+    wh_jobs.initial_load(once, *copies, orders.where(F.col("entry_date").isNull() | (F.col("entry_date") < end)), times[-1])
+    assert _totals(wh) == _totals(once)
+    # The report adds up stored sums; a recount of all facts gives the same.
+    facts = wh.loaded_facts().join(wh.date_dim(), F.expr("order_date_sk = date_sk")).join(wh.product_dim.read(), "product_sk")
+    recount = facts.groupBy("year", "quarter", "product_category").agg(
+        F.sum("entries").alias("orders"), F.sum("order_amount").alias("amount"))
+    report = wh_jobs.sales_report(wh)
+    assert oracle.diff(report.collect(), recount.where("orders > 0").collect()) == ""
+
+
+def test_daily_extract_compares_only_undated_orders(spark, tmp_path, monkeypatch):
+    rows = _orders(spark, (1, 1, 1, 1, 20, 20), (5, 1, 1, 1, 20, None))
+    rows.write.parquet(f"{tmp_path}/staged")
+    plans = []
+    join = type(rows).join
+    monkeypatch.setattr(type(rows), "join", lambda self, *a: plans.append(a[0]) or join(self, *a))
+    append_entries(_orders(spark, (1, 1, 1, 1, 20, 20), (5, 1, 1, 1, 20, None), (2, 1, 1, 1, 21, 21)),
+                   f"{tmp_path}/staged", wh_jobs.ORDER_COLUMNS, "order_number", "entry_date")
+    assert [r[0] for r in plans[0].collect()] == [5]
+    assert spark.read.parquet(f"{tmp_path}/staged").count() == 3
