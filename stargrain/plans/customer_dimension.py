@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargrain.functions.dates import previous_day
 from stargrain.operators.audit import integrity_violations
 from stargrain.operators.dimensions import (
     DimensionSpec,
@@ -36,6 +37,7 @@ from stargrain.plans.replay import replay_dimension
 from stargrain.plans.sales import CUSTOMER, INITIAL_EFFECTIVE_DATE, PRODUCT
 from stargrain.session import new_work_dir
 from stargrain.sources.files import read_table
+from stargrain.sources.tables import partitioned_table, update_in_place
 
 # The daily run that follows the first load, and the day after it (type 1 example).
 FIRST_RUN_DATE = dt.date(2024, 6, 25)
@@ -105,6 +107,19 @@ def first_run(spark: SparkSession, folder: str, label: str) -> tuple[RunResult,
     return publish_run(table, dim, snapshot, CUSTOMER, FIRST_RUN_DATE, "run"), work
 
 
+def members_expired_in_place(spark: SparkSession, folder: str) -> DataFrame:
+    """The first customer dimension, stored in partitions, after the first daily run's expiries are set
+    on its rows; partitions without such a row aren't written again."""
+    result, work = first_run(spark, folder, "members_expired_in_place")
+    dim = dimension_table(spark, f"{work}/dimension", CUSTOMER)
+    first = dim.read(dim.versions().where("seq = 1").first().asDict())
+    table, key = "customer_dim_partitioned", CUSTOMER.natural_key
+    partitioned_table(first.select(*CUSTOMER.columns), table, key, f"{work}/partitioned")
+    expiry = {CUSTOMER.expiry: previous_day(FIRST_RUN_DATE)}
+    update_in_place(spark, table, result.expired, [key, CUSTOMER.surrogate_key], expiry, f"{work}/partitioned")
+    return spark.table(table).drop("part")
+
+
 def scd2_expire(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows the first daily run closes: reason 'deleted' or 'moved', expiry P."""
     result, _ = first_run(spark, folder, "scd2_expire")

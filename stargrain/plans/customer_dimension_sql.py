@@ -110,6 +110,10 @@ INITIAL_CUSTOMER_DIM_SQL = "WITH " + _DIM0 + "\nSELECT * FROM dim0"
 
 SCD2_EXPIRE_SQL = "WITH " + _RUN1 + "\nSELECT * FROM expired1"
 
+MEMBERS_EXPIRED_IN_PLACE_SQL = "WITH " + _RUN1 + """
+SELECT dim0.* REPLACE (coalesce(expired1.expiry_date, dim0.expiry_date) AS expiry_date)
+FROM dim0 LEFT JOIN expired1 USING (customer_sk)"""
+
 SCD2_NEW_VERSIONS_SQL = "WITH " + _RUN1 + "\nSELECT * FROM succ1"
 
 INSERT_NEW_MEMBERS_SQL = "WITH " + _RUN1 + "\nSELECT * FROM ins1"

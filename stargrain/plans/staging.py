@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargrain.functions.dates import wall_clock
+from stargrain.operators.calendar import date_dimension
 from stargrain.operators.keys import resequence
 from stargrain.operators.orders import generate_orders as draw_orders
 from stargrain.operators.quality import key_audit
@@ -29,7 +30,7 @@ from stargrain.session import new_work_dir
 from stargrain.sources.extracts import incremental_by_time
 from stargrain.sources.extracts import snapshot_extract as stage_copy
 from stargrain.sources.files import read_table
-from stargrain.sources.tables import append_rows, bucketed_table, create_layer
+from stargrain.sources.tables import append_rows, bucketed_table, create_layer, truncate_reload
 
 # The time at which the staged copy is wanted.
 SNAPSHOT_TIME = dt.datetime(2024, 6, 28, 12, 0, 0)
@@ -97,6 +98,21 @@ def create_warehouse_layers(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def calendar_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar as a comma-separated text table that is emptied and loaded again, first with the
+    years around the orders, then with their entry days alone; the table as it stands then."""
+    work = new_work_dir(spark, "calendar_reload")
+    calendar = {"date_dim": WAREHOUSE_TABLES["date_dim"]}
+    (table,) = create_layer(spark, "calendar", f"{work}/calendar", calendar)
+    entered = F.to_date("entry_date")
+    first, last = read_table(spark, folder, "sales_order").agg(F.min(entered), F.max(entered)).first()
+    if first is not None:
+        years = dt.date(first.year, 1, 1), dt.date(last.year, 12, 31)
+        for start, end in (years, (first, last)):
+            truncate_reload(spark, table, f"{work}/calendar", date_dimension(spark, start, end))
+    return spark.table(table)
+
+
 def generate_orders(spark: SparkSession, folder: str) -> DataFrame:
     """As many synthetic orders as there are staged orders, from the first copies' members
     and products, numbered in order-date order."""

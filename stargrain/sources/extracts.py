@@ -117,19 +117,3 @@ def append_entries(
         rows.withColumn(batch[0], F.lit(batch[1])).write.mode("append").partitionBy(batch[0]).parquet(staging_path)
     else:
         rows.write.mode("append").parquet(staging_path)
-
-
-def replay_extract(
-    source: DataFrame,
-    staging_path: str,
-    columns: Sequence[str],
-    check_col: str,
-    initial_value,
-    fmt: str = "parquet",
-):
-    """Extract everything above the initial mark into a staging table that does not exist
-    yet, so a repeated first load (into a new staging folder) adds no duplicates."""
-    incremental_by_key(source, columns, check_col, initial_value).write.format(fmt).save(
-        staging_path
-    )
-    return initial_value

@@ -30,21 +30,25 @@ def create_layer(
     tables: dict[str, tuple[StructType, dict]],
     replace: bool = True,
 ) -> list[str]:
-    """Create a database with typed, commented tables; with ``replace`` every table and
-    view already in the database is dropped first, so the layer starts empty.
+    """Create a database with typed, commented tables; with ``replace`` an earlier database of that
+    name is dropped first with every table and view in it.
 
     ``tables`` maps a table name to (schema, options) where options may hold ``format``
     (default parquet), ``bucket_by`` (column), ``buckets`` (int), ``comment`` and
     ``delimiter`` (for text tables). Column comments come from the schema metadata. Tables
     are external, each in a new folder under ``location``: dropping one removes its catalogue entry and
-    leaves earlier files in place. Returns the qualified table names.
+    leaves earlier files in place. Dropping a database deletes its folder, so an earlier one is first
+    moved to an empty folder; a catalogue that can't do this raises an error. Returns the
+    qualified table names.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
-    if replace:
+    if replace and spark.catalog.databaseExists(database):
         for t in spark.catalog.listTables(database):
             if not t.isTemporary:
                 kind = "VIEW" if t.tableType == "VIEW" else "TABLE"
                 spark.sql(f"DROP {kind} IF EXISTS {database}.{t.name}")
+        spark.sql(f"ALTER DATABASE {database} SET LOCATION '{location}/dropped-{uuid.uuid4().hex[:12]}'")
+        spark.sql(f"DROP DATABASE {database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     names, folder = [], f"{location}/{uuid.uuid4().hex[:12]}"
     for name, (schema, opts) in tables.items():
         qualified = f"{database}.{name}"
@@ -160,6 +164,37 @@ def update_where_in(
     return out
 
 
+def partitioned_table(df: DataFrame, table: str, key: str, path: str, parts: int = 64) -> DataFrame:
+    """Save ``df`` as a new catalogue table in a new folder below ``path``, with the rows dealt into
+    ``parts`` partitions (column ``part``) by a hash of ``key``, so that ``update_in_place`` can replace
+    a few of them."""
+    folder = f"{path.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    rows = df.withColumn("part", F.pmod(F.hash(key), F.lit(parts)))
+    rows.repartition("part").write.mode("overwrite").partitionBy("part").option("path", folder).saveAsTable(table)
+    return df.sparkSession.table(table)
+
+
+def update_in_place(
+    spark: SparkSession, table: str, keys: DataFrame, on: Sequence[str], assignments: dict[str, object], path: str
+) -> list[int]:
+    """``update_where_in`` on a ``partitioned_table``; only partitions that hold a key are written.
+
+    Each of them goes to a new folder below ``path`` and its catalogue entry then points there;
+    earlier files and all other partitions stay as they are. An update that stops halfway can be
+    repeated. Returns the numbers of the partitions that were written.
+    """
+    rows = spark.table(table)
+    # One value for each partition at most.
+    hit = sorted(r.part for r in rows.join(keys.select(*on), list(on), "left_semi").select("part").distinct().collect())
+    if hit:
+        folder = f"{path.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+        changed = update_where_in(rows.where(F.col("part").isin(hit)), keys, on, assignments)
+        changed.repartition("part").write.partitionBy("part").parquet(folder)
+        for part in hit:
+            spark.sql(f"ALTER TABLE {table} PARTITION (part = {part}) SET LOCATION '{folder}/part={part}'")
+    return hit
+
+
 def _as_col(v):
     return v if hasattr(v, "alias") else F.lit(v)
 

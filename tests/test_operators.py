@@ -4,6 +4,7 @@ quality checks, de-duplication, word count and order generation."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,9 @@ from stargrain.sources.tables import (
     create_layer,
     create_table_as,
     delimited_table,
+    partitioned_table,
     truncate_reload,
+    update_in_place,
     update_where_in,
 )
 from stargrain.streaming.append import checkpointed_append
@@ -69,9 +72,6 @@ def test_incremental_by_key_advances_mark(spark, work):
     assert sorted(r["k"] for r in spark.read.parquet(path).collect()) == [1, 2, 3, 4, 5]
     assert ex.append_extract(src, path, ["k", "v"], "k", 0) == 5
     assert spark.read.parquet(path).count() == 5
-    again = f"{work}/staged_again"
-    ex.replay_extract(src, again, ["k", "v"], "k", 0)
-    assert spark.read.parquet(again).count() == 5
 
 
 def test_incremental_by_time_holds_back_today(spark):
@@ -130,6 +130,10 @@ def test_layer_starts_empty_and_tables_can_be_emptied(spark, work):
         assert spark.table("test_layer.t").count() == 0
         append_rows(rows, "test_layer.t")
         spark.sql("CREATE VIEW test_layer.few AS SELECT k FROM test_layer.t WHERE k = 1")
+        # Replacing the layer drops the database itself, with settings of its own.
+        assert "made_up" not in str(spark.sql("DESCRIBE DATABASE EXTENDED test_layer").collect())
+        spark.sql("ALTER DATABASE test_layer SET DBPROPERTIES ('made_up' = '1')")
+    assert glob.glob(f"{work}/*/t/*.parquet")
     truncate_reload(spark, "test_layer.t", work)
     assert spark.table("test_layer.t").count() == 0
     truncate_reload(spark, "test_layer.t", work, rows.where("k = 2"))
@@ -154,6 +158,49 @@ def test_update_where_in(spark):
     assert got == [(1, "x"), (2, "set"), (3, "set")]
 
 
+def test_update_in_place_writes_only_partitions_that_change(spark, work):
+    rows = spark.range(500).selectExpr("id AS k", "'old' AS v")
+    partitioned_table(rows, "test_parts", "k", work, parts=16)
+
+    def files():
+        return {(r.part, r.f) for r in spark.table("test_parts").select("part", F.input_file_name().alias("f")).collect()}
+
+    before = files()
+    keys = spark.createDataFrame([(7,), (7,), (8,), (900,), (None,)], "k long")
+    parts = update_in_place(spark, "test_parts", keys, ["k"], {"v": "new"}, work)
+    after = files()
+    assert 1 <= len(parts) <= 2 and len({p for p, _ in before}) == 16
+    assert {p for p, _ in after - before} == set(parts)
+    assert {x for x in before if x[0] not in parts} == {x for x in after if x[0] not in parts}
+    found = {r.k: r.v for r in spark.table("test_parts").collect()}
+    assert found == {k: "new" if k in (7, 8) else "old" for k in range(500)}
+    assert update_in_place(spark, "test_parts", keys.where("k = 900"), ["k"], {"v": "x"}, work) == []
+
+
+def test_checkpointed_append_counts_all_batches(spark, work):
+    schema = spark.createDataFrame([], "k long, v string").schema
+    spark.range(130).selectExpr("id AS k", "'a' AS v").repartitionByRange(130, "k").write.parquet(f"{work}/many/0")
+    paths = (f"{work}/many/*", schema, f"{work}/many_target", f"{work}/many_ckpt")
+    assert checkpointed_append(spark, *paths, max_files_per_trigger=1) == 130
+    assert spark.read.parquet(f"{work}/many_target").count() == 130
+
+
+def test_checkpointed_append_leaves_out_repeats_of_earlier_files(spark, work):
+    rows = [(1, "a"), (1, "a"), (2, None), (None, None)]
+    paths = (f"{work}/again/*", spark.createDataFrame(rows, "k long, v string").schema, f"{work}/once", f"{work}/once_ckpt")
+
+    def land(batch, *rows):
+        spark.createDataFrame(list(rows), paths[1]).write.parquet(f"{work}/again/{batch}")
+        return checkpointed_append(spark, *paths, once_per=["k", "v"])
+
+    assert land(0, *rows) == 3
+    # Each call starts the stream again from its checkpoint.
+    assert land(1, (1, "a"), (2, None), (1, "b"), (None, None)) == 1
+    assert land(2, (1, "b")) == 0
+    assert sorted(map(str, spark.read.parquet(paths[2]).collect())) == sorted(
+        map(str, spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (None, None)], paths[1]).collect()))
+
+
 def test_checkpointed_append_reads_new_files_once(spark, work):
     landing, target, ckpt = f"{work}/landing", f"{work}/target", f"{work}/ckpt"
     schema = spark.createDataFrame([], "k long, v string").schema

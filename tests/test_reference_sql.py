@@ -16,6 +16,7 @@ CASES = [
     (cd.initial_customer_dim, cd_sql.INITIAL_CUSTOMER_DIM_SQL),
     (cd.initial_product_dim, cd_sql.INITIAL_PRODUCT_DIM_SQL),
     (cd.scd2_expire, cd_sql.SCD2_EXPIRE_SQL),
+    (cd.members_expired_in_place, cd_sql.MEMBERS_EXPIRED_IN_PLACE_SQL),
     (cd.scd2_new_versions, cd_sql.SCD2_NEW_VERSIONS_SQL),
     (cd.insert_new_members, cd_sql.INSERT_NEW_MEMBERS_SQL),
     (cd.scd1_changes, cd_sql.SCD1_CHANGES_SQL),
@@ -31,6 +32,7 @@ CASES = [
     (staging.order_key_audit, warehouse_sql.ORDER_KEY_AUDIT_SQL),
     (staging.order_extract_marks, warehouse_sql.ORDER_EXTRACT_MARKS_SQL),
     (warehouse.fact_rejects, warehouse_sql.FACT_REJECTS_SQL),
+    (staging.calendar_reload, warehouse_sql.ORDER_CALENDAR_SQL),
     (warehouse.order_calendar, warehouse_sql.ORDER_CALENDAR_SQL),
     (recipes.invalid_id_format, recipes_sql.INVALID_ID_FORMAT_SQL),
     (recipes.invalid_id_birth_date, recipes_sql.INVALID_ID_BIRTH_DATE_SQL),
