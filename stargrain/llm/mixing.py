@@ -138,10 +138,9 @@ class Mixture:
             F.broadcast(plan) if self.small else plan,
             F.col("source").eqNullSafe(F.col("other")),
         ).drop("other")
-        chance = F.least(
-            F.lit(0.999),
-            F.col("part") * F.pow("size", F.lit(self.length_power)) / F.col("mean_length"),
-        )
+        # A source without any words has a mean of 0.
+        odds = F.try_divide(F.col("part") * F.pow("size", F.lit(self.length_power)), F.col("mean_length"))
+        chance = F.least(F.lit(0.999), F.coalesce(odds, F.lit(0.0)))
         rank = (F.col("draw") / (1 - F.col("draw"))) * ((1 - chance) / chance)
         # rank / (1 + rank) keeps the order and lies between 0 and 1.
         cell = F.floor(F.when(chance > 0, rank / (1 + rank)).otherwise(1.0) * (CELLS - 1))
