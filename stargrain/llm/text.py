@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +33,29 @@ def utf8(batch: pa.RecordBatch, column: str) -> list[bytes]:
     return [b or b"" for b in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+def give_back() -> None:
+    """Return memory that is free to the system; a worker process outlives its task."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def pieces(
+    batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 2 << 20
+) -> Iterator[pa.RecordBatch]:
+    """Slices of Arrow batches with about ``size`` bytes of text each; a longer text stands alone."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends, at = np.cumsum(lengths, dtype=np.int64), 0
+        while at < batch.num_rows:
+            limit = size + (ends[at - 1] if at else 0)
+            end = max(at + 1, int(np.searchsorted(ends, limit, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+    give_back()
+
+
 # A-Z lower-cased, ASCII white space as a space.
 _PLAIN = bytes(
     32 if chr(b) in string.whitespace else b + 32 if chr(b) in string.ascii_uppercase else b
