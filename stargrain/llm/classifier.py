@@ -22,7 +22,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargrain.llm.text import utf8
+from stargrain.llm.text import pieces, utf8
+from stargrain.operators.facts import small_side
 from stargrain.session import new_work_dir
 
 # Labelled documents that the regression is fitted on, at most about so many.
@@ -49,7 +50,7 @@ def _measures(text: bytes) -> tuple[set[bytes], list[float]]:
 
 
 def _inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches, "body"):
         words, styles = zip(*map(_measures, utf8(batch, "body")))
         yield pa.RecordBatch.from_pydict(
             {
@@ -87,7 +88,7 @@ def _scored(weights: Weights, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
     """Replaces the text by the probability that the document is good."""
     intercept, words, styles = weights
     known = set(words)
-    for batch in batches:
+    for batch in pieces(batches, "body"):
         evidence = []
         for text in utf8(batch, "body"):
             found, style = _measures(text)
@@ -114,8 +115,9 @@ def classify_quality(
     prior_documents: float = 50.0,
     min_quality: float = 0.5,
     training_rows: int = TRAINING_ROWS,
+    with_text: bool = True,
 ) -> DataFrame:
-    """One row per row of ``docs``: doc (the whole row as a struct), evidence, host_quality,
+    """One row per row of ``docs``: doc (the whole row as a struct, or all but the text), evidence, host_quality,
     path_quality, quality (0 to 1) and kept.
 
     ``labels``: rows (``id_col``, good) with good 1 or 0, NULLs ignored; about ``training_rows``
@@ -131,7 +133,8 @@ def classify_quality(
     ).agg(F.min("good").cast("double").alias("good"))
     total, kinds = known.agg(F.count("*"), F.countDistinct("good")).first()
     body = F.coalesce(F.col(text_col), F.lit("")).alias("body")
-    rows = docs.select(F.struct("*").alias("doc"), body)
+    columns = [f"`{c}`" for c in docs.columns if with_text or c != text_col]
+    rows = docs.select(F.struct(*columns).alias("doc"), body)
     if kinds == 2:
         slots = 1 << 20
         share = int(slots * min(1.0, training_rows / total))
@@ -165,6 +168,9 @@ def classify_quality(
         .withColumn("path_quality", shrunk("good", "n", F.col("host_quality")))
         .select("host", "path", "overall", "host_quality", "path_quality")
     )
+    posteriors.write.parquet(f"{folder}/sites")
+    # Few sites go to the documents, so that texts aren't shuffled.
+    posteriors = small_side(spark.read.parquet(f"{folder}/sites"))
     log_odds = (
         _log_odds(F.col("evidence")) + _log_odds(F.col("path_quality")) - _log_odds(F.col("overall"))
     )

@@ -81,7 +81,7 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, and whether it stays."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "source", "lang")
-    judged = classifier.classify_quality(documents, fitness_labels(spark, folder))
+    judged = classifier.classify_quality(documents, fitness_labels(spark, folder), with_text=False)
     return judged.select("doc.doc_id", *judged.columns[1:])
 
 
