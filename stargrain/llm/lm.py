@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargrain.llm.records import frame
-from stargrain.llm.text import utf8, word_hashes
+from stargrain.llm.text import give_back, pieces, utf8, word_hashes
 from stargrain.session import new_work_dir, shuffle_partitions
 
 # Hash that stands for the end of a text.
@@ -40,7 +40,10 @@ DISCOUNT = 0.75
 ORDER = 3
 # Steps of a stored logarithm: 16 bits reach down to 10 ** -16.
 STEPS = 4096.0
-_BATCH = 2000
+# Numbers that are packed at a time.
+_PACKED = 1 << 15
+# Bytes of text that are counted at a time: more of them share more n-grams, and shuffle fewer rows.
+_PIECE = 4 << 20
 
 
 class Sequence:
@@ -51,13 +54,17 @@ class Sequence:
         n, base = len(values), int(values[0])
         values = values - np.uint64(base)
         low = min(56, max(0, (int(values[-1]) // n).bit_length() - 1))
-        lows = np.zeros((n * low + 63) // 64 * 64 + 64, np.uint8)
-        for bit in range(low):  # bit b of number i stands at i * low + b
-            lows[np.arange(n) * low + bit] = (values >> np.uint64(bit)) & np.uint64(1)
+        lows = np.zeros((n * low + 63) // 64 * 8 + 8, np.uint8)
+        for at in range(0, n, _PACKED):  # a multiple of 8 numbers fills whole bytes
+            part = values[at : at + _PACKED]
+            # Bit b of number i stands at i * low + b.
+            bits = (part[:, None] >> np.arange(low, dtype=np.uint64)).astype(np.uint8) & np.uint8(1)
+            packed = np.packbits(bits, bitorder="little")
+            lows[at * low // 8 : at * low // 8 + len(packed)] = packed
         highs = (values >> np.uint64(low)).astype(np.int64)
         gaps = np.ones((int(highs[-1]) + n + 1) // 64 * 64 + 64, np.uint8)  # 1: next high part
         gaps[highs + np.arange(n)] = 0
-        lows, gaps = (np.packbits(b, bitorder="little").tobytes() for b in (lows, gaps))
+        lows, gaps = lows.tobytes(), np.packbits(gaps, bitorder="little").tobytes()
         before = np.cumsum(np.bitwise_count(np.frombuffer(gaps, "<u8")), dtype="<i8").tobytes()
         return struct.pack("<5Q", n, base, low, len(lows), len(gaps)) + lows + gaps + before
 
@@ -254,23 +261,22 @@ def _packed(keys: np.ndarray, counts: np.ndarray, bucket: np.ndarray) -> pa.Reco
 def _counted(
     buckets: int, model: tuple, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Counts of the entries of the level that the model lacks next, in some thousand texts at a
+    """Counts of the entries of the level that the model lacks next, in some megabytes of text at a
     time."""
     trie = Trie(*model)
-    for batch in batches:
-        for at in range(0, batch.num_rows, _BATCH):
-            keys, starts = _tokens(utf8(batch.slice(at, _BATCH), "text"))
-            if trie.fans:
-                keys = trie.read(keys, starts)[1]
-            keys, counts = np.unique(keys, return_counts=True)
-            if trie.fans:  # spread, as a frequent word has many successors
-                bucket = (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)
-                order = np.argsort(bucket.astype(np.int16 if buckets < 1 << 15 else int), kind="stable")
-                keys, counts, bucket = keys[order], counts[order], bucket[order]
-            else:  # by leading bits, so that the buckets ascend
-                bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            if len(keys):
-                yield _packed(keys, counts, bucket)
+    for part in pieces(batches, size=_PIECE):
+        keys, starts = _tokens(utf8(part, "text"))
+        if trie.fans:
+            keys = trie.read(keys, starts)[1]
+        keys, counts = np.unique(keys, return_counts=True)
+        if trie.fans:  # spread, as a frequent word has many successors
+            bucket = (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(buckets)
+            order = np.argsort(bucket.astype(np.int16 if buckets < 1 << 15 else int), kind="stable")
+            keys, counts, bucket = keys[order], counts[order], bucket[order]
+        else:  # by leading bits, so that the buckets ascend
+            bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+        if len(keys):
+            yield _packed(keys, counts, bucket)
 
 
 def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -290,6 +296,7 @@ def _merged(width: int, table: pa.Table) -> pa.Table:
 
 
 def _segment(table: pa.Table, size: int, total: int, data: bytes) -> pa.Table:
+    give_back()
     bucket = table.column("bucket")[0].as_py()
     return pa.table({"bucket": [bucket], "size": [size], "total": [total], "data": [data]})
 
@@ -386,12 +393,10 @@ def train(docs: DataFrame, text_col: str = "text") -> tuple[list[str], int, tupl
 
 def _scores(model: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     trie = Trie(*model)
-    for batch in batches:
-        for at in range(0, batch.num_rows, _BATCH):
-            part = batch.slice(at, _BATCH)
-            kept = {n: part.column(n) for n in part.schema.names if n != "text"}
-            scores = trie.score(utf8(part, "text"))
-            yield pa.RecordBatch.from_pydict(kept | {n: pa.array(v) for n, v in scores.items()})
+    for part in pieces(batches):
+        kept = {n: part.column(n) for n in part.schema.names if n != "text"}
+        scores = trie.score(utf8(part, "text"))
+        yield pa.RecordBatch.from_pydict(kept | {n: pa.array(v) for n, v in scores.items()})
 
 
 def score_documents(
