@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from stargrain.llm.text import mix, utf8, word_hashes
+from stargrain.llm.text import give_back, mix, pieces, utf8, word_hashes
 from stargrain.session import new_work_dir, shuffle_partitions
 
 # Shingles with at least this share of all occurrences count as common: a million at most.
@@ -68,32 +68,30 @@ def _classes(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     """A row for each document, with its set if it is the first of its class in the task; and
     one for each shingle that recurs within some hundreds of these sets."""
     done: set[int] = set()
-    for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            sets = shingle_sets(utf8(part, "text"), width)
-            names = [xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
-            new = []
-            for name, own in zip(names, sets):
-                new.append(None if name is None or name in done else own)
-                done.add(name)
-            all_new = np.sort(np.concatenate([s for s in new if s is not None] or [sets[0][:0]]))
-            edges = np.flatnonzero(np.diff(all_new, prepend=-1, append=-1) != 0)
-            counts = np.diff(edges)
-            often = counts > 2
-            values, counts = all_new[edges[:-1][often]], counts[often]
-            none = pa.nulls(len(values), pa.int64())
-            items = _lists([s if s is not None else own[:0] for s, own in zip(new, sets)])
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "id": pa.concat_arrays([part.column("id"), none]),
-                    "row": pa.concat_arrays([part.column("row"), none]),
-                    "class": pa.concat_arrays([pa.array(names, pa.int64()), none]),
-                    "n": pa.array([*map(len, sets), *counts.tolist()], pa.int64()),
-                    "shingle": pa.concat_arrays([pa.nulls(len(sets), pa.int64()), pa.array(values)]),
-                    "items": pa.concat_arrays([items, _lists([values[:0]] * len(values))]),
-                }
-            )
+    for part in pieces(batches):
+        sets = shingle_sets(utf8(part, "text"), width)
+        names = [xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
+        new = []
+        for name, own in zip(names, sets):
+            new.append(None if name is None or name in done else own)
+            done.add(name)
+        all_new = np.sort(np.concatenate([s for s in new if s is not None] or [sets[0][:0]]))
+        edges = np.flatnonzero(np.diff(all_new, prepend=-1, append=-1) != 0)
+        counts = np.diff(edges)
+        often = counts > 2
+        values, counts = all_new[edges[:-1][often]], counts[often]
+        none = pa.nulls(len(values), pa.int64())
+        items = _lists([s if s is not None else own[:0] for s, own in zip(new, sets)])
+        yield pa.RecordBatch.from_pydict(
+            {
+                "id": pa.concat_arrays([part.column("id"), none]),
+                "row": pa.concat_arrays([part.column("row"), none]),
+                "class": pa.concat_arrays([pa.array(names, pa.int64()), none]),
+                "n": pa.array([*map(len, sets), *counts.tolist()], pa.int64()),
+                "shingle": pa.concat_arrays([pa.nulls(len(sets), pa.int64()), pa.array(values)]),
+                "items": pa.concat_arrays([items, _lists([values[:0]] * len(values))]),
+            }
+        )
 
 
 def _spare(sizes):
@@ -145,6 +143,7 @@ def _prefixes(
             {"bucket": pa.array([n for n, _, _ in full], pa.int32())}
             | {n: pa.array(c, pa.binary()) for n, c in zip(("shingle", "class", "n"), packed)}
         )
+    give_back()
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,6 +167,8 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [pa.array(x[found][piece]) for x in (shingle, names, sizes)], ["shingle", "class", "n"]
         )
+    del shingle, names, sizes
+    give_back()
 
 
 @contextmanager
