@@ -23,6 +23,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from stargrain.llm.text import pieces
+
 # How byte-level vocabularies split text before merging, after the space-separated chunks.
 SPLIT = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -212,14 +214,11 @@ def _mapped(
     spec: str, text_col: str, columns: Callable, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     codec = _codec(spec)
-    for batch in batches:
-        # A few hundred texts at a time keep the ids of one step small.
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            ids = [codec.encode(t or "") for t in part.column(text_col).to_pylist()]
-            kept = {n: part.column(n) for n in part.schema.names if n != text_col}
-            new = {"n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64())}
-            yield pa.RecordBatch.from_pydict(kept | new | columns(codec, ids))
+    for part in pieces(batches, text_col, 1 << 20):
+        ids = [codec.encode(t or "") for t in part.column(text_col).to_pylist()]
+        kept = {n: part.column(n) for n in part.schema.names if n != text_col}
+        new = {"n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64())}
+        yield pa.RecordBatch.from_pydict(kept | new | columns(codec, ids))
 
 
 def _ids(codec: Codec, ids: list[bytes]) -> dict[str, pa.Array]:
