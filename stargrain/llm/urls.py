@@ -98,17 +98,16 @@ Branch = tuple[list[str], float, float]
 
 
 def _similar(siblings: list[Branch], z: float) -> list[Branch]:
-    """Merges neighbours, by their share of bad pages, that don't differ significantly."""
+    """Merges siblings, in the order of their share of bad pages, where one doesn't differ significantly
+    from all those that are merged before it together."""
     merged: list[Branch] = []
-    n0 = bad0 = 0.0
     for names, n, bad in sorted(siblings, key=lambda s: (s[2] / s[1], s[0])):
+        others, n0, bad0 = merged[-1] if merged else ([], n, bad)
         pooled = (bad0 + bad) / (n0 + n)
         if merged and bad / n - bad0 / n0 <= z * (pooled * (1 - pooled) * (1 / n0 + 1 / n)) ** 0.5:
-            others, all_n, all_bad = merged.pop()
-            merged.append((others + names, all_n + n, all_bad + bad))
+            merged[-1] = (others + names, n0 + n, bad0 + bad)
         else:
             merged.append((names, n, bad))
-        n0, bad0 = n, bad
     return merged
 
 
