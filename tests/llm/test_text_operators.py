@@ -254,11 +254,6 @@ def test_language_model_scores_words_by_the_two_before(docs):
         assert row.score == pytest.approx(expected, abs=2e-4 * len(tokens))
 
 
-@pytest.fixture(scope="module")
-def tokenizer_dir():
-    return os.environ["TOKENIZER_DIR"]
-
-
 def test_bpe_matches_the_library(spark, tokenizer_dir):
     from tokenizers import Tokenizer
 
