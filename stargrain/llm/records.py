@@ -11,26 +11,30 @@ at all and may lie in any store that Spark writes to.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stargrain.llm.text import utf8
+from stargrain.llm.text import pieces, utf8
 from stargrain.session import shuffle_partitions
 
 MASK_DELTA = 0xA282EAD8
 HEAD = struct.Struct("<BBq")
 # A reader holds one file at a time; files end after so many records.
 RECORDS_PER_FILE = 10_000
-REMEMBERED = 200_000
+REMEMBERED = 500_000
+# Words that the tokenizer takes as one unit, so that many can be encoded together.
+_UNIT = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_TOGETHER = 200
 
 
 def masked_checksum(data: bytes) -> int:
@@ -72,50 +76,68 @@ def unpack(payload: bytes) -> tuple[int | None, np.ndarray]:
     return None if missing else doc_id, np.frombuffer(payload, f"<u{width}", offset=HEAD.size)
 
 
-@lru_cache(1)
-def _tokenizer(spec: str, end_id: int) -> tuple[Any, int, dict[bytes, bytes]]:
-    """The tokenizer of a worker process, the width of its ids in bytes and the words it has
-    seen; they outlive a task."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-    from tokenizers import Tokenizer
+class Words(dict):
+    """Ids of words, as little-endian bytes of ``width`` each. No token crosses white space, so texts are
+    encoded by their words, and only words that aren't remembered are given to the tokenizer."""
+
+    def __init__(self, spec: str, end_id: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(spec)
+        vocab, suffix = self.tokenizer.get_vocab(), json.loads(spec)["model"].get("end_of_word_suffix")
+        self.width = 2 if max(*vocab.values(), end_id) < 1 << 16 else 4
+        # Tokens that close a unit, where the vocabulary marks them.
+        self.closing = np.zeros(max(vocab.values()) + 1, bool)
+        self.closing[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
+
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, f"<u{self.width}") for e in found]
+
+    def learn(self, words: set[bytes]) -> None:
+        texts = [(w, w.decode()) for w in words]
+        units = [(w, t) for w, t in texts if _UNIT.fullmatch(t)] if self.closing.any() else []
+        if units:
+            lines = [" ".join(t for _, t in units[i : i + _TOGETHER]) for i in range(0, len(units), _TOGETHER)]
+            ids = np.concatenate(self._encode(lines))
+            ends = ((np.flatnonzero(self.closing[ids]) + 1) * self.width).tolist()
+            data = ids.tobytes()
+            self.update((w, data[a:b]) for (w, _), a, b in zip(units, [0, *ends], ends, strict=False))
+            if len(ends) != len(units):
+                raise ValueError("the tokenizer splits a run of letters into several units")
+        rest = [(w, t) for w, t in texts if w not in self]
+        self.update((w, i.tobytes()) for (w, _), i in zip(rest, self._encode([t for _, t in rest])))
+
 
-    tokenizer = Tokenizer.from_str(spec)
-    width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-    return tokenizer, width, {}
+@lru_cache(1)
+def _words(spec: str, end_id: int) -> Words:
+    """The words that a worker process remembers; they outlive a task."""
+    return Words(spec, end_id)
 
 
 def _framed(
     spec: str, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Encodes texts and frames them. No token crosses white space, so a worker asks the
-    tokenizer only for words it hasn't seen and joins their ids."""
-    tokenizer, width, known = _tokenizer(spec, end_id)
-    kind, end = f"<u{width}", end_id.to_bytes(width, "little")
+    """Encodes texts and frames them."""
+    known = _words(spec, end_id)
+    end = end_id.to_bytes(known.width, "little")
     lowers = '"Lowercase"' in spec  # then A-Z may be lower-cased before words are looked up
-    for batch in batches:
-        for at in range(0, batch.num_rows, 500):
-            part = batch.slice(at, 500)
-            texts = [
-                (t.lower() if lowers and b"<|" not in t else t).split() for t in utf8(part, "text")
-            ]
-            if len(known) > REMEMBERED:
-                known.clear()
-            new = set().union(*texts) - known.keys()
-            # A full stop or comma after a letter is a token of its own.
-            closed = {w for w in new if w[-1:] in (b".", b",") and w[-2:-1].isalpha()}
-            apart = {w[:-1] for w in closed} | {w[-1:] for w in closed}
-            asked = list(((new - closed) | apart) - known.keys())
-            found = tokenizer.encode_batch_fast(
-                [w.decode() for w in asked], add_special_tokens=False
-            )
-            known.update((w, np.array(e.ids, kind).tobytes()) for w, e in zip(asked, found))
-            known.update((w, known[w[:-1]] + known[w[-1:]]) for w in closed)
-            heads = (HEAD.pack(width, i is None, i or 0) for i in part.column("id").to_pylist())
-            rows = [
-                frame(head + b"".join(map(known.__getitem__, words)) + end)
-                for head, words in zip(heads, texts)
-            ]
-            yield pa.RecordBatch.from_pydict({"frame": pa.array(rows, pa.binary())})
+    for part in pieces(batches):
+        texts = [(t.lower() if lowers and b"<|" not in t else t).split() for t in utf8(part, "text")]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = set().union(*texts) - known.keys()
+        # A full stop or comma after a letter is a token of its own.
+        closed = [w for w in new if w[-1] in b".," and w[-2:-1].isalpha()]
+        new.difference_update(closed)
+        new.update(w for c in closed for w in (c[:-1], c[-1:]) if w not in known)
+        known.learn(new)
+        known.update((w, known[w[:-1]] + known[w[-1:]]) for w in closed)
+        heads = (HEAD.pack(known.width, i is None, i or 0) for i in part.column("id").to_pylist())
+        rows = [frame(head + b"".join(map(known.__getitem__, words)) + end) for head, words in zip(heads, texts)]
+        yield pa.RecordBatch.from_pydict({"frame": pa.array(rows, pa.binary())})
 
 
 def write_records(
