@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargrain.llm import (
@@ -67,12 +67,32 @@ def fitness_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _shown_document(url: Column) -> Column:
+    """The number in an address whose path is a two-letter language and a document's number, as in
+    /en/474, /en/474/ or /en/474.html; NULL for other addresses."""
+    path = urls.host_and_path(url)[1]
+    return F.regexp_extract(path, r"^/[A-Za-z]{2}/([0-9]+)(?:/|\.html)?\z", 1).try_cast("long")
+
+
+# The same by DuckDB.
+DOCUMENT_PAGES_SQL = r"""
+SELECT page_id, doc_id
+FROM (SELECT page_id, regexp_extract(split_part(split_part(url, '#', 1), '?', 1),
+        '^[^:/]*://[^/]*/[A-Za-z]{2}/([0-9]+)(/|\.html)?$', 1) AS number FROM pages)
+JOIN documents ON doc_id = try_cast(number AS BIGINT)"""
+
+
+def document_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document each page shows, by the page's address; pages of no known document are left out."""
+    pages = read_table(spark, folder, "pages").select("page_id", _shown_document(F.col("url")).alias("doc_id"))
+    return pages.join(read_table(spark, folder, "documents").select("doc_id"), "doc_id").select("page_id", "doc_id")
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's address is allowed. The first number in a page's path is the
-    document that it shows, so the labels of documents are those of their pages."""
+    """Whether each page's address is allowed. The labels of documents are those of the pages that show
+    them."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
-    number = F.regexp_extract(urls.host_and_path(F.col("url"))[1], "([0-9]+)", 1)
-    labels = pages.select("url", number.try_cast("long").alias("doc_id")).join(
+    labels = pages.select("url", _shown_document(F.col("url")).alias("doc_id")).join(
         fitness_labels(spark, folder), "doc_id"
     )
     return urls.judge_urls(pages, labels.select("url", (1 - F.col("good")).alias("bad")))

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+import oracle
 from stargrain.llm import bpe, queries, records, rules, text, urls
 
 SPACE = " \t\n\r\x0b\x0c"
@@ -97,6 +98,17 @@ def test_address_rules_match_brute_force(spark):
         assert (row.host, row.path, row.rule, row.verdict) == (host, path, rule, verdict), row.url
 
 
+def test_pages_show_documents(spark, tmp_path, sf_small, odd_dir):
+    paths = ["/en/1", "/fr/2/", "/DE/3.html?x=/en/1", "/en/1#/en/2", "/en/99", "/eng/1", "/en/1/2", "/en/x1", "/en/1.htm"]
+    paths += ["/1", "/en/1\n", "/en/" + "9" * 30]
+    pages = [*enumerate([f"https://h.test{p}" for p in paths]), (50, None), (51, "/en/1")]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(f"{tmp_path}/pages.parquet")
+    spark.createDataFrame([(1, None), (2, "x"), (3, "x")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert sorted(map(tuple, queries.document_pages(spark, str(tmp_path)).collect())) == [(0, 1), (1, 2), (2, 3), (3, 1)]
+    for folder in (sf_small, odd_dir):
+        assert oracle.check(queries.document_pages(spark, folder), folder, queries.DOCUMENT_PAGES_SQL) == ""
+
+
 def test_branches_do_not_chain():
     """Neighbours differ little, but the first and the last branch are nothing alike."""
     leaves = [(f"b{share}", 20, share / 5) for share in (0, 15, 35, 60, 85, 100)]
