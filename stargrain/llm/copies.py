@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from stargrain.llm.text import utf8
+from stargrain.llm.text import give_back, pieces, utf8
 from stargrain.session import new_work_dir, shuffle_partitions
 
 # Leading bytes that order the ranges; a hash of the whole text orders texts that agree
@@ -38,7 +38,7 @@ def normalise(text: bytes) -> bytes:
 
 def _with_keys(text_col: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replaces the text by its normalised form, with the leading bytes and the hash."""
-    for batch in batches:
+    for batch in pieces(batches, text_col):
         bodies = [normalise(t) for t in utf8(batch, text_col)]
         kept = {n: batch.column(n) for n in batch.schema.names if n != text_col}
         yield pa.RecordBatch.from_pydict(
@@ -122,6 +122,7 @@ def _grouped_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     close()
     if out:
         yield flush()
+    give_back()
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -189,6 +190,7 @@ def _first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc", "part", "run", "hash"],
         )
         run += len(starts)
+    give_back()
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
