@@ -23,7 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from stargrain.llm.text import pieces
+from stargrain.llm.text import give_back, pieces
 
 # How byte-level vocabularies split text before merging, after the space-separated chunks.
 SPLIT = regex.compile(
@@ -211,14 +211,17 @@ def _codec(spec: str) -> Codec:
 
 
 def _mapped(
-    spec: str, text_col: str, columns: Callable, batches: Iterator[pa.RecordBatch]
+    spec: str, text_col: str, columns: Callable, keep: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    codec = _codec(spec)
+    codec = _codec(spec) if keep else Codec(spec)
     for part in pieces(batches, text_col, 1 << 20):
         ids = [codec.encode(t or "") for t in part.column(text_col).to_pylist()]
         kept = {n: part.column(n) for n in part.schema.names if n != text_col}
         new = {"n_tokens": pa.array([len(i) // 4 for i in ids], pa.int64())}
         yield pa.RecordBatch.from_pydict(kept | new | columns(codec, ids))
+    if not keep:
+        del codec
+        give_back()
 
 
 def _ids(codec: Codec, ids: list[bytes]) -> dict[str, pa.Array]:
@@ -234,14 +237,14 @@ def _digests(codec: Codec, ids: list[bytes]) -> dict[str, pa.Array]:
 
 
 def _encoded(
-    docs: DataFrame, tokenizer: str, id_col: str, text_col: str, columns: Callable, schema: str
+    docs: DataFrame, tokenizer: str, id_col: str, text_col: str, columns: Callable, keep: bool, schema: str
 ) -> DataFrame:
     with open(tokenizer, encoding="utf-8") as f:
         spec = f.read()
     rows = docs.select(id_col, text_col)
     kind = rows.schema[id_col].dataType.simpleString()
     return rows.mapInArrow(
-        partial(_mapped, spec, text_col, columns), f"`{id_col}` {kind}, n_tokens long, {schema}"
+        partial(_mapped, spec, text_col, columns, keep), f"`{id_col}` {kind}, n_tokens long, {schema}"
     )
 
 
@@ -252,9 +255,10 @@ def encode_documents(
 
     ``tokenizer`` is the path of a byte-level BPE file in the tokenizers library's JSON format;
     it is read where the job starts and sent to the tasks (a few MB). Strings of special tokens
-    become these tokens. NULL and empty text has no tokens.
+    become these tokens. NULL and empty text has no tokens. Each task builds its own codec and drops it,
+    which takes about a second but leaves the workers' memory to the next job.
     """
-    return _encoded(docs, tokenizer, id_col, text_col, _ids, "ids binary")
+    return _encoded(docs, tokenizer, id_col, text_col, _ids, False, "ids binary")
 
 
 def encoding_digests(
@@ -263,5 +267,5 @@ def encoding_digests(
     """Like ``encode_documents`` with SHA-256 digests of the ids and of the text decoded from
     them in place of the ids, to compare encodings without keeping them."""
     return _encoded(
-        docs, tokenizer, id_col, text_col, _digests, "ids_sha256 string, decoded_sha256 string"
+        docs, tokenizer, id_col, text_col, _digests, True, "ids_sha256 string, decoded_sha256 string"
     )
