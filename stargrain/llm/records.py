@@ -14,10 +14,12 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +36,9 @@ RECORDS_PER_FILE = 10_000
 REMEMBERED = 500_000
 # Words that the tokenizer takes as one unit, so that many can be encoded together.
 _UNIT = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_TOGETHER = 200
+_UNIT_LETTERS = "".join(c for c in map(chr, range(0x41, 0x100)) if _UNIT.fullmatch(c))
+_PUNCTUATION = string.punctuation.encode()
+_TOGETHER = 1000
 
 
 def masked_checksum(data: bytes) -> int:
@@ -76,6 +80,28 @@ def unpack(payload: bytes) -> tuple[int | None, np.ndarray]:
     return None if missing else doc_id, np.frombuffer(payload, f"<u{width}", offset=HEAD.size)
 
 
+def _letter_tokenizer(spec: str):
+    """A tokenizer for runs of Latin letters that are lower-cased, separated by spaces. It leaves out
+    the steps that don't change such text; None if the tokenizer has other steps."""
+    from tokenizers import Tokenizer
+
+    parts = json.loads(spec)
+    steps = parts["normalizer"] or {"normalizers": []}
+    names = {step["type"] for step in steps.get("normalizers", [steps])}
+    spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    replaced = [s for s in steps.get("normalizers", []) if s["type"] == "Replace" and s != spaces]
+    if replaced or "Lowercase" not in names or names - {"NFC", "Lowercase", "Replace"}:
+        return None
+    split = Tokenizer.from_str(spec).pre_tokenizer
+    if split is None or len(split.pre_tokenize_str(_UNIT_LETTERS.lower())) != 1:
+        return None
+    kinds = parts["pre_tokenizer"].get("pretokenizers", [parts["pre_tokenizer"]])
+    as_bytes = [k for k in kinds if k["type"] == "ByteLevel"]
+    parts["normalizer"], parts["added_tokens"] = None, []
+    parts["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, *as_bytes]}
+    return Tokenizer.from_str(json.dumps(parts))
+
+
 class Words(dict):
     """Ids of words, as little-endian bytes of ``width`` each. No token crosses white space, so texts are
     encoded by their words, and only words that aren't remembered are given to the tokenizer."""
@@ -86,14 +112,16 @@ class Words(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(spec)
+        self.letters = _letter_tokenizer(spec)
         vocab, suffix = self.tokenizer.get_vocab(), json.loads(spec)["model"].get("end_of_word_suffix")
         self.width = 2 if max(*vocab.values(), end_id) < 1 << 16 else 4
+        self.marks = [t["content"].encode() for t in json.loads(spec).get("added_tokens", [])]
         # Tokens that close a unit, where the vocabulary marks them.
         self.closing = np.zeros(max(vocab.values()) + 1, bool)
         self.closing[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
 
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    def _encode(self, texts: list[str], tokenizer=None) -> list[np.ndarray]:
+        found = (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, f"<u{self.width}") for e in found]
 
     def learn(self, words: set[bytes]) -> None:
@@ -101,7 +129,9 @@ class Words(dict):
         units = [(w, t) for w, t in texts if _UNIT.fullmatch(t)] if self.closing.any() else []
         if units:
             lines = [" ".join(t for _, t in units[i : i + _TOGETHER]) for i in range(0, len(units), _TOGETHER)]
-            ids = np.concatenate(self._encode(lines))
+            if self.letters:
+                lines = [line.lower() for line in lines]
+            ids = np.concatenate(self._encode(lines, self.letters))
             ends = ((np.flatnonzero(self.closing[ids]) + 1) * self.width).tolist()
             data = ids.tobytes()
             self.update((w, data[a:b]) for (w, _), a, b in zip(units, [0, *ends], ends, strict=False))
@@ -125,16 +155,23 @@ def _framed(
     end = end_id.to_bytes(known.width, "little")
     lowers = '"Lowercase"' in spec  # then A-Z may be lower-cased before words are looked up
     for part in pieces(batches):
-        texts = [(t.lower() if lowers and b"<|" not in t else t).split() for t in utf8(part, "text")]
+        texts = utf8(part, "text")
+        marks = [mark for mark in known.marks if any(mark in t for t in texts)]
+        texts = [(t.lower() if lowers and b"<|" not in t else t).split() for t in texts]
         if len(known) > REMEMBERED:
             known.clear()
-        new = set().union(*texts) - known.keys()
-        # A full stop or comma after a letter is a token of its own.
-        closed = [w for w in new if w[-1] in b".," and w[-2:-1].isalpha()]
-        new.difference_update(closed)
-        new.update(w for c in closed for w in (c[:-1], c[-1:]) if w not in known)
+        new: set[bytes] = set()
+        for words in texts:
+            new.update(filterfalse(known.__contains__, words))
+        # Punctuation after a letter is a unit of its own.
+        ends = ((w, len(w.rstrip(_PUNCTUATION))) for w in new if w[-1] in _PUNCTUATION)
+        closed = [(w, w[:at], w[at:]) for w, at in ends if w[at - 1 : at].isalpha()]
+        if marks:
+            closed = [c for c in closed if not any(mark in c[0] for mark in marks)]
+        new.difference_update([w for w, _, _ in closed])
+        new.update(w for _, *parts in closed for w in parts if w not in known)
         known.learn(new)
-        known.update((w, known[w[:-1]] + known[w[-1:]]) for w in closed)
+        known.update((w, known[body] + known[tail]) for w, body, tail in closed)
         heads = (HEAD.pack(known.width, i is None, i or 0) for i in part.column("id").to_pylist())
         rows = [frame(head + b"".join(map(known.__getitem__, words)) + end) for head, words in zip(heads, texts)]
         yield pa.RecordBatch.from_pydict({"frame": pa.array(rows, pa.binary())})

@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -290,6 +291,21 @@ def test_records_round_trip(spark, docs, tokenizer_dir, tmp_path):
         start += len(ids)
 
 
+def test_records_of_odd_words(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    library, draw = Tokenizer.from_file(path), random.Random(3)
+    parts = [" ", "\n", "the", "Über", "ÉTÉ", "ß", "'s", "ing", "日本", "12", "e\u0301", "?!", ".", ",", "'", "$$$", "İ"]
+    parts += ["<|endoftext|>", "<|", "|>", "x" * 70]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 12))) for _ in range(5000)]
+    batch = pa.RecordBatch.from_pydict({"id": range(len(texts)), "text": texts})
+    (framed,) = records._framed(open(path, encoding="utf-8").read(), 1, iter([batch]))
+    for text, data in zip(texts, framed.column("frame").to_pylist(), strict=True):
+        ((_, payload),) = records.frames(data)
+        assert records.unpack(payload)[1].tolist() == library.encode(text, add_special_tokens=False).ids + [1], text
+
+
 def test_empty_tables(spark, none, tokenizer_dir, tmp_path):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
     labels = spark.createDataFrame([], "doc_id long, good int")
