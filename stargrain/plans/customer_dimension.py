@@ -26,6 +26,7 @@ from stargrain.operators.dimensions import (
     type1_changes,
     valid_on,
 )
+from stargrain.operators.ranges import apply_changed_ranges
 from stargrain.operators.snapshots import (
     ambiguous_keys,
     change_summary,
@@ -120,6 +121,15 @@ def members_expired_in_place(spark: SparkSession, folder: str) -> DataFrame:
     return spark.table(table).drop("part")
 
 
+def customer_dim_by_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension after the first daily run, which only joins the ranges of customer numbers
+    whose checksums differ from the first copy's."""
+    extracts = customer_extracts(spark, folder)
+    dim = load_initial(extracts, CUSTOMER, new_work_dir(spark, "customer_dim_by_ranges"))
+    before, after = copy_at(extracts, first_copy_time(extracts)), copy_at(extracts, copy_on(extracts, FIRST_RUN_DATE))
+    return apply_changed_ranges(dim, before, after, CUSTOMER, FIRST_RUN_DATE).next_dimension
+
+
 def scd2_expire(spark: SparkSession, folder: str) -> DataFrame:
     """Current rows the first daily run closes: reason 'deleted' or 'moved', expiry P."""
     result, _ = first_run(spark, folder, "scd2_expire")

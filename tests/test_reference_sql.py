@@ -17,6 +17,7 @@ CASES = [
     (cd.initial_product_dim, cd_sql.INITIAL_PRODUCT_DIM_SQL),
     (cd.scd2_expire, cd_sql.SCD2_EXPIRE_SQL),
     (cd.members_expired_in_place, cd_sql.MEMBERS_EXPIRED_IN_PLACE_SQL),
+    (cd.customer_dim_by_ranges, cd_sql.PERIODIC_LOAD_DIMENSION_SQL),
     (cd.scd2_new_versions, cd_sql.SCD2_NEW_VERSIONS_SQL),
     (cd.insert_new_members, cd_sql.INSERT_NEW_MEMBERS_SQL),
     (cd.scd1_changes, cd_sql.SCD1_CHANGES_SQL),
