@@ -4,9 +4,11 @@ Only one sequence of tokens is what the merges make of a word. The automaton acc
 these sequences: it starts with one state that loops on every byte, and each merge (a, b) adds a
 gadget. The gadget gives the arcs labelled a a new target, a copy of the old one without its arc
 b, and adds arcs labelled ab, to where b led, wherever a could be followed by b. All arcs of a
-label end in the same state, and the copies made for one label differ by one arc each, so they
-are stored as one table: which arc went missing with which merge. A word is encoded by
-following the one path that spells it. Decoding emits the byte labels of the arcs.
+label end in the same state, so there is one state for each token, and the automaton is a table
+of states by labels. It is compiled for the first tokens, which make up most of a text. For all
+tokens it would take V² bits (some 300 MB for 50,000), so the arcs of later ones are found by tracing the
+gadgets back and then remembered. A word is encoded by following the one path that spells it.
+Decoding emits the byte labels of the arcs.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ SPLIT = regex.compile(
 INNER_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 # Encoded chunks, and pairs of neighbouring tokens, that a worker remembers before it starts anew.
 REMEMBERED = 300_000
+# States of the compiled table, which takes the square of it in bytes.
+STATES = 4096
 # Leading bytes by which tokens are looked up.
 STEM = 4
 
@@ -44,15 +48,39 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def compile_table(places: dict[int, int], merges: list[tuple[int, int, int]]) -> list[bytes]:
+    """Rows of the transition table of the tokens in ``places`` (token: its row and column): 1 where
+    the state behind the row's token has an arc labelled with the column's token.
+
+    A merged token must come after its parts in ``merges`` and may only have a place if they have.
+    """
+    table = np.zeros((len(places), len(places)), np.uint8)
+    merged = {token for _, _, token in merges}
+    loops = [place for token, place in places.items() if token not in merged]
+    table[np.ix_(loops, loops)] = 1
+    for a, b, ab in merges:
+        if a not in places or b not in places:
+            continue
+        a, b = places[a], places[b]
+        # Behind ab one may go on as behind b before the merge; an arc ab stands wherever an arc a
+        # does after it. The order matters where a is b: three of them are ab, a and not a, ab.
+        if ab in places:
+            table[places[ab]] = table[b]
+        table[a, b] = 0
+        if ab in places:
+            table[:, places[ab]] = table[:, a]
+    return [row.tobytes() for row in table]
+
+
 class MergeAutomaton:
     """The automaton of a merge list. Tokens are ids; ``labels`` has their bytes."""
 
     def __init__(self, labels: dict[int, bytes], merges: list[tuple[int, int, int]]):
         """``merges``: (left, right, merged) in order of priority."""
-        self.labels, self.ids = labels, {label: token for token, label in labels.items()}
+        self.labels = labels
         # Leading bytes: lengths of the tokens that start so, the longest first.
         stems: dict[bytes, set[int]] = {}
-        for label in self.ids:
+        for label in labels.values():
             if len(label) >= STEM:
                 stems.setdefault(label[:STEM], set()).add(len(label))
         short = tuple(range(STEM - 1, 0, -1))
@@ -71,6 +99,11 @@ class MergeAutomaton:
                 raise ValueError(f"two merges make token {merged}")
             self.parts[merged], self.made[merged] = (a, b), number
             self.missing[a][b] = number
+        # Tokens in the order of their merges; words are encoded by places in this order.
+        self.tokens = sorted(labels, key=self.made.__getitem__)
+        self.ids = {labels[token]: place for place, token in enumerate(self.tokens)}
+        self.places = {token: place for place, token in enumerate(self.tokens[:STATES])}
+        self.table = compile_table(self.places, merges)
 
     def allows(self, last: int, token: int) -> bool:
         """Whether the state behind the label ``last`` has an arc labelled ``token``.
@@ -100,8 +133,9 @@ class MergeAutomaton:
         ids, lengths, short, allowed, size = (
             self.ids, self.lengths, self.short, self.allowed, len(word)
         )
+        tokens, table, states = self.tokens, self.table, len(self.table)
         if (token := ids.get(word)) is not None:
-            return [token]
+            return [tokens[token]]
         if len(allowed) > REMEMBERED:
             allowed.clear()
         out: list[int] = []
@@ -115,9 +149,11 @@ class MergeAutomaton:
                 if token is None:
                     continue
                 if out:
-                    pair = out[-1] << 32 | token
-                    if (fits := allowed.get(pair)) is None:
-                        fits = allowed[pair] = self.allows(out[-1], token)
+                    last = out[-1]
+                    if last < states and token < states:
+                        fits = table[last][token]
+                    elif (fits := allowed.get(pair := last << 32 | token)) is None:
+                        fits = allowed[pair] = self.allows(tokens[last], tokens[token])
                     if not fits:
                         continue
                 out.append(token)
@@ -129,7 +165,7 @@ class MergeAutomaton:
                 closed.add(ends.pop())
                 out.pop()
             at = ends[-1]
-        return out
+        return [tokens[token] for token in out]
 
 
 class Codec(dict):

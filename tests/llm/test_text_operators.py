@@ -6,6 +6,7 @@ The rows include NULLs, empty and repeated texts, ties, and columns named like i
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -271,6 +272,28 @@ def test_bpe_matches_the_library(spark, tokenizer_dir):
         assert codec.decode(bytes(row.ids)) == library.decode(expected, skip_special_tokens=False)
 
 
+def test_transition_table(tokenizer_dir):
+    """The compiled arcs equal those that are traced back, and the words that merging makes."""
+    automaton = bpe.Codec(open(os.path.join(tokenizer_dir, "byte_bpe_50k.json"), encoding="utf-8").read()).automaton
+    draw, tokens = random.Random(5), list(automaton.places)
+    for state in draw.sample(tokens, 60):
+        row = automaton.table[automaton.places[state]]
+        assert [bool(row[automaton.places[t]]) for t in tokens] == [automaton.allows(state, t) for t in tokens]
+
+    labels = {i: bytes([c]) for i, c in enumerate(b"abc")} | {3: b"aa", 4: b"ab", 5: b"aaab", 6: b"bc", 7: b"aaaa"}
+    merges = [(0, 0, 3), (0, 1, 4), (3, 4, 5), (1, 2, 6), (3, 3, 7)]
+    small = bpe.MergeAutomaton(labels, merges)
+    for word in map(bytes, itertools.product(b"abc", repeat=7)):
+        pieces = [b"abc".index(c) for c in word]
+        for a, b, merged in merges:
+            at = 0
+            while at < len(pieces) - 1:
+                if pieces[at : at + 2] == [a, b]:
+                    pieces[at : at + 2] = [merged]
+                at += 1
+        assert small.encode_word(word) == pieces, word
+
+
 def test_records_round_trip(spark, docs, tokenizer_dir, tmp_path):
     from tokenizers import Tokenizer
 
