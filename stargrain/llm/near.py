@@ -2,13 +2,14 @@
 
 Two sets of sizes n and m that are similar enough share k elements among the first
 n - ceil(t n) + k elements of one and as many of the other, whatever order all elements are put
-in. Candidates must pass this test under three orders: commonest elements last, ascending hash,
-descending hash. The first order finds them through an inverted index of the prefixes, and as
-passages that many texts share stand last in it, they rarely lead to candidates; the other two
-are tested on the candidates before their sets are compared in full.
+in. This is used twice. In ascending hash order it tells which texts may have a near copy at all;
+only the shingles of these are counted. In the second order the rarest shingles come first, so that
+passages that many texts share rarely lead to candidates. The places of the shared shingles in this
+order limit how much two sets can have in common; their sets are compared in full only where
+that is enough.
 
 Equal sets are one class and compared once. Within the classes that share a prefix element, each
-is compared with the first and the last one; that joins large groups of copies at once. Only
+is compared with the first and the last one, in several orders; that joins large groups of copies. Only
 pairs that are still in different components are then compared one by one, so no link between
 components is lost while no group is expanded into all its pairs.
 """
@@ -21,19 +22,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from stargrain.llm.text import give_back, mix, pieces, utf8, word_hashes
-from stargrain.session import new_work_dir, shuffle_partitions
+from stargrain.llm.text import mix, pieces, utf8, word_hashes
+from stargrain.session import new_work_dir
 
-# Shingles with at least this share of all occurrences count as common: a million at most.
-COMMON_SHARE = 1e-6
-# Tables of at most so many rows of two integers are broadcast; larger ones are shuffled.
+# Tables of at most so many rows of a few integers are broadcast; larger ones are shuffled.
 BROADCAST_ROWS = 2_000_000
-# Slots (less one) of a table that tells most uncommon shingles at once.
-_SLOTS = (1 << 24) - 1
+# So often, classes are compared with the ends of their groups before they are compared in pairs.
+TURNS = 3
 
 
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
@@ -64,113 +63,34 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(sizes, np.concatenate([np.empty(0, np.int64), *arrays]))
 
 
-def _classes(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, with its set if it is the first of its class in the task; and
-    one for each shingle that recurs within some hundreds of these sets."""
+def _spare(sizes):
+    """Elements that a prefix has beyond the shortest one: so many must be shared, not one."""
+    return sizes // 10
+
+
+def _classes(width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each document, with the prefix of its set if it is the first of its class in the
+    task; with 0 for ``percent`` that is the whole set."""
     done: set[int] = set()
     for part in pieces(batches):
         sets = shingle_sets(utf8(part, "text"), width)
         names = [xxh3_64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets]
-        new = []
+        items = []
         for name, own in zip(names, sets):
-            new.append(None if name is None or name in done else own)
+            n = len(own)
+            items.append(own[: 0 if name in done else n + 1 + _spare(n) - -(-percent * n // 100)])
             done.add(name)
-        all_new = np.sort(np.concatenate([s for s in new if s is not None] or [sets[0][:0]]))
-        edges = np.flatnonzero(np.diff(all_new, prepend=-1, append=-1) != 0)
-        counts = np.diff(edges)
-        often = counts > 2
-        values, counts = all_new[edges[:-1][often]], counts[often]
-        none = pa.nulls(len(values), pa.int64())
-        items = _lists([s if s is not None else own[:0] for s, own in zip(new, sets)])
         yield pa.RecordBatch.from_pydict(
             {
-                "id": pa.concat_arrays([part.column("id"), none]),
-                "row": pa.concat_arrays([part.column("row"), none]),
-                "class": pa.concat_arrays([pa.array(names, pa.int64()), none]),
-                "n": pa.array([*map(len, sets), *counts.tolist()], pa.int64()),
-                "shingle": pa.concat_arrays([pa.nulls(len(sets), pa.int64()), pa.array(values)]),
-                "items": pa.concat_arrays([items, _lists([values[:0]] * len(values))]),
+                "id": part.column("id"),
+                "row": part.column("row"),
+                "class": pa.array(names, pa.int64()),
+                "n": pa.array([*map(len, sets)], pa.int64()),
+                "items": _lists(items),
             }
         )
 
 
-def _spare(sizes):
-    """Elements that a prefix has beyond the shortest one: so many must be shared, not one."""
-    return sizes // 10
-
-
-def _prefixes(
-    percent: int, buckets: int, common, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Prefix entries in the order that puts common shingles last, packed by bucket: shingles,
-    classes and set sizes as binary columns. Common shingles are bucket -1."""
-    values, ranks = common.value
-    seen = np.zeros(_SLOTS + 1, bool)
-    seen[values & _SLOTS] = True
-    for batch in batches:
-        items = batch.column("items")
-        flat = items.flatten().to_numpy()
-        sizes = np.diff(items.offsets.to_numpy())
-        length = np.minimum(sizes, sizes - -(-percent * sizes // 100) + 1 + _spare(sizes))
-        rank = np.zeros(len(flat), np.int64)
-        maybe = np.flatnonzero(seen[flat & _SLOTS])
-        if len(maybe):
-            at = np.minimum(np.searchsorted(values, flat[maybe]), len(values) - 1)
-            rank[maybe] = np.where(values[at] == flat[maybe], ranks[at], 0)
-        owner = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-        # Uncommon shingles come first, as they stand; the common ones follow by rank where
-        # these don't fill the prefix.
-        rare = rank == 0
-        before = np.cumsum(rare)
-        start = np.cumsum(sizes) - sizes
-        base = np.concatenate(([0], before))[start]
-        rares = np.concatenate(([0], before))[start + sizes] - base
-        first = np.flatnonzero(rare & (before - np.repeat(base, sizes) <= np.repeat(length, sizes)))
-        short = np.flatnonzero(~rare & np.repeat(rares < length, sizes))
-        short = short[np.lexsort((rank[short], owner[short]))]
-        own = owner[short]
-        place = np.arange(len(short)) - np.searchsorted(own, own)
-        order = np.concatenate([short[place < (length - rares)[own]], first])
-        kind = np.int16 if buckets < 1 << 15 else np.int64
-        bucket = np.where(rank[order] > 0, -1, flat[order] % buckets).astype(kind)
-        by = np.argsort(bucket, kind="stable")
-        order, bucket = order[by], bucket[by]
-        columns = (flat[order], batch.column("class").to_numpy()[owner[order]], sizes[owner[order]])
-        cuts = np.searchsorted(bucket, np.arange(-1, buckets + 1)).tolist()
-        full = [(n, a, b) for n, a, b in zip(range(-1, buckets), cuts, cuts[1:]) if b > a]
-        packed = [[c.astype(np.int64)[a:b].tobytes() for _, a, b in full] for c in columns]
-        yield pa.RecordBatch.from_pydict(
-            {"bucket": pa.array([n for n, _, _ in full], pa.int32())}
-            | {n: pa.array(c, pa.binary()) for n, c in zip(("shingle", "class", "n"), packed)}
-        )
-    give_back()
-
-
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Entries of whole buckets whose shingle occurs in two classes or more."""
-    parts: list[list[np.ndarray]] = [[], [], []]
-    for batch in batches:
-        for part, name in zip(parts, ("shingle", "class", "n")):
-            part += [np.frombuffer(b, np.int64) for b in batch.column(name).to_pylist()]
-    if not parts[0]:
-        return
-    shingle, names, sizes = map(np.concatenate, parts)
-    parts.clear()
-    order = np.lexsort((names, shingle))
-    shingle, names, sizes = shingle[order], names[order], sizes[order]
-    new = np.concatenate(([True], (shingle[1:] != shingle[:-1]) | (names[1:] != names[:-1])))
-    shingle, names, sizes = shingle[new], names[new], sizes[new]
-    same = np.concatenate(([False], shingle[1:] == shingle[:-1], [False]))
-    found = same[1:] | same[:-1]
-    for at in range(0, int(found.sum()), 100_000):
-        piece = slice(at, at + 100_000)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(x[found][piece]) for x in (shingle, names, sizes)], ["shingle", "class", "n"]
-        )
-    del shingle, names, sizes
-    give_back()
-
-
 @contextmanager
 def _small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
     """Arrow batches of fewer rows, as a row with a whole set takes some KB."""
@@ -183,16 +103,6 @@ def _small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        columns = [np.frombuffer(b"".join(c.to_pylist()), np.int64) for c in batch.columns]
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], batch.schema.names)
-
-
-def _spare_column(size: Column) -> Column:
-    return F.floor(size / 10)
-
-
 def _bounded(df: DataFrame) -> DataFrame:
     """``df`` with a broadcast hint if it is small, counted first."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
@@ -203,20 +113,49 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     left, right = (
         sets.select(F.col("class").alias(c), F.col("items").alias(f"{c}_items")) for c in "ab"
     )
-    both = pairs.join(left, "a").join(right, "b")
-
-    def prefix(items: str, last: bool) -> Column:
-        n = F.size(items)
-        size = n - F.ceil(n * percent / 100).cast("int") + 1
-        return F.slice(items, n - size + 1 if last else F.lit(1), size)
-
-    for last in (False, True):
-        both = both.where(F.arrays_overlap(prefix("a_items", last), prefix("b_items", last)))
+    right = right.join(_bounded(pairs.select("b").distinct()), "b", "left_semi")
+    both = left.join(_bounded(pairs), "a").join(right, "b")
     shared = F.size(F.array_intersect("a_items", "b_items"))
     union = F.size("a_items") + F.size("b_items") - shared
     return both.where(100 * shared >= percent * union).select("a", "b")
 
 
+def _rarest_first(sets: DataFrame, percent: int) -> DataFrame:
+    """Prefix entries (shingle, class, n, alone, at) in the order that puts the rarest shingles first.
+    ``at`` is the place in the set, from 1, and ``alone`` the number of shingles that no other set
+    has. These are left out, and so are sets that have too many of them to be similar to another."""
+    every = sets.select("class", F.size("items").alias("n"), F.explode("items").alias("shingle"))
+    often = every.withColumn("often", F.count("*").over(Window.partitionBy("shingle"))).where("often > 1")
+    own = Window.partitionBy("class")
+    alone = F.col("n") - F.count("*").over(own)
+    placed = often.withColumns(
+        {"alone": alone, "at": alone + F.row_number().over(own.orderBy("often", "shingle"))}
+    )
+    rest = F.col("n") - F.ceil(F.col("n") * percent / 100)
+    placed = placed.where((F.col("alone") <= rest) & (F.col("at") <= rest + 1))
+    return placed.select("shingle", "class", "n", "alone", "at")
+
+
+def _possible(percent: int) -> Column:
+    """Whether the places of one shared element leave room for enough others before and after it."""
+    after = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    until = F.least(F.col("a.at") - F.col("a.alone"), F.col("b.at") - F.col("b.alone"))
+    return (100 + percent) * (until + after) >= percent * (F.col("a.n") + F.col("b.n"))
+
+
+def _candidates(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of classes that can be similar, from a row (a, b) for each prefix entry that
+    they share; both have the columns of ``_rarest_first``."""
+    # Besides these entries, sets only share what follows the last one.
+    after = F.least(F.col("a_n") - F.max("a_at"), F.col("b_n") - F.max("b_at"))
+    flat = met.where(_possible(percent)).select(
+        *[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in ("class", "n", "at")]
+    )
+    most = flat.groupBy("a_class", "b_class", "a_n", "b_n").agg((F.count("*") + after).alias("most"))
+    fits = (100 + percent) * F.col("most") >= percent * (F.col("a_n") + F.col("b_n"))
+    return most.where(fits).select(F.col("a_class").alias("a"), F.col("b_class").alias("b"))
+
+
 def components(edges: DataFrame, folder: str) -> DataFrame:
     """(node, root) of every node of ``edges`` (a, b) but the roots; the root is the smallest
     node of its component. Each round points the larger neighbours of a node to the smallest
@@ -255,13 +194,14 @@ def find_near_copies(
     smallest id of each component (rows that repeat both id and text share it). A text without
     words is a component of its own; a shorter text is one run. A NULL id counts as largest.
 
-    The texts are read once; one set of each class is written to the shared folder. Classes are 64-bit hashes; a billion distinct texts collide with a chance of 3 %.
+    The texts are read twice, the second time only those that may have near copies. Classes are
+    64-bit hashes; a billion distinct texts collide with a chance of 3 %.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "near")
 
-    def stored(df: DataFrame, name: str, rows: int = 1000) -> DataFrame:
-        with _small_batches(spark, rows):
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        with _small_batches(spark, 1000):
             df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
@@ -270,82 +210,57 @@ def find_near_copies(
         F.xxhash64(id_col, text_col).alias("row"),
         F.col(text_col).alias("text"),
     )
-    found = stored(
-        rows.mapInArrow(
-            partial(_classes, width),
-            "id long, row long, class long, n long, shingle long, items array<long>",
-        ),
-        "classes",
-    )
-    documents = found.where("shingle is null").drop("shingle", "items")
-    least = COMMON_SHARE * (documents.agg(F.sum("n")).first()[0] or 0)
-    common = found.where("shingle is not null").groupBy("shingle").agg(F.sum("n").alias("n"))
-    common = common.where(F.col("n") >= least).toPandas().sort_values("shingle")
-    ranks = spark.sparkContext.broadcast((common["shingle"].to_numpy(), common["n"].to_numpy()))
-
-    sets = found.where("size(items) > 0").select("class", "items")
-    buckets = 4 * shuffle_partitions(spark)
-    # Packed anew for either use below, which takes less room than keeping it.
-    packed = sets.mapInArrow(
-        partial(_prefixes, percent, buckets, ranks),
-        "bucket int, shingle binary, class binary, n binary",
-    )
-    entry = "shingle long, class long, n long"
-    rare = packed.where("bucket >= 0").repartition(buckets, "bucket").drop("bucket")
-    rare = rare.mapInArrow(_shared, entry)
-    # Common shingles can be in very many prefixes: these entries are grouped by Spark.
-    often = packed.where("bucket < 0").drop("bucket").mapInArrow(_unpacked, entry).distinct()
-    entries = stored(rare.union(often), "entries", rows=250)
-    ends = entries.groupBy("shingle").agg(F.min("class").alias("first"), F.max("class").alias("last"))
-    ends = stored(ends.where("first < last"), "ends")
-    # A similar set has ``percent`` of the size at least, and so shares so many entries.
-    needed = 1 + _spare_column(F.ceil(F.col("n") * percent / 100))
-    likely = entries.join(_bounded(ends.select("shingle")), "shingle", "left_semi")
-    likely = likely.groupBy("class", "n").agg(F.count("*").alias("m")).where(F.col("m") >= needed)
-    likely = stored(likely, "likely")
-    wanted = likely.select("class")
-    members = entries.join(_bounded(wanted), "class").join(_bounded(ends), "shingle")
-    members = stored(members, "members")
-    sets = sets.join(_bounded(wanted), "class", "left_semi").dropDuplicates(["class"])
-    sets = stored(sets, "sets")
-
-    # The ends that a class meets often enough to be worth a comparison.
-    x_n, y_n = F.col("n"), F.col("other_n")
-    fits = (100 * x_n >= percent * y_n) & (100 * y_n >= percent * x_n)
-    sizes = likely.select(F.col("class").alias("b"), F.col("n").alias("other_n"))
-    tried = (
-        members.select(F.col("class").alias("a"), "n", F.explode(F.array("first", "last")).alias("b"))
-        .where("a != b")
-        .groupBy("a", "b", "n")
+    kinds = "id long, row long, class long, n long, items array<long>"
+    documents = stored(rows.mapInArrow(partial(_classes, width, percent), kinds), "classes")
+    same = Window.partitionBy("shingle")
+    met = (
+        documents.select("class", F.explode("items").alias("shingle"))
+        .select("class", (F.min("class").over(same) < F.max("class").over(same)).alias("shared"))
+        .where("shared")
+        .groupBy("class")
         .agg(F.count("*").alias("m"))
-        .where(4 * F.col("m") >= 1 + _spare_column(x_n))
-        .join(sizes, "b")
-        .where(fits)
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
-    tried = stored(tried.distinct(), "tried")
-    links = stored(_similar(tried, sets, percent), "links")
-    roots = components(links, f"{folder}/first")
-
-    placed = members.join(roots, F.col("class") == F.col("node"), "left").select(
-        "shingle", "class", "n", F.coalesce("root", "class").alias("root")
+    # Each task that met a class has given its prefix once.
+    known = documents.where("class is not null").groupBy("class", "n").agg(
+        F.min("row").alias("row"), F.count_if(F.size("items") > 0).alias("times")
     )
-    split = placed.groupBy("shingle").agg(F.min("root").alias("r"), F.max("root").alias("s"))
-    placed = stored(placed.join(split.where("r < s").select("shingle"), "shingle"), "placed")
-    x, y = (placed.select("shingle", *[F.col(c).alias(f"{p}_{c}") for c in ("class", "n", "root")]) for p in "xy")
-    x_n, y_n = F.col("x_n"), F.col("y_n")
-    fits = (100 * x_n >= percent * y_n) & (100 * y_n >= percent * x_n)
-    rest = (
-        x.join(y, "shingle")
-        .where((F.col("x_class") < F.col("y_class")) & (F.col("x_root") != F.col("y_root")) & fits)
-        .groupBy(F.col("x_class").alias("a"), F.col("y_class").alias("b"), F.least(x_n, y_n).alias("n"))
-        .agg(F.count("*").alias("m"))
-        .where(F.col("m") >= 1 + _spare_column(F.col("n")))
-        .select("a", "b")
-        .join(tried, ["a", "b"], "left_anti")
+    # A similar set has ``percent`` of the size at least, and so shares so many entries.
+    needed = 1 + F.floor(F.ceil(F.col("n") * percent / 100) / 10)
+    likely = stored(met.join(known, "class").where(F.col("m") >= F.col("times") * needed).select("row"), "likely")
+    again = rows.join(_bounded(likely), "row", "left_semi").select("id", "row", "text")
+    sets = again.mapInArrow(partial(_classes, width, 0), kinds).where("size(items) > 0")
+    sets = stored(sets.select("class", "items").dropDuplicates(["class"]), "sets")
+
+    placed = stored(_rarest_first(sets, percent), "entries").select(
+        "shingle", F.col("class").alias("root"), F.struct("class", "n", "alone", "at").alias("own")
     )
-    more = stored(_similar(stored(rest, "rest"), sets, percent), "more")
-    roots = components(links.union(more), f"{folder}/second")
+    tried, links = sets.select(F.col("class").alias("a"), F.col("class").alias("b")).limit(0), None
+    for turn in range(TURNS):
+        # Each turn puts the classes in another order, and so gives most groups other ends.
+        order, one = F.xxhash64("own.class", F.lit(turn)), F.struct("root", "own")
+        ends = placed.groupBy("shingle").agg(F.min_by(one, order).alias("x"), F.max_by(one, order).alias("y"))
+        met = placed.join(ends, "shingle").select("root", F.col("own").alias("a"), F.explode(F.array("x", "y")).alias("end"))
+        met = met.where("root != end.root").select("a", F.col("end.own").alias("b")).where(_possible(percent))
+        pairs = met.select(F.least("a.class", "b.class").alias("a"), F.greatest("a.class", "b.class").alias("b"))
+        pairs = stored(pairs.distinct(), f"tried{turn}")
+        new = stored(_similar(pairs, sets, percent), f"links{turn}")
+        tried, links = tried.union(pairs), links.union(new) if links else new
+        roots = components(links, f"{folder}/roots{turn}")
+        # Groups within one component are done.
+        placed = placed.join(_bounded(roots), F.col("own.class") == F.col("node"), "left").select(
+            "shingle", F.coalesce(roots["root"], "own.class").alias("root"), "own"
+        )
+        split = placed.groupBy("shingle").agg(F.min("root").alias("r"), F.max("root").alias("s"))
+        placed = stored(placed.join(split.where("r < s").select("shingle"), "shingle"), f"placed{turn}")
+        if placed.isEmpty():
+            break
+
+    x, y = (placed.select("shingle", F.col("root").alias(f"{c}_root"), F.col("own").alias(c)) for c in "ab")
+    apart = (F.col("a.class") < F.col("b.class")) & (F.col("a_root") != F.col("b_root"))
+    met = x.join(y, (x["shingle"] == y["shingle"]) & apart & _possible(percent)).select("a", "b")
+    rest = stored(_candidates(met, percent).join(tried, ["a", "b"], "left_anti"), "rest")
+    more = stored(_similar(rest, sets, percent), "more")
+    roots = components(links.union(more), f"{folder}/roots")
 
     # Copies are reduced to their class before components are formed.
     order = F.struct(F.col("id").isNull().alias("none"), "id", "row")

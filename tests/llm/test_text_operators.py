@@ -94,6 +94,36 @@ def test_near_copies_match_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in ids if root(i) == i]
 
 
+def test_shared_passage_makes_no_candidates(spark):
+    # Made up: 300 sets around one passage of 70 elements, and a near copy of the first one.
+    sets = [(i, [*range(70), *range(1000 * i, 1000 * i + 30)]) for i in range(1, 301)]
+    sets.append((301, [*range(70), *range(1000, 1025)]))
+    entries = near._rarest_first(spark.createDataFrame(sets, "class long, items array<long>"), 80).collect()
+    assert {e["class"] for e in entries} == {1, 301}
+    assert all(e.shingle >= 1000 for e in entries)
+
+
+def test_near_copies_in_a_large_group_match_all_pairs(spark):
+    # Made up: texts with more or fewer edits of one text, so that many are just too different.
+    draw, words = random.Random(4), [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(150):
+        own = list(words)
+        for at in draw.sample(range(120), draw.randrange(1, 5)):
+            own[at] = f"x{draw.randrange(3) if i % 2 else i}"
+        texts.append(own)
+    sets = [frozenset(zip(*[t[i:] for i in range(5)])) for t in texts]
+    root = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = near.find_near_copies(docs.repartition(5)).collect()
+    assert len(set(root)) > 5 and {r.doc_id: r.component_id for r in found} == dict(enumerate(root))
+
+
 def test_mix_meets_targets_and_repeats(spark):
     rows = [(i, "a b c " * (1 + i % 7), "en", "abc"[i % 3] if i % 10 else None, 0, "") for i in range(3000)]
     docs = spark.createDataFrame(rows, SCHEMA)
