@@ -30,7 +30,7 @@ from stargrain.llm.text import mix, pieces, utf8, word_hashes
 from stargrain.session import new_work_dir
 
 # Tables of at most so many rows of a few integers are broadcast; larger ones are shuffled.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 500_000
 # So often, classes are compared with the ends of their groups before they are compared in pairs.
 TURNS = 3
 
