@@ -85,6 +85,7 @@ def resolve_keys(
     as_of: bool,
     order_date: str = "order_date",
     split_hot_keys: bool = True,
+    total: int | None = None,
 ) -> DataFrame:
     """Orders with customer_sk, product_sk and order_date_sk attached, plus ``reject_reason``
     (NULL when every lookup succeeded, else the first failing one). The order day comes first, as
@@ -92,7 +93,8 @@ def resolve_keys(
 
     With ``as_of`` the versions valid on the order day are taken, else the current ones.
     ``orders`` should be a table or staged file: with ``split_hot_keys`` it is read once more
-    to find very frequent members and products, whose orders take a broadcast path."""
+    to find very frequent members and products, whose orders take a broadcast path. ``total`` is the
+    number of orders where the caller knows it."""
     out = orders.withColumn("__day", F.to_date(F.col(order_date)))
     sides = ((customer_dim, customer), (product_dim, product))
     if as_of:
@@ -101,7 +103,8 @@ def resolve_keys(
             out = as_of_join(out, nk, F.col("__day"), dim, nk, spec.effective, spec.expiry, spec.surrogate_key)
     else:
         parts = int(orders.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-        total = orders.count() if split_hot_keys else None
+        if total is None and split_hot_keys:
+            total = orders.count()
         for dim, spec in sides:
             nk = spec.natural_key
             out = _lookup(out, dim, spec, nk, hot_keys(orders, nk, parts, total) if split_hot_keys else None)

@@ -42,7 +42,7 @@ from stargrain.operators.dimensions import (
 )
 from stargrain.functions.dates import wall_clock
 from stargrain.operators.facts import REJECT, latest_row_per_key, resolve_keys, small_side
-from stargrain.operators.keys import assign_dense_keys, max_key
+from stargrain.operators.keys import assign_dense_keys, assign_dense_keys_counted, max_key
 from stargrain.operators.snapshots import copy_at, copy_times
 from stargrain.plans.sales import (
     CUSTOMER,
@@ -52,7 +52,7 @@ from stargrain.plans.sales import (
     PRODUCT,
     STAGED_ORDER,
 )
-from stargrain.session import new_work_dir, partition_values
+from stargrain.session import new_work_dir, partition_values, shuffle_partitions
 from stargrain.sources.extracts import append_entries, entered_by
 from stargrain.sources.files import read_table
 from stargrain.sources.load_window import LoadWindow
@@ -68,6 +68,8 @@ FIRST_DAILY_RUN = dt.date(2024, 6, 25)
 FACT_MEASURES = ["order_amount"]
 # Label of the rows that the first load wrote.
 FIRST_LOAD = "initial"
+# A first load writes no more files of facts than give each this many.
+FACTS_PER_FILE = 100_000
 
 
 # Without rows, a table with a partition for each load has no file to take its schema from.
@@ -179,21 +181,31 @@ _FACT_COLUMNS = [
 ]
 
 
+def _by_key_range(facts: DataFrame, orders: int | None) -> DataFrame:
+    """``facts`` with a range of order keys in each partition. Keys known to be 1 to ``orders`` are cut
+    evenly; cut points from a sample would need every lookup to run once more."""
+    if not orders:
+        return facts.repartitionByRange("order_sk")
+    files = min(shuffle_partitions(facts.sparkSession), -(-orders // FACTS_PER_FILE))
+    return facts.repartitionById(files, F.floor((F.col("order_sk") - 1) * files / orders).cast("int"))
+
+
 def _write_facts(
     wh: Warehouse, keyed_orders: DataFrame, customer_dim, product_dim, as_of: bool, load_label: str,
-    cancelled: DataFrame | None = None,
+    cancelled: DataFrame | None = None, orders: int | None = None,
 ) -> None:
     """Append an entry for each order and for each of the earlier facts that are ``cancelled``, then
-    the sums of all loads that have none yet."""
+    the sums of all loads that have none yet. ``orders`` is the number of orders if their keys are all
+    the numbers from 1 to it."""
     resolved = resolve_keys(
-        keyed_orders, customer_dim, CUSTOMER, product_dim, PRODUCT, wh.date_dim(), as_of=as_of
+        keyed_orders, customer_dim, CUSTOMER, product_dim, PRODUCT, wh.date_dim(), as_of=as_of, total=orders
     )
     out = resolved.withColumns({"entries": F.lit(1), "loaded": F.col(REJECT).isNull()}).select(*_FACT_COLUMNS)
     if cancelled is not None:
         back = {c: -F.col(c) for c in FACT_MEASURES} | {"entries": F.lit(-1)}
         out = out.unionByName(cancelled.withColumns(back).select(*_FACT_COLUMNS))
     # Files that hold a range of keys each let the next runs skip most of them.
-    out = out.withColumn("load_label", F.lit(load_label)).repartitionByRange("order_sk")
+    out = _by_key_range(out.withColumn("load_label", F.lit(load_label)), orders)
     out.write.mode("append").partitionBy("load_label").parquet(wh.path("dw/order_facts"))
 
     for label in sorted(wh.loads("dw/order_facts") - wh.loads("dw/daily_sales")):
@@ -260,13 +272,13 @@ def initial_load(
         # the largest input and the numbering reads its input twice.
         latest = _latest_orders(wh.read("staging/orders").select(*ORDER_COLUMNS))
         latest = wh.stage(latest.withColumn("revision", F.lit(0)), "work/orders_latest")
-        keyed = assign_dense_keys(latest, ["order_number"], "order_sk")
+        keyed, count = assign_dense_keys_counted(latest, ["order_number"], "order_sk")
         _order_dim_rows(keyed, effective_date).write.parquet(wh.path("dw/order_dim"))
-        return keyed
+        return keyed, count
 
     # Only the facts need both the dimensions and the numbered orders.
-    (cdim, pdim), keyed_orders = _side_by_side(dimensions, orders)
-    _write_facts(wh, keyed_orders, cdim, pdim, as_of=False, load_label=FIRST_LOAD)
+    (cdim, pdim), (keyed_orders, count) = _side_by_side(dimensions, orders)
+    _write_facts(wh, keyed_orders, cdim, pdim, as_of=False, load_label=FIRST_LOAD, orders=count)
     wh.window.init(load_time.date())
     wh.make_current(label)
 

@@ -220,3 +220,18 @@ def test_daily_extract_compares_only_undated_orders(spark, tmp_path, monkeypatch
                    f"{tmp_path}/staged", wh_jobs.ORDER_COLUMNS, "order_number", "entry_date")
     assert [r[0] for r in plans[0].collect()] == [5]
     assert spark.read.parquet(f"{tmp_path}/staged").count() == 3
+
+
+def test_facts_with_known_keys_are_cut_into_ranges_without_a_sample(spark):
+    facts = spark.range(1, 250_001).select(F.col("id").alias("order_sk")).repartition(5)
+    cut = wh_jobs._by_key_range(facts, 250_000)
+    plan = cut._jdf.queryExecution().toString()
+    assert "rangepartitioning" not in plan.lower()
+    parts = cut.groupBy(F.spark_partition_id()).agg(F.min("order_sk"), F.max("order_sk"), F.count("*")).collect()
+    bounds = sorted((low, high) for _, low, high, _ in parts)
+    assert sum(n for *_, n in parts) == 250_000 and len(bounds) == 3
+    assert all(before[1] + 1 == after[0] for before, after in zip(bounds, bounds[1:]))
+
+
+def test_facts_of_an_empty_first_load_keep_their_columns(spark):
+    assert wh_jobs._by_key_range(spark.range(0).select(F.col("id").alias("order_sk")), 0).count() == 0
