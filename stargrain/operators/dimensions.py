Dimension replay (customer_as_of): write each copy once, in the dimension's buckets

Symptom: customer_as_of read the whole extract several times for every daily copy that it applied, and shuffled each copy again for each pass.
Evidence: on an extract of 1,711,314 rows with nine copies, 63,506,497 rows were read; each run filtered its copy out of all copies four times.
Fix: the copies to load are written once, a partition for each, hashed like the dimension. A run then reads its own copy alone and joins it to the dimension in place. This costs one more write of the extract.
Effect: at 1 GB of input CPU 1747 -> 1759 s, shuffle 2.75 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 2.99 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 235 -> 302 MB; at 6 GB of input CPU 3641 -> 3528 s, shuffle 16.38 -> 7.17 GB, spill 0.00 -> 0.00 GB, read 43.38 -> 14.35 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 570 -> 772 MB; with hot keys, at 1 GB of input CPU 1687 -> 1938 s, shuffle 2.90 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 8.11 -> 3.40 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 235 -> 302 MB.

@@ -339,15 +339,16 @@ def dimension_table(spark, root: str, spec: DimensionSpec, buckets: int | None =
 
 def publish_run(
     table, dim: DataFrame, snapshot: DataFrame, spec: DimensionSpec, run_date: dt.date,
-    label: str,
+    label: str, in_buckets: bool = False,
 ) -> RunResult:
     """Apply one copy to the table's latest version ``dim`` and publish the next version.
 
     With the dimension bucketed on the natural key, the dimension is read twice (candidates,
-    then all rows) and shuffled never; only the copy and the new versions move.
+    then all rows) and shuffled never; only the copy and the new versions move. A copy that is
+    stored ``in_buckets`` like the dimension stays in place too.
     """
     start = _start_key(table, dim, spec)
-    buckets = table.buckets if table.bucket_by == spec.natural_key else None
+    buckets = table.buckets if table.bucket_by == spec.natural_key and not in_buckets else None
     plan = plan_run(dim, snapshot, spec, run_date, partitions=buckets)
     return _publish(table, plan.rows, spec, start, label, run_date)
 

@@ -105,6 +105,28 @@ def bucketed_table(
     return df.sparkSession.table(table)
 
 
+def bucketed_parts(df: DataFrame, part: str, parts: int, key: str, buckets: int, path: str) -> DataFrame:
+    """Write ``df`` once as a new catalogue table with a partition for each of the ``parts`` values of
+    ``part``, each hashed into ``buckets`` buckets on ``key``, and return the table as read back.
+
+    A task writes the rows of about one bucket of one partition, so it holds no more when there are
+    more partitions. A partition is read without the others, and joined or grouped on ``key`` without
+    a shuffle.
+    """
+    name = uuid.uuid4().hex[:16]
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    (
+        df.repartition(buckets * parts, part, bucket)
+        .write.format("parquet")
+        .partitionBy(part)
+        .bucketBy(buckets, key)
+        .sortBy(key)
+        .option("path", f"{path.rstrip('/')}/{name}")
+        .saveAsTable(f"parts_{name}")
+    )
+    return df.sparkSession.table(f"parts_{name}")
+
+
 def delimited_table(df: DataFrame, path: str, schema: StructType, sep: str = ",") -> DataFrame:
     """Write headerless delimited text into a new folder and scan it with the schema."""
     df.write.option("sep", sep).option("header", "false").csv(path)

@@ -207,6 +207,30 @@ def test_interrupted_replay_converges(spark, odd_dir):
                        [tuple(r) for r in fresh.collect()]) == ""
 
 
+def test_each_run_of_a_replay_reads_its_own_copy_without_a_shuffle(spark, monkeypatch):
+    from stargrain.plans import replay
+
+    start = dt.datetime(2024, 1, 1, 1, 0, 0, 250000)
+    times = [start + dt.timedelta(days=i) for i in range(4)]
+    # Repeated rows, NULL attributes and a member that comes and goes.
+    rows = [(n, "a", None if n == 2 else f"street {i}", "c", t)
+            for i, t in enumerate(times) for n in (1, 1, 2, 3 + i % 2)]
+    extracts = spark.createDataFrame(rows, SCHEMA + ", extracted_at timestamp_ntz")
+    copies, run = [], replay.publish_run
+
+    def seen(table, dim, snapshot, *args, **kwargs):
+        copies.append(snapshot)
+        return run(table, dim, snapshot, *args, **kwargs)
+
+    monkeypatch.setattr(replay, "publish_run", seen)
+    got = replay_dimension(extracts, SPEC, D(2022, 1, 1), new_work_dir(spark, "test-copies"))
+    assert got.where("n = 1").count() == 4 and got.where("n = 2").count() == 1
+    files = [set(copy.inputFiles()) for copy in copies]
+    assert len(files) == 3 and all(files) and len(set.union(*files)) == sum(map(len, files))
+    for copy in copies:
+        assert "Exchange" not in copy.groupBy("n").count()._jdf.queryExecution().executedPlan().toString()
+
+
 # Random copy sequences: small member and value pools so that moves, renames, NULLs,
 # deletions, returns and ambiguous repeats all happen often.
 _member = st.tuples(
